@@ -74,16 +74,24 @@ def with_pr_state(clean_prs: DataFrame) -> DataFrame:
     )
 
 
-def pr_rejection_reason(df: DataFrame) -> Column:
+def pr_rejection_reason(
+    created: str = "created_at",
+    state: str = "state",
+    cycle: str = "cycle_time_hours",
+    comments: str = "comments_count",
+    review_comments: str = "review_comments_count",
+) -> Column:
+    """Why the PR fact rejects a row (rules joined by ``;``), null when valid.
+    Column names are parameters so raw landings can be judged too."""
     return reasons(
-        ("created_at_null", F.col("created_at").isNull()),
+        ("created_at_null", F.col(created).isNull()),
         ("date_outside_calendar", ~date_key_in_calendar("date_key")),
         ("pr_number_null", F.col("pr_number").isNull()),
         ("pr_number_out_of_range", ~F.col("pr_number").between(INT_MIN, INT_MAX)),
-        ("invalid_state", F.coalesce(~F.col("state").isin(*PR_STATES), F.lit(True))),
-        ("comments_count_null", F.col("comments_count").isNull()),
-        ("review_comments_count_null", F.col("review_comments_count").isNull()),
-        ("negative_cycle_time", F.col("cycle_time_hours") < 0),
+        ("invalid_state", F.coalesce(~F.col(state).isin(*PR_STATES), F.lit(True))),
+        ("comments_count_null", F.col(comments).isNull()),
+        ("review_comments_count_null", F.col(review_comments).isNull()),
+        ("negative_cycle_time", F.col(cycle) < 0),
         ("title_too_long", F.char_length("title") > TITLE_MAX),
     )
 
@@ -116,7 +124,7 @@ def load_fact_pull_requests(
     """
     staged = resolve_repo_key(with_pr_state(clean_prs), dim_repositories)
     skipped = staged.where(F.col("repo_key").isNull()).withColumn("reason", F.lit("repo_not_found"))
-    checked = staged.where(F.col("repo_key").isNotNull()).withColumn("reason", pr_rejection_reason(staged))
+    checked = staged.where(F.col("repo_key").isNotNull()).withColumn("reason", pr_rejection_reason())
     rejected = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull())
 

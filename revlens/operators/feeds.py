@@ -36,9 +36,9 @@ def latest_details(pr_details: DataFrame) -> DataFrame:
                       [F.col("fetched_at").desc()])
 
 
-def pr_record_columns(pr_records: DataFrame) -> DataFrame:
-    """Flatten PR list items (no detail columns); keeps owner, repo and the
-    landing time for joins and staging."""
+def pr_record_columns(pr_records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Flatten PR list items (no detail columns); keeps owner, repo, the
+    landing time and the ``carry`` columns for joins and staging."""
     draft = F.coalesce(F.col("draft"), F.lit(False))
     return pr_records.select(
         F.col("seq").alias("_seq"),
@@ -63,6 +63,7 @@ def pr_record_columns(pr_records: DataFrame) -> DataFrame:
         "commits",
         "comments",
         "review_comments",
+        *[c for c in carry if c != "extracted_at"],
     )
 
 
@@ -72,7 +73,7 @@ def raw_pr_feed(pr_records: DataFrame, pr_details: DataFrame, keep: tuple[str, .
 
     ``keep`` names extra landing columns to carry along (``extracted_at``).
     """
-    prs = pr_record_columns(pr_records).alias("p")
+    prs = pr_record_columns(pr_records, keep).alias("p")
     details = latest_details(pr_details).alias("d")
     on = (
         (F.col("p.owner") == F.col("d.owner"))

@@ -2,9 +2,10 @@
 
 All API times are UTC, so every job pins the session time zone to UTC before
 it builds a plan.  Jobs that persist tables write below a shared folder: the
-``revlens.warehouse.dir`` setting if present, else the cluster's
-``spark.checkpoint.dir``.  Nothing is ever written to a machine-local
-temporary folder.
+``spark.revlens.warehouse.dir`` setting if present, else the cluster's
+``spark.checkpoint.dir``, else the session's SQL warehouse folder
+(``spark.sql.warehouse.dir``).  Nothing is ever written to a machine-local
+temporary folder chosen by the library.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder jobs write to; raises when the cluster names none."""
-    root = _conf(spark, WAREHOUSE_SETTING) or _conf(spark, "spark.checkpoint.dir")
+    """The shared folder jobs write to; raises when the session names none."""
+    root = (
+        _conf(spark, WAREHOUSE_SETTING)
+        or _conf(spark, "spark.checkpoint.dir")
+        or _conf(spark, "spark.sql.warehouse.dir")
+    )
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir "
