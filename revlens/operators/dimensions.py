@@ -50,11 +50,13 @@ def repository_candidates(pr_records: DataFrame, repo_metadata: DataFrame) -> Da
     """One row per distinct ``owner/repo`` of the PR records, enriched with the
     metadata row of exactly that full name.  Without metadata the id is derived
     from the name, the branch is ``main`` and the repository is public."""
-    names = (
-        pr_records.select(repo_full_name("owner", "repo").alias("full_name"))
-        .where(F.col("full_name").isNotNull())
-        .distinct()
-    )
+    names = pr_records.select(repo_full_name("owner", "repo").alias("full_name"))
+    return repositories_from_names(names, repo_metadata)
+
+
+def repositories_from_names(full_names: DataFrame, repo_metadata: DataFrame) -> DataFrame:
+    """Repository rows for the distinct ``full_name`` values given."""
+    names = full_names.select("full_name").where(F.col("full_name").isNotNull()).distinct()
     meta = repo_metadata.select(
         "full_name",
         F.col("id").alias("meta_id"),

@@ -76,3 +76,22 @@ API_PAGE_SCHEMA = (
     "path STRING, kind STRING, owner STRING, repo STRING, pr_number BIGINT, run_id STRING, "
     "fetched_at TIMESTAMP, body STRING"
 )
+
+# The landed tables as a landing folder holds them.
+PR_RECORD_SCHEMA = (
+    "seq BIGINT, run_id STRING, extracted_at TIMESTAMP, owner STRING, repo STRING, id BIGINT, "
+    "number BIGINT, title STRING, state STRING, draft BOOLEAN, user STRUCT<login: STRING, id: BIGINT>, "
+    "base STRUCT<ref: STRING>, head STRUCT<ref: STRING>, created_at STRING, updated_at STRING, "
+    "merged_at STRING, closed_at STRING, commits BIGINT, comments BIGINT, review_comments BIGINT"
+)
+PR_DETAIL_SCHEMA = (
+    "owner STRING, repo STRING, number BIGINT, fetched_at TIMESTAMP, additions BIGINT, "
+    "deletions BIGINT, changed_files BIGINT, merge_commit_sha STRING"
+)
+REPO_METADATA_SCHEMA = (
+    "id BIGINT, full_name STRING, default_branch STRING, language STRING, private BOOLEAN, "
+    "created_at TIMESTAMP, updated_at TIMESTAMP"
+)
+ACCOUNT_SCHEMA = "login STRING, id BIGINT, type STRING, name STRING, avatar_url STRING, fetched_at TIMESTAMP"
+REPO_FILE_SCHEMA = "repo_full_name STRING, branch STRING, snapshot_date DATE, path STRING, size_bytes BIGINT"
+TEST_GLOB_SCHEMA = "repo_full_name STRING, pattern STRING"
