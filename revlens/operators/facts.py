@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from revlens.functions import date_key_in_calendar
 from revlens.operators.upsert import upsert
 
+# Fact surrogate keys are derived from the fact's own unique natural key: the
+# PR id, the review id, and (repository key, day) for daily rows.  Unique by
+# the fact's key constraint, stable across reloads, and free of any shuffle.
+DAY_KEY_SPAN = 100_000_000
+
+
+def daily_metric_key() -> Column:
+    """Surrogate key of a daily row: repository key times 10^8 plus the day."""
+    return (F.col("repo_key") * F.lit(DAY_KEY_SPAN) + F.col("date_key")).cast("long")
+
 PR_STATES = ("open", "closed", "merged")
 REVIEW_STATES = ("APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED", "PENDING")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -108,40 +118,27 @@ def resolve_user_key(df: DataFrame, dim_users: DataFrame, login: str, key: str)
     return df.join(users, login, "left")
 
 
-def load_fact_pull_requests(
-    clean_prs: DataFrame,
-    dim_repositories: DataFrame,
-    dim_users: DataFrame,
-    existing: DataFrame | None = None,
-) -> LoadResult:
-    """Load clean PRs into the PR fact, one row per PR id.
-
-    Among valid clean rows sharing a PR id, the author, date key, number,
-    title and creation time come from the first landing (smallest ``_seq``)
-    and everything else from the last.  On reload the surrogate key and those
-    insert-only columns keep their stored values; other columns are
-    overwritten, nulls included.
-    """
-    staged = resolve_repo_key(with_pr_state(clean_prs), dim_repositories)
-    skipped = staged.where(F.col("repo_key").isNull()).withColumn("reason", F.lit("repo_not_found"))
-    checked = staged.where(F.col("repo_key").isNotNull()).withColumn("reason", pr_rejection_reason())
-    rejected = checked.where(F.col("reason").isNotNull())
-    valid = checked.where(F.col("reason").isNull())
-
+def collapse_pr_rows(valid: DataFrame) -> DataFrame:
+    """One row per PR id from valid fact candidates: author, date key, number,
+    title and creation time from the first landing (smallest ``_seq``),
+    everything else from the last.  Keeps ``repo_key`` when present."""
     first_cols = ["author_login", "date_key", "pr_number", "title", "created_at"]
     last_cols = [
-        "repo_full_name", "repo_key", "state", "created_at", "merged_at", "closed_at",
-        "lines_added", "lines_deleted", "files_changed", "commits_count", "comments_count",
-        "review_comments_count", "cycle_time_hours", "is_reviewed",
+        "repo_full_name", "state", "merged_at", "closed_at", "lines_added", "lines_deleted",
+        "files_changed", "commits_count", "comments_count", "review_comments_count",
+        "cycle_time_hours", "is_reviewed",
     ]
+    keyed = "repo_key" in valid.columns
+    if keyed:
+        last_cols.append("repo_key")
     per_pr = valid.groupBy("pr_id").agg(
         F.min_by(F.struct(*first_cols), "_seq").alias("f"),
         F.max_by(F.struct(*last_cols), "_seq").alias("l"),
     )
-    rows = per_pr.select(
+    return per_pr.select(
         "pr_id",
         F.col("l.repo_full_name").alias("repo_full_name"),
-        F.col("l.repo_key").alias("repo_key"),
+        *([F.col("l.repo_key").alias("repo_key")] if keyed else []),
         F.col("f.author_login").alias("author_login"),
         F.col("f.date_key").alias("date_key"),
         F.col("f.pr_number").cast("int").alias("pr_number"),
@@ -160,8 +157,45 @@ def load_fact_pull_requests(
         F.col("l.is_reviewed").alias("is_reviewed"),
         F.lit(None).cast("string").alias("merge_method"),
     )
-    source = resolve_user_key(rows, dim_users, "author_login", "author_key").drop("author_login")
-    table = upsert(existing, source, ["pr_id"], "pr_key", insert_only=PR_INSERT_ONLY)
+
+
+def pr_fact_values(clean_prs: DataFrame) -> DataFrame:
+    """The PR fact's rows by natural key (PR id, repository name, author
+    login), without surrogate keys, for reports that never read them.
+
+    Equal to the loaded fact's values whenever every repository of the clean
+    PRs is in the repository dimension, which holds for a dimension built
+    from the same landing.
+    """
+    checked = with_pr_state(clean_prs).withColumn("reason", pr_rejection_reason())
+    return collapse_pr_rows(checked.where(F.col("reason").isNull()))
+
+
+def load_fact_pull_requests(
+    clean_prs: DataFrame,
+    dim_repositories: DataFrame,
+    dim_users: DataFrame,
+    existing: DataFrame | None = None,
+) -> LoadResult:
+    """Load clean PRs into the PR fact, one row per PR id.
+
+    Among valid clean rows sharing a PR id, the author, date key, number,
+    title and creation time come from the first landing (smallest ``_seq``)
+    and everything else from the last.  On reload the surrogate key and those
+    insert-only columns keep their stored values; other columns are
+    overwritten, nulls included.
+    """
+    staged = resolve_repo_key(with_pr_state(clean_prs), dim_repositories)
+    skipped = staged.where(F.col("repo_key").isNull()).withColumn("reason", F.lit("repo_not_found"))
+    checked = staged.where(F.col("repo_key").isNotNull()).withColumn("reason", pr_rejection_reason())
+    rejected = checked.where(F.col("reason").isNotNull())
+    rows = collapse_pr_rows(checked.where(F.col("reason").isNull()))
+    source = (
+        resolve_user_key(rows, dim_users, "author_login", "author_key")
+        .drop("author_login")
+        .withColumn("pr_key", F.col("pr_id"))
+    )
+    table = upsert(existing, source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
     return LoadResult(table.select(*FACT_PR_COLUMNS), rejected, skipped)
 
 
@@ -184,6 +218,27 @@ def resolve_pr_key(clean_reviews: DataFrame, fact_prs: DataFrame) -> DataFrame:
     return clean_reviews.join(prs, ["repo_full_name", "pr_number"], "left")
 
 
+def review_fact_values(clean_reviews: DataFrame, pr_rows: DataFrame) -> DataFrame:
+    """The review fact's rows by natural key (review id, PR id, reviewer
+    login), without surrogate keys: clean reviews resolved to ``pr_rows`` (PR
+    fact rows or ``pr_fact_values``) and passing the fact's rules."""
+    prs = pr_rows.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"),
+                         F.col("pr_id").alias("fact_pr_id"))
+    resolved = clean_reviews.join(prs, ["repo_full_name", "pr_number"], "inner")
+    valid = resolved.where(review_rejection_reason().isNull())
+    return valid.select(
+        "review_id",
+        F.col("fact_pr_id").alias("pr_id"),
+        "reviewer_login",
+        "date_key",
+        "review_state",
+        "submitted_at",
+        stored_from_hours("response_time_hours").alias("response_time_hours"),
+        F.col("comments_count").cast("int").alias("comments_count"),
+        "is_first_review",
+    )
+
+
 def load_fact_reviews(
     clean_reviews: DataFrame,
     fact_prs: DataFrame,
@@ -213,7 +268,8 @@ def load_fact_reviews(
         F.col("comments_count").cast("int").alias("comments_count"),
         "is_first_review",
     )
-    table = upsert(existing, rows, ["review_id"], "review_key", insert_only=REVIEW_INSERT_ONLY)
+    rows = rows.withColumn("review_key", F.col("review_id"))
+    table = upsert(existing, rows, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY])
     return LoadResult(table.select(*FACT_REVIEW_COLUMNS), rejected, skipped)
 
 
@@ -229,6 +285,20 @@ def daily_groups(prs: DataFrame) -> DataFrame:
     )
 
 
+def daily_values(clean_prs: DataFrame) -> DataFrame:
+    """The daily fact's measures by repository name and day, for the groups a
+    load accepts (a day within the calendar)."""
+    groups = daily_groups(clean_prs).where(date_key_in_calendar("date_key"))
+    return groups.select(
+        "repo_full_name",
+        "date_key",
+        F.col("open_prs").cast("int").alias("open_prs"),
+        F.col("merged_prs").cast("int").alias("merged_prs"),
+        F.col("total_commits").try_cast("int").alias("total_commits"),
+        F.col("active_contributors").cast("int").alias("active_contributors"),
+    )
+
+
 def load_fact_daily_metrics(
     clean_prs: DataFrame,
     dim_repositories: DataFrame,
@@ -263,5 +333,6 @@ def load_fact_daily_metrics(
         F.lit(0).alias("production_file_count"),
         F.lit(None).cast("decimal(6,4)").alias("test_coverage_ratio"),
     )
-    table = upsert(existing, rows, ["repo_key", "date_key"], "metric_key")
+    rows = rows.withColumn("metric_key", daily_metric_key())
+    table = upsert(existing, rows, ["repo_key", "date_key"], insert_only=["metric_key"])
     return LoadResult(table.select(*FACT_DAILY_COLUMNS), rejected, skipped)

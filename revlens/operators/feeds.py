@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import body_length, repo_full_name
-from revlens.operators.keep import keep_first
 
 PR_FEED_COLUMNS = [
     "_seq", "run_id", "pr_id", "repo_full_name", "pr_number", "title", "state", "draft",
@@ -29,11 +28,19 @@ REVIEW_FEED_COLUMNS = [
 
 
 def latest_details(pr_details: DataFrame) -> DataFrame:
-    """One detail fetch per (owner, repo, number): the latest ``fetched_at``."""
-    cols = ["owner", "repo", "number", "fetched_at", "additions", "deletions",
-            "changed_files", "merge_commit_sha"]
-    return keep_first(pr_details.select(*cols), ["owner", "repo", "number"],
-                      [F.col("fetched_at").desc()])
+    """One detail fetch per (owner, repo, number): the latest ``fetched_at``
+    (fetches sharing a time are copies).
+
+    A grouped ``max_by`` rather than a window: it reduces map-side, and the
+    result is visibly unique on its keys, so Catalyst drops the whole detail
+    join from plans that never read a detail column.
+    """
+    values = F.struct("additions", "deletions", "changed_files", "merge_commit_sha")
+    return (
+        pr_details.groupBy("owner", "repo", "number")
+        .agg(F.max_by(values, "fetched_at").alias("d"))
+        .select("owner", "repo", "number", "d.*")
+    )
 
 
 def pr_record_columns(pr_records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -280,13 +280,14 @@ def weekly_cycle_time(fact_prs: DataFrame) -> DataFrame:
     )
 
 
-def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, dim_repositories: DataFrame) -> DataFrame:
-    """Per repository of the dimension: mean (exact, half up to 2), minimum and
-    maximum stored response hours of first reviews, and their count."""
-    first = fact_reviews.where(F.col("is_first_review")).select("pr_key", "response_time_hours")
+def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Per repository of ``repositories`` (``full_name``): mean (exact, half
+    up to 2), minimum and maximum stored response hours of first reviews, and
+    their count.  Reviews reach their repository through their PR's id."""
+    first = fact_reviews.where(F.col("is_first_review")).select("pr_id", "response_time_hours")
     per_repo = (
-        first.join(fact_prs.select("pr_key", "repo_key"), "pr_key")
-        .groupBy("repo_key")
+        first.join(fact_prs.select("pr_id", "repo_full_name"), "pr_id")
+        .groupBy("repo_full_name")
         .agg(
             F.sum("response_time_hours").alias("h_sum"),
             F.count("response_time_hours").alias("h_n"),
@@ -295,8 +296,9 @@ def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, dim_repo
             F.count(F.lit(1)).alias("n"),
         )
     )
-    return dim_repositories.select("repo_key", "full_name").join(per_repo, "repo_key", "left").select(
-        F.col("full_name").alias("repo_full_name"),
+    repos = repositories.select(F.col("full_name").alias("repo_full_name"))
+    return repos.join(per_repo, "repo_full_name", "left").select(
+        "repo_full_name",
         mean_half_up(F.col("h_sum"), F.col("h_n"), 2, 2).alias("avg_response_hours"),
         F.col("h_min").cast("double").alias("min_response_hours"),
         F.col("h_max").cast("double").alias("max_response_hours"),
@@ -307,39 +309,39 @@ def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, dim_repo
 def repo_summary(
     fact_prs: DataFrame,
     fact_reviews: DataFrame,
-    dim_repositories: DataFrame,
+    repositories: DataFrame,
     org: str | None = None,
     weight: str = "review",
 ) -> DataFrame:
-    """Per repository of the dimension (optionally one organisation): PR count,
-    review count, average cycle hours and the percentage of reviewed PRs, both
-    rounded half up to one place.
+    """Per repository of ``repositories`` (``full_name``, ``org_name``),
+    optionally one organisation: PR count, review count, average cycle hours
+    and the percentage of reviewed PRs, both rounded half up to one place.
 
     With ``weight="review"`` the average weighs each PR by ``max(1, its review
     count)``, as the repository-to-PR-to-review left join of the summary
     report does; ``weight="pr"`` counts each PR once.  Reviews are counted per
     PR first, so the join never fans out.
     """
-    reviews_per_pr = fact_reviews.groupBy("pr_key").agg(F.count(F.lit(1)).alias("n_reviews"))
-    prs = fact_prs.select("pr_key", "repo_key", "cycle_time_hours", "is_reviewed").join(
-        reviews_per_pr, "pr_key", "left"
+    reviews_per_pr = fact_reviews.groupBy("pr_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    prs = fact_prs.select("pr_id", "repo_full_name", "cycle_time_hours", "is_reviewed").join(
+        reviews_per_pr, "pr_id", "left"
     )
     n = F.coalesce(F.col("n_reviews"), F.lit(0))
     w = F.greatest(n, F.lit(1)) if weight == "review" else F.lit(1)
-    per_repo = prs.groupBy("repo_key").agg(
+    per_repo = prs.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("pr_count"),
         F.sum(n).alias("review_count"),
         F.sum(F.col("cycle_time_hours") * w).alias("h_sum"),
         F.sum(F.when(F.col("cycle_time_hours").isNotNull(), w)).alias("h_n"),
         F.count_if("is_reviewed").alias("reviewed"),
     )
-    repos = dim_repositories.select("repo_key", "full_name", "org_name")
+    repos = repositories.select(F.col("full_name").alias("repo_full_name"), "org_name")
     if org is not None:
         repos = repos.where(F.col("org_name") == org)
-    joined = repos.join(per_repo, "repo_key", "left")
+    joined = repos.join(per_repo, "repo_full_name", "left")
     pr_count = F.coalesce(F.col("pr_count"), F.lit(0))
     return joined.select(
-        F.col("full_name").alias("repo"),
+        F.col("repo_full_name").alias("repo"),
         pr_count.alias("pr_count"),
         F.coalesce(F.col("review_count"), F.lit(0)).cast("long").alias("review_count"),
         mean_half_up(F.col("h_sum"), F.col("h_n"), 2, 1).alias("avg_cycle_hours"),
@@ -375,11 +377,13 @@ def rolling_cycle_time(fact_prs: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def monthly_repo_metrics(daily_view: DataFrame) -> DataFrame:
-    """Monthly roll-up of the daily metrics view: sums of open PRs, merged PRs
-    and commits, and the number of daily rows (active days)."""
+def monthly_repo_metrics(daily: DataFrame) -> DataFrame:
+    """Monthly roll-up of daily metrics rows (the daily view, the fact or its
+    values): sums of open PRs, merged PRs and commits, and the number of daily
+    rows (active days).  The month comes from the integer ``date_key``."""
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     return (
-        daily_view.groupBy("repo_full_name", F.trunc("full_date", "month").alias("month"))
+        daily.groupBy("repo_full_name", F.trunc(day, "month").alias("month"))
         .agg(
             F.sum("open_prs").cast("long").alias("open_prs"),
             F.sum("merged_prs").cast("long").alias("merged_prs"),

@@ -217,35 +217,35 @@ def first_review_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     """Mean cycle time of merged PRs per repository and merge week."""
-    return kpis.weekly_cycle_time(Workspace(spark, folder).fact_prs)
+    return kpis.weekly_cycle_time(Workspace(spark, folder).pr_values)
 
 
 def review_responsiveness(spark: SparkSession, folder: str) -> DataFrame:
     """First-review response times per repository."""
     ws = Workspace(spark, folder)
-    return kpis.review_responsiveness(ws.fact_reviews, ws.fact_prs, ws.dim_repositories)
+    return kpis.review_responsiveness(ws.review_values, ws.pr_values, ws.repositories)
 
 
 def repo_summary(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary report (review-weighted mean cycle time)."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.fact_prs, ws.fact_reviews, ws.dim_repositories, org=org)
+    return kpis.repo_summary(ws.pr_values, ws.review_values, ws.repositories, org=org)
 
 
 def repo_summary_pr_weighted(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary with each PR counted once in the mean."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.fact_prs, ws.fact_reviews, ws.dim_repositories, org=org, weight="pr")
+    return kpis.repo_summary(ws.pr_values, ws.review_values, ws.repositories, org=org, weight="pr")
 
 
 def rolling_cycle_time(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
     """Trailing mean cycle time per repository and merge week."""
-    return kpis.rolling_cycle_time(Workspace(spark, folder).fact_prs, weeks)
+    return kpis.rolling_cycle_time(Workspace(spark, folder).pr_values, weeks)
 
 
 def monthly_repo_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly roll-up of the daily repository metrics."""
-    return kpis.monthly_repo_metrics(Workspace(spark, folder).daily_view)
+    return kpis.monthly_repo_metrics(Workspace(spark, folder).daily_values)
 
 
 def vw_pull_requests_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,15 +264,18 @@ def vw_daily_metrics_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows that key resolution skips, with the reason."""
+    """Clean rows that key resolution skips, with the reason: reviews without
+    a loaded PR of equal repository and number, PRs without a repository."""
     ws = Workspace(spark, folder)
-    reviews = ws.review_load.skipped.select(
+    loaded = ws.pr_values.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"))
+    reviews = ws.clean_reviews.join(loaded, ["repo_full_name", "pr_number"], "left_anti").select(
         F.lit("reviews").alias("source"), "_seq", F.col("review_id").alias("record_id"),
-        "repo_full_name", "pr_number", "reason",
+        "repo_full_name", "pr_number", F.lit("pr_not_found").alias("reason"),
     )
-    prs = ws.pr_load.skipped.select(
+    repos = ws.repositories.select(F.col("full_name").alias("repo_full_name"))
+    prs = ws.clean_prs.join(repos, "repo_full_name", "left_anti").select(
         F.lit("pull_requests").alias("source"), "_seq", F.col("pr_id").alias("record_id"),
-        "repo_full_name", "pr_number", "reason",
+        "repo_full_name", "pr_number", F.lit("repo_not_found").alias("reason"),
     )
     return reviews.unionByName(prs)
 

@@ -91,15 +91,37 @@ class FullLoad:
     summary: DataFrame
 
 
+# What each warehouse table is built from.
+DEPENDS_ON = {
+    "dim_date": set(),
+    "dim_repositories": set(),
+    "dim_users": set(),
+    "fact_pull_requests": {"dim_repositories", "dim_users"},
+    "fact_reviews": {"dim_users", "fact_pull_requests"},
+    "fact_daily_repo_metrics": {"dim_repositories"},
+}
+
+
+def _with_dependencies(names) -> set[str]:
+    wanted = set(names)
+    while True:
+        more = set().union(*(DEPENDS_ON[n] for n in wanted)) - wanted
+        if not more:
+            return wanted
+        wanted |= more
+
+
 def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: str | None = None,
-                  strict_keys: bool = True) -> FullLoad:
+                  strict_keys: bool = True, only: list[str] | None = None) -> FullLoad:
     """Rebuild the warehouse from all landed PR and review records.
 
     Creates missing tables, keeps the calendar (adding missing days), empties
     the facts and the repository and user dimensions, rebuilds them over all
     input rows at once, quarantines rejected and skipped rows, checks every
-    key of the new tables and only then publishes them.
+    key of the new tables and only then publishes them.  ``only`` limits the
+    rebuild to some tables and what they are built from.
     """
+    wanted = _with_dependencies(only or WAREHOUSE_TABLES)
     store = TableStore(spark, warehouse)
     for name, ddl in WAREHOUSE_SCHEMAS.items():
         store.create_if_missing(name, ddl)
@@ -107,61 +129,89 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     t = ws.tables
 
     written: dict[str, str] = {}
+    tables: dict[str, DataFrame] = {}
 
     def stage(name: str, df: DataFrame, **kw) -> DataFrame:
         written[name] = store.write(name, df, **kw)
-        return spark.read.parquet(written[name])
-
-    calendar = stage("dim_date", insert_missing_dates(store.read("dim_date"), build_dim_date(spark)))
-    clean_prs = store.write_published("clean_pull_requests", ws.clean_prs)
-    clean_reviews = store.write_published("clean_reviews", ws.clean_reviews)
-
-    # Cleared tables are rebuilt with no previous rows.
-    repos = stage("dim_repositories", build_dim_repositories(t.pr_records, t.repo_metadata, None, loaded_at))
-    users = stage("dim_users", build_dim_users(t.pr_records, t.review_records, t.accounts, None, loaded_at))
-    pr_load = load_fact_pull_requests(clean_prs, repos, users)
-    fact_prs = stage("fact_pull_requests", pr_load.table, sort_by=["repo_key", "date_key"])
-    review_load = load_fact_reviews(clean_reviews, fact_prs, users)
-    fact_reviews = stage("fact_reviews", review_load.table, sort_by=["date_key"])
-    daily_load = load_fact_daily_metrics(clean_prs, repos)
-    fact_daily = stage("fact_daily_repo_metrics", daily_load.table, sort_by=["repo_key", "date_key"])
-
-    quarantine = store.write_published(
-        "quarantine",
-        quarantine_rows(pr_load, "fact_pull_requests", "pr_id")
-        .unionByName(quarantine_rows(review_load, "fact_reviews", "review_id"))
-        .unionByName(quarantine_rows(daily_load, "fact_daily_repo_metrics", "repo_full_name")),
+        tables[name] = spark.read.parquet(written[name])
+        return tables[name]
+
+    if "dim_date" in wanted:
+        stage("dim_date", insert_missing_dates(store.read("dim_date"), build_dim_date(spark)))
+    needs_prs = {"fact_pull_requests", "fact_daily_repo_metrics"} & wanted
+    clean_prs = store.write_published("clean_pull_requests", ws.clean_prs) if needs_prs else None
+    clean_reviews = (
+        store.write_published("clean_reviews", ws.clean_reviews) if "fact_reviews" in wanted else None
     )
+    # Cleared tables are rebuilt with no previous rows.
+    if "dim_repositories" in wanted:
+        stage("dim_repositories", build_dim_repositories(t.pr_records, t.repo_metadata, None, loaded_at))
+    if "dim_users" in wanted:
+        stage("dim_users", build_dim_users(t.pr_records, t.review_records, t.accounts, None, loaded_at))
+    quarantines = []
+    if "fact_pull_requests" in wanted:
+        pr_load = load_fact_pull_requests(clean_prs, tables["dim_repositories"], tables["dim_users"])
+        stage("fact_pull_requests", pr_load.table, sort_by=["repo_key", "date_key"])
+        quarantines.append(quarantine_rows(pr_load, "fact_pull_requests", "pr_id"))
+    if "fact_reviews" in wanted:
+        review_load = load_fact_reviews(clean_reviews, tables["fact_pull_requests"], tables["dim_users"])
+        stage("fact_reviews", review_load.table, sort_by=["date_key"])
+        quarantines.append(quarantine_rows(review_load, "fact_reviews", "review_id"))
+    if "fact_daily_repo_metrics" in wanted:
+        daily_load = load_fact_daily_metrics(clean_prs, tables["dim_repositories"])
+        stage("fact_daily_repo_metrics", daily_load.table, sort_by=["repo_key", "date_key"])
+        quarantines.append(quarantine_rows(daily_load, "fact_daily_repo_metrics", "repo_full_name"))
+
+    quarantine = None
+    if quarantines:
+        stacked = quarantines[0]
+        for q in quarantines[1:]:
+            stacked = stacked.unionByName(q)
+        quarantine = store.write_published("quarantine", stacked)
     dropped = dropped_user_logins(t.pr_records, t.review_records)
 
-    tables = {
-        "dim_date": calendar, "dim_repositories": repos, "dim_users": users,
-        "fact_pull_requests": fact_prs, "fact_reviews": fact_reviews,
-        "fact_daily_repo_metrics": fact_daily,
-    }
     if strict_keys:
         dups = quality.check_unique_keys(tables, {k: TABLE_KEYS[k] for k in tables})
         if not dups.isEmpty():
             raise PublishError("a built warehouse table repeats a key; nothing was published")
     for path in written.values():
         store.publish(path)
-    register_views(spark, tables)
+    if set(WAREHOUSE_TABLES) <= set(tables):
+        register_views(spark, tables)
 
-    rejected_counts = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    dropped_count = dropped.agg(F.count(F.lit(1)).alias("rows_rejected")).select(
-        F.lit("dim_users").alias("table_name"), "rows_rejected"
-    )
-    written_counts = None
-    for name in WAREHOUSE_TABLES:
-        part = tables[name].agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written"
+    summary = _summary(tables, quarantine, dropped)
+    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary)
+
+
+def _summary(tables: dict[str, DataFrame], quarantine: DataFrame | None, dropped: DataFrame) -> DataFrame:
+    """One row per built table: rows written and rows rejected or skipped
+    (for the user dimension, the logins dropped for a null id)."""
+    def counted(df: DataFrame, name, written: bool) -> DataFrame:
+        n = F.count(F.lit(1))
+        return df.agg(n.alias("n")).select(
+            F.lit(name).alias("table_name"),
+            (F.col("n") if written else F.lit(0).cast("long")).alias("rows_written"),
+            (F.lit(0).cast("long") if written else F.col("n")).alias("rows_rejected"),
         )
-        written_counts = part if written_counts is None else written_counts.unionByName(part)
-    summary = (
-        written_counts.join(rejected_counts.unionByName(dropped_count), "table_name", "left")
-        .select("table_name", "rows_written", F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"))
+
+    built = [n for n in WAREHOUSE_TABLES if n in tables]
+    parts = [counted(tables[n], n, True) for n in built]
+    if quarantine is not None:
+        parts.append(
+            quarantine.groupBy("table_name").agg(
+                F.lit(0).cast("long").alias("rows_written"), F.count(F.lit(1)).alias("rows_rejected")
+            )
+        )
+    if "dim_users" in tables:
+        parts.append(counted(dropped, "dim_users", False))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return (
+        stacked.where(F.col("table_name").isin(*built))
+        .groupBy("table_name")
+        .agg(F.sum("rows_written").alias("rows_written"), F.sum("rows_rejected").alias("rows_rejected"))
     )
-    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary)
 
 
 def stage_prs_job(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -221,19 +271,19 @@ def build_dim_users_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_fact_pull_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the dimensions and load the PR fact into a fresh warehouse."""
-    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"))
+    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"), only=["fact_pull_requests"])
     return load.tables["fact_pull_requests"].select(*FACT_PR_COLUMNS)
 
 
 def load_fact_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the review fact (with its dimensions and PR fact) into a fresh warehouse."""
-    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"))
+    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"), only=["fact_reviews"])
     return load.tables["fact_reviews"].select(*FACT_REVIEW_COLUMNS)
 
 
 def load_fact_daily_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the daily repository metrics fact into a fresh warehouse."""
-    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"))
+    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"), only=["fact_daily_repo_metrics"])
     return load.tables["fact_daily_repo_metrics"].select(*FACT_DAILY_COLUMNS)
 
 

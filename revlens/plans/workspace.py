@@ -18,14 +18,18 @@ from revlens.operators.dimensions import (
     build_dim_date,
     build_dim_repositories,
     build_dim_users,
+    repository_candidates,
 )
 from revlens.operators.facts import (
     LoadResult,
     daily_groups,
+    daily_values,
     load_fact_daily_metrics,
     load_fact_pull_requests,
     load_fact_reviews,
+    pr_fact_values,
     resolve_pr_key,
+    review_fact_values,
     resolve_repo_key,
     resolve_user_key,
     with_pr_state,
@@ -65,6 +69,24 @@ class Workspace:
     def clean_prs(self) -> DataFrame:
         return flag_reviewed(self.pr_base, reviewed_pr_keys(self.review_feed))
 
+    # ---- fact rows by natural key (no surrogate keys), for reports ----
+
+    @cached_property
+    def repositories(self) -> DataFrame:
+        return repository_candidates(self.tables.pr_records, self.tables.repo_metadata)
+
+    @cached_property
+    def pr_values(self) -> DataFrame:
+        return pr_fact_values(self.clean_prs)
+
+    @cached_property
+    def review_values(self) -> DataFrame:
+        return review_fact_values(self.clean_reviews, self.pr_values)
+
+    @cached_property
+    def daily_values(self) -> DataFrame:
+        return daily_values(self.clean_prs)
+
     # ---- star schema ----
 
     @cached_property

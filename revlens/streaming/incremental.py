@@ -31,11 +31,12 @@ from revlens.operators.facts import (
     FACT_REVIEW_COLUMNS,
     PR_INSERT_ONLY,
     REVIEW_INSERT_ONLY,
+    REVIEW_STATES,
     daily_groups,
+    daily_metric_key,
     reasons,
     stored_from_hours,
 )
-from revlens.operators.facts import REVIEW_STATES
 from revlens.operators.keep import keep_first
 from revlens.operators.replay import fact_values
 from revlens.operators.upsert import upsert
@@ -177,8 +178,8 @@ class IncrementalLoader:
         flagged = keyed.withColumn("__key_number", F.coalesce("old_number", "pr_number").cast("long")).join(
             review_keys.withColumnRenamed("pr_number", "__key_number"), ["repo_full_name", "__key_number"], "left"
         ).withColumn("is_reviewed", F.coalesce("__has_review", F.lit(False)))
-        source = flagged.select(*[c for c in FACT_PR_COLUMNS if c != "pr_key"])
-        merged = upsert(facts, source, ["pr_id"], "pr_key", insert_only=PR_INSERT_ONLY)
+        source = flagged.withColumn("pr_key", F.col("pr_id")).select(*FACT_PR_COLUMNS)
+        merged = upsert(facts, source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
         # Reviews landed for PRs the batch did not re-land can only set the flag.
         new_keys = new_reviews.select(*PR_KEY).where(F.col("pr_number").isNotNull()).distinct().withColumn(
             "__new_review", F.lit(True)
@@ -241,7 +242,8 @@ class IncrementalLoader:
             "review_id", "pr_key", "pr_id", "reviewer_key", "date_key", "review_state", "submitted_at",
             stored_from_hours("hours").alias("response_time_hours"), "comments_count", "is_first_review",
         )
-        return upsert(existing, source, ["review_id"], "review_key", insert_only=REVIEW_INSERT_ONLY).select(
+        source = source.withColumn("review_key", F.col("review_id"))
+        return upsert(existing, source, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY]).select(
             *FACT_REVIEW_COLUMNS
         )
 
@@ -275,8 +277,13 @@ class IncrementalLoader:
             F.col("merged_prs").cast("int").alias("merged_prs"),
             F.col("total_commits").try_cast("int").alias("total_commits"),
             F.col("active_contributors").cast("int").alias("active_contributors"),
+            daily_metric_key().alias("metric_key"),
+            F.lit(0).alias("test_file_count"),
+            F.lit(0).alias("production_file_count"),
+            F.lit(None).cast("decimal(6,4)").alias("test_coverage_ratio"),
         )
-        merged = upsert(existing, rows, ["repo_key", "date_key"], "metric_key")
+        test_columns = ["test_file_count", "production_file_count", "test_coverage_ratio"]
+        merged = upsert(existing, rows, ["repo_key", "date_key"], insert_only=["metric_key", *test_columns])
         return merged.select(*FACT_DAILY_COLUMNS)
 
 
