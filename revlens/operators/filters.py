@@ -3,12 +3,13 @@ ordering and the latest state of each PR."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import date_key, date_key_in_calendar, parse_api_time, parse_iso_time
 from revlens.operators.facts import daily_groups
 from revlens.operators.keep import keep_first
+from revlens.operators.rank import positions_within
 
 PR_KEY = ["repo_full_name", "pr_number"]
 
@@ -42,14 +43,15 @@ def filter_tracked(pr_feed: DataFrame, tracked: DataFrame, as_of: str, lookback_
 
 def newest_first(pr_feed: DataFrame) -> DataFrame:
     """Each repository's PR landings newest first (strict creation time,
-    unreadable last, ties by landing order) with their 1-based position."""
+    unreadable last, ties by landing order) with their 1-based position.
+
+    A busy repository is ranked across many tasks (``positions_within``),
+    not sorted by one.
+    """
     created = parse_api_time("created_at")
-    ranked = pr_feed.select("repo_full_name", "_seq", "pr_id", "pr_number", created.alias("created_ts"))
-    w = Window.partitionBy("repo_full_name").orderBy(F.col("created_ts").desc_nulls_last(), F.col("_seq"))
-    return ranked.select(
-        "repo_full_name", F.row_number().over(w).cast("long").alias("position"), "_seq", "pr_id",
-        "pr_number", "created_ts",
-    )
+    rows = pr_feed.select("repo_full_name", "_seq", "pr_id", "pr_number", created.alias("created_ts"))
+    ranked = positions_within(rows, ["repo_full_name"], [F.col("created_ts").desc_nulls_last(), F.col("_seq")])
+    return ranked.select("repo_full_name", "position", "_seq", "pr_id", "pr_number", "created_ts")
 
 
 def preview_records(pr_records: DataFrame, n: int = 3) -> DataFrame:

@@ -219,7 +219,7 @@ def stage_prs_job(spark: SparkSession, folder: str, warehouse: str) -> DataFrame
     store = TableStore(spark, warehouse)
     ws = Workspace(spark, folder)
     staged = stage_pull_requests(ws.tables.pr_records, ws.tables.pr_details, store.read("raw_pull_requests"))
-    return store.write_published("raw_pull_requests", staged, partition_by=["pipeline_run_id"])
+    return store.write_published("raw_pull_requests", staged, partition_by=["pipeline_run_id"], sort_by=["_seq"])
 
 
 def stage_reviews_job(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -230,7 +230,7 @@ def stage_reviews_job(spark: SparkSession, folder: str, warehouse: str) -> DataF
     staged, quarantined = stage_reviews(ws.tables.review_records, ws.tables.pr_records,
                                         store.read("raw_reviews"))
     store.write_published("raw_reviews_quarantine", quarantined)
-    return store.write_published("raw_reviews", staged, partition_by=["pipeline_run_id"])
+    return store.write_published("raw_reviews", staged, partition_by=["pipeline_run_id"], sort_by=["_seq"])
 
 
 # ---- (spark, folder) entry points ----

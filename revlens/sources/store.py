@@ -58,10 +58,20 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               sort_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, unpublished version; returns its path."""
+        """Write ``df`` as a new, unpublished version; returns its path.
+
+        With ``partition_by`` the rows are first range-partitioned on the
+        partition columns (then ``sort_by``), so each task writes a contiguous
+        band of partition values: about one file per value, while a large
+        value still spreads over several tasks.
+        """
         stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={stamp}"
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out = df
+        if partition_by:
+            out = out.repartitionByRange(*partition_by, *(sort_by or []))
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
