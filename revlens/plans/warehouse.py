@@ -36,7 +36,7 @@ from revlens.operators.facts import (
 )
 from revlens.operators.views import vw_daily_metrics, vw_pull_requests, vw_reviews
 from revlens.plans.workspace import Workspace
-from revlens.schemas import TABLE_KEYS, WAREHOUSE_SCHEMAS
+from revlens.schemas import PUBLISH_KEYS, TABLE_KEYS, WAREHOUSE_SCHEMAS
 from revlens.session import new_run_dir
 from revlens.sources.staging import (
     STAGED_PR_COLUMNS,
@@ -123,8 +123,10 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     """
     wanted = _with_dependencies(only or WAREHOUSE_TABLES)
     store = TableStore(spark, warehouse)
+    # Tables this run rebuilds are created by their first version below.
     for name, ddl in WAREHOUSE_SCHEMAS.items():
-        store.create_if_missing(name, ddl)
+        if name not in wanted:
+            store.create_if_missing(name, ddl)
     ws = Workspace(spark, folder, loaded_at=loaded_at)
     t = ws.tables
 
@@ -171,7 +173,7 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     dropped = dropped_user_logins(t.pr_records, t.review_records)
 
     if strict_keys:
-        dups = quality.check_unique_keys(tables, {k: TABLE_KEYS[k] for k in tables})
+        dups = quality.check_unique_keys(tables, {k: PUBLISH_KEYS[k] for k in tables})
         if not dups.isEmpty():
             raise PublishError("a built warehouse table repeats a key; nothing was published")
     for path in written.values():

@@ -54,7 +54,9 @@ WAREHOUSE_SCHEMAS = {
     ),
 }
 
-# Primary and unique keys of the warehouse and staging tables.
+# Primary and unique keys of the warehouse and staging tables.  A derived
+# repository id (CRC-32 of the name, 31 bits) can collide; the check reports
+# it, but a load does not refuse to publish over it (see PUBLISH_KEYS).
 TABLE_KEYS = {
     "dim_date": [["date_key"], ["full_date"]],
     "dim_repositories": [["repo_key"], ["repo_id"], ["full_name"]],
@@ -95,3 +97,9 @@ REPO_METADATA_SCHEMA = (
 ACCOUNT_SCHEMA = "login STRING, id BIGINT, type STRING, name STRING, avatar_url STRING, fetched_at TIMESTAMP"
 REPO_FILE_SCHEMA = "repo_full_name STRING, branch STRING, snapshot_date DATE, path STRING, size_bytes BIGINT"
 TEST_GLOB_SCHEMA = "repo_full_name STRING, pattern STRING"
+
+# Keys a load must hold before it publishes: every key the build guarantees.
+PUBLISH_KEYS = {
+    name: [k for k in keys if not (name == "dim_repositories" and k == ["repo_id"])]
+    for name, keys in TABLE_KEYS.items()
+}

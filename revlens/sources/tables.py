@@ -32,6 +32,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """One landed table of ``folder`` as a stream with a declared schema.
+
+    A table that is a folder of Parquet files is streamed as that folder, so
+    files landing in it later are picked up; a table that is a single file
+    is streamed from its parent folder, restricted to that file name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 class LandingTables:
     """Lazy access to the landed tables of one folder."""
 

@@ -46,6 +46,7 @@ from revlens.schemas import API_PAGE_SCHEMA
 from revlens.session import new_run_dir, prepare
 from revlens.sources.pages import land_pr_pages, land_review_pages
 from revlens.sources.store import TableStore
+from revlens.sources.tables import stream_table
 
 INCREMENTAL_PR_COLUMNS = [
     "pr_id", "repo_full_name", "pr_number", "title", "state", "created_at", "merged_at",
@@ -289,15 +290,11 @@ class IncrementalLoader:
 
 def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, checkpoint: str,
                          max_files_per_trigger: int = 1) -> None:
-    """Stream every landed page file of ``folder`` into the warehouse until
-    caught up; ``checkpoint`` records what has been applied."""
+    """Stream every landed page file of ``folder`` (its ``api_pages`` table,
+    a file or a folder new files land in) into the warehouse until caught up;
+    ``checkpoint`` records which files have been applied."""
     loader = IncrementalLoader(spark, folder, warehouse)
-    stream = (
-        spark.readStream.schema(API_PAGE_SCHEMA)
-        .option("pathGlobFilter", "api_pages*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    stream = stream_table(spark, folder, "api_pages", API_PAGE_SCHEMA, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(loader.apply)
         .option("checkpointLocation", checkpoint)

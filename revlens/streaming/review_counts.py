@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revlens.functions import parse_api_time, repo_full_name
 from revlens.schemas import REVIEW_RECORD_SCHEMA
 from revlens.session import new_run_dir, prepare
+from revlens.sources.tables import stream_table
 
 KEY = ["repo_full_name", "day"]
 
@@ -50,15 +51,12 @@ def _start(counts: DataFrame, out: str, checkpoint: str):
     )
 
 
-def run_review_count_streams(spark: SparkSession, source: str, state_root: str,
-                             file_glob: str | None = None, max_files_per_trigger: int = 1) -> None:
-    """Run both counting streams over every review-record file available in
-    the folder ``source`` (optionally only files matching ``file_glob``) until
-    they are caught up; files are taken oldest first."""
-    reader = spark.readStream.schema(REVIEW_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
+def run_review_count_streams(spark: SparkSession, folder: str, state_root: str,
+                             max_files_per_trigger: int = 1) -> None:
+    """Run both counting streams over every file of the ``review_records``
+    table of ``folder`` until they are caught up; files are taken oldest
+    first, and files landing later are picked up by the next run."""
+    stream = stream_table(spark, folder, "review_records", REVIEW_RECORD_SCHEMA, max_files_per_trigger)
     rows = review_day_rows(stream)
     reviews = (
         rows.where(F.col("review_id").isNotNull())
@@ -97,5 +95,5 @@ def streaming_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the review records of a landing folder and return the counts."""
     prepare(spark)
     state_root = new_run_dir(spark, "review-counts")
-    run_review_count_streams(spark, folder, state_root, file_glob="review_records.parquet")
+    run_review_count_streams(spark, folder, state_root)
     return current_counts(spark, state_root)
