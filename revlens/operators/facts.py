@@ -218,17 +218,14 @@ def resolve_pr_key(clean_reviews: DataFrame, fact_prs: DataFrame) -> DataFrame:
     return clean_reviews.join(prs, ["repo_full_name", "pr_number"], "left")
 
 
-def review_fact_values(clean_reviews: DataFrame, pr_rows: DataFrame) -> DataFrame:
-    """The review fact's rows by natural key (review id, PR id, reviewer
-    login), without surrogate keys: clean reviews resolved to ``pr_rows`` (PR
-    fact rows or ``pr_fact_values``) and passing the fact's rules."""
-    prs = pr_rows.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"),
-                         F.col("pr_id").alias("fact_pr_id"))
-    resolved = clean_reviews.join(prs, ["repo_full_name", "pr_number"], "inner")
-    valid = resolved.where(review_rejection_reason().isNull())
+def valid_review_rows(clean_reviews: DataFrame) -> DataFrame:
+    """Clean reviews that pass the review fact's rules, with stored hours;
+    still keyed by repository and PR number (not yet resolved to a PR)."""
+    valid = clean_reviews.where(review_rejection_reason().isNull())
     return valid.select(
         "review_id",
-        F.col("fact_pr_id").alias("pr_id"),
+        "repo_full_name",
+        "pr_number",
         "reviewer_login",
         "date_key",
         "review_state",
@@ -239,6 +236,14 @@ def review_fact_values(clean_reviews: DataFrame, pr_rows: DataFrame) -> DataFram
     )
 
 
+def review_fact_values(clean_reviews: DataFrame, pr_rows: DataFrame) -> DataFrame:
+    """The review fact's rows by natural key (review id, PR id, reviewer
+    login), without surrogate keys: valid clean reviews resolved to
+    ``pr_rows`` (PR fact rows or ``pr_fact_values``) by repository and number."""
+    prs = pr_rows.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"), "pr_id")
+    return valid_review_rows(clean_reviews).join(prs, ["repo_full_name", "pr_number"], "inner")
+
+
 def load_fact_reviews(
     clean_reviews: DataFrame,
     fact_prs: DataFrame,

@@ -280,21 +280,30 @@ def weekly_cycle_time(fact_prs: DataFrame) -> DataFrame:
     )
 
 
-def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, repositories: DataFrame) -> DataFrame:
+def _pr_number_long(df: DataFrame) -> DataFrame:
+    return df.withColumn("pr_number", F.col("pr_number").cast("long"))
+
+
+def review_responsiveness(reviews: DataFrame, prs: DataFrame, repositories: DataFrame) -> DataFrame:
     """Per repository of ``repositories`` (``full_name``): mean (exact, half
     up to 2), minimum and maximum stored response hours of first reviews, and
-    their count.  Reviews reach their repository through their PR's id."""
-    first = fact_reviews.where(F.col("is_first_review")).select("pr_id", "response_time_hours")
-    per_repo = (
-        first.join(fact_prs.select("pr_id", "repo_full_name"), "pr_id")
-        .groupBy("repo_full_name")
-        .agg(
-            F.sum("response_time_hours").alias("h_sum"),
-            F.count("response_time_hours").alias("h_n"),
-            F.min("response_time_hours").alias("h_min"),
-            F.max("response_time_hours").alias("h_max"),
-            F.count(F.lit(1)).alias("n"),
-        )
+    their count.
+
+    ``reviews`` are review fact rows keyed by ``repo_full_name`` and
+    ``pr_number``; a review counts when a row of ``prs`` (the loaded PRs) has
+    that repository and number, and its repository is the PR's.
+    """
+    loaded = _pr_number_long(prs.select("repo_full_name", "pr_number"))
+    first = (
+        _pr_number_long(reviews.where(F.col("is_first_review")).select(*PR_KEY, "response_time_hours"))
+        .join(loaded, PR_KEY, "left_semi")
+    )
+    per_repo = first.groupBy("repo_full_name").agg(
+        F.sum("response_time_hours").alias("h_sum"),
+        F.count("response_time_hours").alias("h_n"),
+        F.min("response_time_hours").alias("h_min"),
+        F.max("response_time_hours").alias("h_max"),
+        F.count(F.lit(1)).alias("n"),
     )
     repos = repositories.select(F.col("full_name").alias("repo_full_name"))
     return repos.join(per_repo, "repo_full_name", "left").select(
@@ -307,8 +316,8 @@ def review_responsiveness(fact_reviews: DataFrame, fact_prs: DataFrame, reposito
 
 
 def repo_summary(
-    fact_prs: DataFrame,
-    fact_reviews: DataFrame,
+    prs: DataFrame,
+    reviews: DataFrame,
     repositories: DataFrame,
     org: str | None = None,
     weight: str = "review",
@@ -317,18 +326,22 @@ def repo_summary(
     optionally one organisation: PR count, review count, average cycle hours
     and the percentage of reviewed PRs, both rounded half up to one place.
 
-    With ``weight="review"`` the average weighs each PR by ``max(1, its review
-    count)``, as the repository-to-PR-to-review left join of the summary
-    report does; ``weight="pr"`` counts each PR once.  Reviews are counted per
-    PR first, so the join never fans out.
+    ``prs`` are PR fact rows and ``reviews`` review fact rows, both keyed by
+    ``repo_full_name`` and ``pr_number``.  With ``weight="review"`` the
+    average weighs each PR by ``max(1, its review count)``, as the
+    repository-to-PR-to-review left join of the summary report does;
+    ``weight="pr"`` counts each PR once.  Reviews are counted per PR first,
+    so the join never fans out.
     """
-    reviews_per_pr = fact_reviews.groupBy("pr_id").agg(F.count(F.lit(1)).alias("n_reviews"))
-    prs = fact_prs.select("pr_id", "repo_full_name", "cycle_time_hours", "is_reviewed").join(
-        reviews_per_pr, "pr_id", "left"
+    reviews_per_pr = _pr_number_long(reviews.select(*PR_KEY)).groupBy(*PR_KEY).agg(
+        F.count(F.lit(1)).alias("n_reviews")
+    )
+    joined_prs = _pr_number_long(prs.select(*PR_KEY, "cycle_time_hours", "is_reviewed")).join(
+        reviews_per_pr, PR_KEY, "left"
     )
     n = F.coalesce(F.col("n_reviews"), F.lit(0))
     w = F.greatest(n, F.lit(1)) if weight == "review" else F.lit(1)
-    per_repo = prs.groupBy("repo_full_name").agg(
+    per_repo = joined_prs.groupBy("repo_full_name").agg(
         F.count(F.lit(1)).alias("pr_count"),
         F.sum(n).alias("review_count"),
         F.sum(F.col("cycle_time_hours") * w).alias("h_sum"),

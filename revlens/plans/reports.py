@@ -223,19 +223,19 @@ def weekly_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
 def review_responsiveness(spark: SparkSession, folder: str) -> DataFrame:
     """First-review response times per repository."""
     ws = Workspace(spark, folder)
-    return kpis.review_responsiveness(ws.review_values, ws.pr_values, ws.repositories)
+    return kpis.review_responsiveness(ws.valid_reviews, ws.pr_values, ws.repositories)
 
 
 def repo_summary(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary report (review-weighted mean cycle time)."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.pr_values, ws.review_values, ws.repositories, org=org)
+    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org)
 
 
 def repo_summary_pr_weighted(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary with each PR counted once in the mean."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.pr_values, ws.review_values, ws.repositories, org=org, weight="pr")
+    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org, weight="pr")
 
 
 def rolling_cycle_time(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:

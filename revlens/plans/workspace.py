@@ -30,6 +30,7 @@ from revlens.operators.facts import (
     pr_fact_values,
     resolve_pr_key,
     review_fact_values,
+    valid_review_rows,
     resolve_repo_key,
     resolve_user_key,
     with_pr_state,
@@ -83,6 +84,12 @@ class Workspace:
     def review_values(self) -> DataFrame:
         return review_fact_values(self.clean_reviews, self.pr_values)
 
+    @cached_property
+    def valid_reviews(self) -> DataFrame:
+        """Review fact rows keyed by repository and PR number, not yet
+        resolved: joined to ``pr_values`` by the KPI that uses them."""
+        return valid_review_rows(self.clean_reviews)
+
     @cached_property
     def daily_values(self) -> DataFrame:
         return daily_values(self.clean_prs)
