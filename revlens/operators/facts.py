@@ -236,14 +236,6 @@ def valid_review_rows(clean_reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_fact_values(clean_reviews: DataFrame, pr_rows: DataFrame) -> DataFrame:
-    """The review fact's rows by natural key (review id, PR id, reviewer
-    login), without surrogate keys: valid clean reviews resolved to
-    ``pr_rows`` (PR fact rows or ``pr_fact_values``) by repository and number."""
-    prs = pr_rows.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"), "pr_id")
-    return valid_review_rows(clean_reviews).join(prs, ["repo_full_name", "pr_number"], "inner")
-
-
 def load_fact_reviews(
     clean_reviews: DataFrame,
     fact_prs: DataFrame,

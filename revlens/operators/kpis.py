@@ -7,7 +7,7 @@ joins raw facts to raw facts without reducing one side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import (
@@ -261,10 +261,14 @@ def merged_fact_rows(fact_prs: DataFrame) -> DataFrame:
     return fact_prs.where(F.col("merged_at").isNotNull() & (F.col("state") == "merged"))
 
 
-def weekly_cycle_time(fact_prs: DataFrame) -> DataFrame:
+def weekly_cycle_time(fact_prs: DataFrame, repo: str | None = None) -> DataFrame:
     """Per repository and merge week (Monday, UTC): merged PRs and the exact
-    mean of stored cycle hours, in hours and days, rounded half up to 2."""
-    merged = merged_fact_rows(fact_prs).withColumn("week_start", week_start("merged_at"))
+    mean of stored cycle hours, in hours and days, rounded half up to 2.
+    ``repo`` keeps one repository (its full name)."""
+    merged = merged_fact_rows(fact_prs)
+    if repo is not None:
+        merged = merged.where(F.col("repo_full_name") == F.lit(repo))
+    merged = merged.withColumn("week_start", week_start("merged_at"))
     agg = merged.groupBy("repo_full_name", "week_start").agg(
         F.count(F.lit(1)).alias("pr_count"),
         F.sum("cycle_time_hours").alias("h_sum"),
@@ -284,15 +288,20 @@ def _pr_number_long(df: DataFrame) -> DataFrame:
     return df.withColumn("pr_number", F.col("pr_number").cast("long"))
 
 
-def review_responsiveness(reviews: DataFrame, prs: DataFrame, repositories: DataFrame) -> DataFrame:
+def review_responsiveness(reviews: DataFrame, prs: DataFrame, repositories: DataFrame,
+                          repo: str | None = None) -> DataFrame:
     """Per repository of ``repositories`` (``full_name``): mean (exact, half
     up to 2), minimum and maximum stored response hours of first reviews, and
     their count.
 
     ``reviews`` are review fact rows keyed by ``repo_full_name`` and
     ``pr_number``; a review counts when a row of ``prs`` (the loaded PRs) has
-    that repository and number, and its repository is the PR's.
+    that repository and number, and its repository is the PR's.  ``repo``
+    keeps one repository (its full name).
     """
+    if repo is not None:
+        reviews = reviews.where(F.col("repo_full_name") == F.lit(repo))
+        repositories = repositories.where(F.col("full_name") == F.lit(repo))
     loaded = _pr_number_long(prs.select("repo_full_name", "pr_number"))
     first = (
         _pr_number_long(reviews.where(F.col("is_first_review")).select(*PR_KEY, "response_time_hours"))
@@ -404,3 +413,49 @@ def monthly_repo_metrics(daily: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("active_days"),
         )
     )
+
+
+# ---- further review and size KPIs ------------------------------------------------
+
+# PR size buckets by lines added plus lines deleted: upper bounds, exclusive.
+SIZE_BUCKETS = [("XS", 10), ("S", 50), ("M", 250), ("L", 1000)]
+LARGEST_BUCKET = "XL"
+
+
+def reviewer_weekly_load(clean_reviews: DataFrame) -> DataFrame:
+    """Per reviewer login and submission week (Monday, UTC): reviews, distinct
+    PRs, first reviews and their share, to spot overloaded reviewers."""
+    timed = clean_reviews.where(F.col("reviewer_login").isNotNull() & F.col("submitted_at").isNotNull())
+    agg = timed.groupBy("reviewer_login", week_start("submitted_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct(F.struct(*PR_KEY)).alias("prs_reviewed"),
+        F.count_if("is_first_review").alias("first_reviews"),
+    )
+    return agg.withColumn("first_review_share", F.col("first_reviews") / F.col("reviews"))
+
+
+def size_bucket(added: str = "lines_added", deleted: str = "lines_deleted") -> Column:
+    """Size bucket of a PR by lines added plus deleted; ``unknown`` without a
+    detail fetch."""
+    size = F.col(added).cast("long") + F.col(deleted).cast("long")
+    bucket = F.when(size.isNull(), F.lit("unknown"))
+    for name, bound in SIZE_BUCKETS:
+        bucket = bucket.when(size < bound, F.lit(name))
+    return bucket.otherwise(F.lit(LARGEST_BUCKET))
+
+
+def cycle_time_by_pr_size(fact_prs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per repository and size bucket over merged PR fact rows: count, exact
+    mean of stored cycle hours (half up to 2) and approximate median."""
+    merged = merged_fact_rows(fact_prs).withColumn("size_bucket", size_bucket())
+    agg = merged.groupBy("repo_full_name", "size_bucket").agg(
+        F.count(F.lit(1)).alias("merged_prs"),
+        F.sum("cycle_time_hours").alias("h_sum"),
+        F.count("cycle_time_hours").alias("h_n"),
+        F.percentile_approx(F.col("cycle_time_hours").cast("double"), 0.5, accuracy).alias("median_cycle_hours"),
+    )
+    return agg.select(
+        "repo_full_name", "size_bucket", "merged_prs",
+        mean_half_up(F.col("h_sum"), F.col("h_n"), 2, 2).alias("avg_cycle_hours"),
+        "median_cycle_hours",
+    )

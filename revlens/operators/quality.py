@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions import date_key_in_calendar, parse_api_time
+from revlens.functions import parse_api_time
 
 PR_STATES = ("open", "closed", "merged")
 REVIEW_STATES = ("APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED", "PENDING")
@@ -252,8 +252,3 @@ def check_foreign_keys(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def calendar_failures(df: DataFrame) -> Column:
-    """True when a non-null date key lies outside the calendar."""
-    return F.col("date_key").isNotNull() & ~date_key_in_calendar("date_key")

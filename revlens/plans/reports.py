@@ -138,8 +138,9 @@ def validate_clean_reviews(spark: SparkSession, folder: str, strict: bool = Fals
 
 
 def weekly_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged PRs per repository and calendar-year + ISO-week label."""
-    return kpis.weekly_merge_counts(Workspace(spark, folder).clean_prs)
+    """Merged PRs per repository and calendar-year + ISO-week label, in
+    repository and label order."""
+    return kpis.weekly_merge_counts(Workspace(spark, folder).clean_prs).orderBy("repo_full_name", "week_str")
 
 
 def weekly_merge_counts_iso(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,30 +213,37 @@ def first_review_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.first_review_dedup_first(Workspace(spark, folder).clean_reviews)
 
 
+def reviewer_weekly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, PRs and first reviews per reviewer and week."""
+    return kpis.reviewer_weekly_load(Workspace(spark, folder).clean_reviews)
+
+
 # ---- KPIs and views over the star schema ----
 
 
-def weekly_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean cycle time of merged PRs per repository and merge week."""
-    return kpis.weekly_cycle_time(Workspace(spark, folder).pr_values)
+def weekly_cycle_time(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Mean cycle time of merged PRs per repository and merge week, in week
+    order; ``repo`` restricts it to one repository's full name."""
+    return kpis.weekly_cycle_time(Workspace(spark, folder).pr_values, repo).orderBy("repo_full_name", "week_start")
 
 
-def review_responsiveness(spark: SparkSession, folder: str) -> DataFrame:
-    """First-review response times per repository."""
+def review_responsiveness(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """First-review response times per repository; ``repo`` restricts it to
+    one repository's full name."""
     ws = Workspace(spark, folder)
-    return kpis.review_responsiveness(ws.valid_reviews, ws.pr_values, ws.repositories)
+    return kpis.review_responsiveness(ws.valid_reviews, ws.pr_values, ws.repositories, repo)
 
 
 def repo_summary(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary report (review-weighted mean cycle time)."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org)
+    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org).orderBy("repo")
 
 
 def repo_summary_pr_weighted(spark: SparkSession, folder: str, org: str | None = None) -> DataFrame:
     """The per-repository summary with each PR counted once in the mean."""
     ws = Workspace(spark, folder)
-    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org, weight="pr")
+    return kpis.repo_summary(ws.pr_values, ws.valid_reviews, ws.repositories, org=org, weight="pr").orderBy("repo")
 
 
 def rolling_cycle_time(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
@@ -243,6 +251,11 @@ def rolling_cycle_time(spark: SparkSession, folder: str, weeks: int = 4) -> Data
     return kpis.rolling_cycle_time(Workspace(spark, folder).pr_values, weeks)
 
 
+def cycle_time_by_pr_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle time of merged PRs per repository and PR size bucket."""
+    return kpis.cycle_time_by_pr_size(Workspace(spark, folder).pr_values)
+
+
 def monthly_repo_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly roll-up of the daily repository metrics."""
     return kpis.monthly_repo_metrics(Workspace(spark, folder).daily_values)

@@ -276,6 +276,14 @@ SELECT _seq, rule, review_id, repo_full_name, pr_number FROM (
 )
 """
 
+REVIEWER_WEEKLY_LOAD_SQL = f"""
+SELECT reviewer_login, date_trunc('week', submitted_at)::DATE AS week_start, count(*) AS reviews,
+       count(DISTINCT (repo_full_name, pr_number)) AS prs_reviewed,
+       count(*) FILTER (WHERE is_first_review) AS first_reviews,
+       count(*) FILTER (WHERE is_first_review) / count(*) AS first_review_share
+FROM ({CLEAN_REVIEWS_SQL}) WHERE reviewer_login IS NOT NULL AND submitted_at IS NOT NULL GROUP BY 1, 2
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -303,4 +311,5 @@ REPORT_SQL = {
     "human_review_coverage": HUMAN_REVIEW_COVERAGE_SQL,
     "validate_raw_prs": VALIDATE_RAW_PRS_SQL,
     "validate_raw_reviews": VALIDATE_RAW_REVIEWS_SQL,
+    "reviewer_weekly_load": REVIEWER_WEEKLY_LOAD_SQL,
 }

@@ -134,8 +134,11 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     tables: dict[str, DataFrame] = {}
 
     def stage(name: str, df: DataFrame, **kw) -> DataFrame:
-        written[name] = store.write(name, df, **kw)
-        tables[name] = spark.read.parquet(written[name])
+        if name.startswith("fact_"):
+            written[name] = store.write_monthly(name, df, whole=True, **kw)
+        else:
+            written[name] = store.write(name, df, **kw)
+        tables[name] = store.read_version(written[name])
         return tables[name]
 
     if "dim_date" in wanted:

@@ -29,14 +29,12 @@ from revlens.operators.facts import (
     load_fact_reviews,
     pr_fact_values,
     resolve_pr_key,
-    review_fact_values,
     valid_review_rows,
     resolve_repo_key,
     resolve_user_key,
     with_pr_state,
 )
 from revlens.operators.feeds import raw_pr_feed, raw_review_feed
-from revlens.operators.views import vw_daily_metrics
 from revlens.sources.tables import LandingTables
 
 
@@ -80,10 +78,6 @@ class Workspace:
     def pr_values(self) -> DataFrame:
         return pr_fact_values(self.clean_prs)
 
-    @cached_property
-    def review_values(self) -> DataFrame:
-        return review_fact_values(self.clean_reviews, self.pr_values)
-
     @cached_property
     def valid_reviews(self) -> DataFrame:
         """Review fact rows keyed by repository and PR number, not yet
@@ -137,10 +131,6 @@ class Workspace:
     def fact_daily(self) -> DataFrame:
         return self.daily_load.table
 
-    @cached_property
-    def daily_view(self) -> DataFrame:
-        return vw_daily_metrics(self.fact_daily, self.dim_repositories, self.dim_date)
-
     # ---- candidates for the constraint and reference checks ----
 
     @cached_property

@@ -6,6 +6,11 @@ state only when the job publishes it (an empty ``_PUBLISHED`` marker written
 after its checks pass), so a failed or interrupted run leaves the previous
 state in place and a rerun simply writes another version.  Older versions
 are kept; removing them is the operator's decision.
+
+Monthly tables (the facts) are written partitioned by ``fact_month`` and may be
+updated by overlay versions that hold only the months they replace: the
+table is then, month by month, the newest published version holding that
+month, and an incremental load rewrites only the months it touched.
 """
 
 from __future__ import annotations
@@ -14,8 +19,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PUBLISHED = "_PUBLISHED"
+MONTH_COLUMN = "fact_month"  # storage partition of monthly tables: yyyyMM of the day key
 
 
 class TableStore:
@@ -52,9 +59,45 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _month_paths(self, versions: list[str]) -> list[str] | None:
+        """Per month, the folder of that month in the newest version holding
+        it; None when the newest version is whole or the table is not
+        monthly."""
+        fs, _ = self._fs(versions[-1])
+        if fs.exists(self._Path(versions[-1], "_WHOLE")):
+            return None
+        current: dict[str, str] = {}
+        for version in versions:
+            if fs.exists(self._Path(version, "_WHOLE")):
+                current = {}
+            for status in fs.listStatus(self._Path(version)):
+                leaf = status.getPath().getName()
+                if status.isDirectory() and leaf.startswith(f"{MONTH_COLUMN}="):
+                    current[leaf] = status.getPath().toString()
+        return [current[m] for m in sorted(current)] if current else None
+
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        """The table's current state, or None when it has no published version."""
+        versions = self._versions(name)
+        if not versions:
+            return None
+        months = self._month_paths(versions)
+        if months is None:
+            return self.read_version(versions[-1])
+        return self.spark.read.parquet(*months)
+
+    def write_monthly(self, name: str, df: DataFrame, month_of: str = "date_key",
+                      whole: bool = True, sort_by: list[str] | None = None) -> str:
+        """Write ``df`` partitioned by the month of its ``yyyyMMdd`` column as
+        a new, unpublished version.  ``whole`` marks a complete table (earlier
+        versions no longer count); otherwise the version overlays only the
+        months it holds."""
+        month = (F.col(month_of) / F.lit(100)).cast("int")
+        path = self.write(name, df.withColumn(MONTH_COLUMN, month), partition_by=[MONTH_COLUMN], sort_by=sort_by)
+        if whole:
+            fs, p = self._fs(f"{path}/_WHOLE")
+            fs.create(p, True).close()
+        return path
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               sort_by: list[str] | None = None) -> str:
@@ -89,6 +132,11 @@ class TableStore:
         self.publish(path)
         return self.spark.read.parquet(path)
 
+    def read_version(self, path: str) -> DataFrame:
+        """A written version as a table (without its partition column)."""
+        df = self.spark.read.parquet(path)
+        return df.drop(MONTH_COLUMN) if MONTH_COLUMN in df.columns else df
+
     def create_if_missing(self, name: str, ddl: str) -> None:
         """Publish an empty version with schema ``ddl`` when no version exists."""
         if not self.exists(name):

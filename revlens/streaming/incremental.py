@@ -11,7 +11,9 @@ micro-batch
    the PRs it landed (values of the latest run's first landing, insert-only
    values kept), the review flags of PRs that received reviews, and the
    daily metrics of the (repository, day) pairs of touched PRs,
-4. writes new versions of the three facts and publishes them together.
+4. writes, for each fact, an overlay version holding only the months it
+   touched (facts are stored by month of their insert-only day key), so a
+   batch rewrites a few months, never a whole fact.
 
 Because every value is derived from the full history ordered by run, the
 result does not depend on how runs are split into batches, and replaying a
@@ -107,18 +109,34 @@ class IncrementalLoader:
         repos = self._update_repositories(new_pulls)
         users = self.store.read("dim_users")
         facts = self.store.read("fact_pull_requests")
-        fact_prs = self._update_prs(facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users)
-        pr_path = self.store.write("fact_pull_requests", fact_prs, sort_by=["repo_key", "date_key"])
-        fact_prs = spark.read.parquet(pr_path)
-
-        fact_reviews = self._update_reviews(new_reviews, all_reviews, fact_prs, users)
-        review_path = self.store.write("fact_reviews", fact_reviews, sort_by=["date_key"])
-
-        daily = self._update_daily(new_pulls, all_pulls, fact_prs, repos)
-        daily_path = self.store.write("fact_daily_repo_metrics", daily, sort_by=["repo_key", "date_key"])
-
-        for path in (pr_path, review_path, daily_path):
-            self.store.publish(path)
+        pr_rows = self._update_prs(facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users)
+        self._overlay("fact_pull_requests", pr_rows, sort_by=["repo_key", "date_key"])
+        fact_prs = self.store.read("fact_pull_requests")
+
+        review_rows = self._update_reviews(new_reviews, all_reviews, fact_prs, users)
+        self._overlay("fact_reviews", review_rows, sort_by=["date_key"])
+
+        daily_rows = self._update_daily(new_pulls, all_pulls, fact_prs, repos)
+        self._overlay("fact_daily_repo_metrics", daily_rows, sort_by=["repo_key", "date_key"])
+
+    def _overlay(self, name: str, rows: DataFrame, sort_by: list[str]) -> None:
+        """Publish the rewritten months of a fact as an overlay version.  A
+        rerun of the batch rewrites the same months with the same rows."""
+        path = self.store.write_monthly(name, rows, whole=False, sort_by=sort_by)
+        self.store.publish(path)
+
+    @staticmethod
+    def _months_of(df: DataFrame) -> DataFrame:
+        """Distinct months (``yyyyMM``) of a ``date_key`` column: at most one
+        row per calendar month."""
+        return df.select((F.col("date_key") / F.lit(100)).cast("int").alias("__month")).distinct()
+
+    @classmethod
+    def _in_months(cls, table: DataFrame, months: DataFrame) -> DataFrame:
+        """Rows of ``table`` in the given months; the month list is bounded by
+        the calendar, so it is broadcast."""
+        keyed = table.withColumn("__month", (F.col("date_key") / F.lit(100)).cast("int"))
+        return keyed.join(F.broadcast(months), "__month", "left_semi").drop("__month")
 
     def _update_repositories(self, new_pulls: DataFrame) -> DataFrame:
         existing = self.store.read("dim_repositories")
@@ -180,13 +198,22 @@ class IncrementalLoader:
             review_keys.withColumnRenamed("pr_number", "__key_number"), ["repo_full_name", "__key_number"], "left"
         ).withColumn("is_reviewed", F.coalesce("__has_review", F.lit(False)))
         source = flagged.withColumn("pr_key", F.col("pr_id")).select(*FACT_PR_COLUMNS)
-        merged = upsert(facts, source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
         # Reviews landed for PRs the batch did not re-land can only set the flag.
-        new_keys = new_reviews.select(*PR_KEY).where(F.col("pr_number").isNotNull()).distinct().withColumn(
-            "__new_review", F.lit(True)
+        new_keys = (
+            new_reviews.select(*PR_KEY).where(F.col("pr_number").isNotNull()).distinct()
+            .withColumn("pr_number", F.col("pr_number").cast("int")).withColumn("__new_review", F.lit(True))
         )
+        # Months touched: those of re-landed PRs (their stored day, else the
+        # new one) and of PRs whose review flag may flip.
+        stored_days = facts.select("pr_id", F.col("date_key").alias("__stored_day"))
+        landed_days = source.join(stored_days, "pr_id", "left").select(
+            F.coalesce("__stored_day", "date_key").alias("date_key")
+        )
+        flagged_days = facts.join(new_keys, PR_KEY, "left_semi").select("date_key")
+        months = self._months_of(landed_days.unionByName(flagged_days))
+        merged = upsert(self._in_months(facts, months), source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
         return (
-            merged.join(new_keys.withColumn("pr_number", F.col("pr_number").cast("int")), PR_KEY, "left")
+            merged.join(new_keys, PR_KEY, "left")
             .withColumn("is_reviewed", F.col("is_reviewed") | F.coalesce("__new_review", F.lit(False)))
             .select(*FACT_PR_COLUMNS)
         )
@@ -244,7 +271,12 @@ class IncrementalLoader:
             stored_from_hours("hours").alias("response_time_hours"), "comments_count", "is_first_review",
         )
         source = source.withColumn("review_key", F.col("review_id"))
-        return upsert(existing, source, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY]).select(
+        stored_days = existing.select("review_id", F.col("date_key").alias("__stored_day"))
+        days = source.join(stored_days, "review_id", "left").select(
+            F.coalesce("__stored_day", "date_key").alias("date_key")
+        )
+        target = self._in_months(existing, self._months_of(days))
+        return upsert(target, source, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY]).select(
             *FACT_REVIEW_COLUMNS
         )
 
@@ -284,7 +316,8 @@ class IncrementalLoader:
             F.lit(None).cast("decimal(6,4)").alias("test_coverage_ratio"),
         )
         test_columns = ["test_file_count", "production_file_count", "test_coverage_ratio"]
-        merged = upsert(existing, rows, ["repo_key", "date_key"], insert_only=["metric_key", *test_columns])
+        target = self._in_months(existing, self._months_of(rows))
+        merged = upsert(target, rows, ["repo_key", "date_key"], insert_only=["metric_key", *test_columns])
         return merged.select(*FACT_DAILY_COLUMNS)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.operators import quality
 from revlens.operators.clean import clean_pull_requests
@@ -15,7 +14,7 @@ from revlens.operators.feeds import raw_pr_feed, raw_review_feed
 from revlens.operators.upsert import assign_keys, upsert
 from revlens.plans.warehouse import full_load_job
 from revlens.plans.workspace import Workspace
-from tests.fixtures import GOLDEN_PRS, GOLDEN_REVIEWS, pr, review, write_landing
+from tests.fixtures import GOLDEN_PRS, GOLDEN_REVIEWS, pr, write_landing
 
 
 def test_assign_keys_dense_and_after_existing(spark):
@@ -122,3 +121,21 @@ def test_foreign_keys_flag_pre_calendar_prs(spark):
     assert ("fact_pull_requests", "date_key", "1", "20190601") in rows
     assert ("fact_daily_repo_metrics", "date_key", "o/r|20190601", "20190601") in rows
     assert not [r for r in rows if r[2] == "2"]
+
+
+def test_monthly_overlays_replace_only_their_months(spark):
+    from revlens.sources.store import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="revlens-store-"))
+    rows = spark.createDataFrame([(1, 20240105, "a"), (2, 20240210, "b"), (3, 20240215, "c")],
+                                 "id long, date_key int, v string")
+    store.publish(store.write_monthly("t", rows, whole=True))
+    overlay = spark.createDataFrame([(2, 20240210, "B")], "id long, date_key int, v string")
+    store.publish(store.write_monthly("t", overlay, whole=False))
+    got = sorted(tuple(r) for r in store.read("t").collect())
+    assert got == [(1, 20240105, "a"), (2, 20240210, "B")]
+    assert store.read("t").columns == ["id", "date_key", "v"]
+    unpublished = spark.createDataFrame([(9, 20240101, "z")], "id long, date_key int, v string")
+    store.write_monthly("t", unpublished, whole=False)
+    assert sorted(tuple(r) for r in store.read("t").collect()) == got
+    store.publish(store.write_monthly("t", rows.limit(1), whole=True))
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, 20240105, "a")]
