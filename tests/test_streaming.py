@@ -97,6 +97,11 @@ def test_incremental_load_orders_runs_and_is_restartable(spark):
              "submitted_at": "2024-12-27T16:00:00Z"},
         ]),
         pulls_page("p-broken", "run-20250104T0200", None),
+        # An earlier review of PR 1 than any loaded one lands late.
+        reviews_page("r-late", "run-20250104T0200", 1, [
+            {"id": 908, "user": {"login": "cy", "id": 3}, "body": "", "state": "COMMENTED",
+             "submitted_at": "2024-12-27T10:00:00Z"},
+        ]),
     ]
     earlier = [pulls_page("p-earlier", "run-20250103T0200", [item(103, 3, "open", "2024-12-27T15:00:00Z")])]
     # The later run's file arrives first; the earlier run must not override it.
@@ -110,6 +115,8 @@ def test_incremental_load_orders_runs_and_is_restartable(spark):
     assert got[101][1] == "merged" and float(got[101][3]) == 72.0
     reviews = {r["review_id"]: r for r in TableStore(spark, warehouse).read("fact_reviews").collect()}
     assert reviews[907]["is_first_review"] is True and float(reviews[907]["response_time_hours"]) == 1.0
+    assert reviews[908]["is_first_review"] is True and reviews[901]["is_first_review"] is False
+    assert reviews[904]["is_first_review"] is True
     # Restart with nothing new, then replay the earlier run: nothing changes.
     run_incremental_load(spark, folder, warehouse, checkpoint)
     assert fact(spark, warehouse) == got
