@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens import schemas
 from revlens.session import prepare
 
 TABLE_NAMES = (
@@ -27,9 +28,27 @@ TABLE_NAMES = (
 )
 
 
+# Declared schema of each landed table: no footer is read to infer it, and a
+# file whose columns drift from it fails loudly instead of changing types.
+DECLARED = {
+    "pr_records": schemas.PR_RECORD_SCHEMA,
+    "review_records": schemas.REVIEW_RECORD_SCHEMA,
+    "pr_details": schemas.PR_DETAIL_SCHEMA,
+    "repo_metadata": schemas.REPO_METADATA_SCHEMA,
+    "accounts": schemas.ACCOUNT_SCHEMA,
+    "repo_files": schemas.REPO_FILE_SCHEMA,
+    "test_globs": schemas.TEST_GLOB_SCHEMA,
+    "api_pages": schemas.API_PAGE_SCHEMA,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table of ``folder`` as a lazy DataFrame."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One landed table of ``folder`` as a lazy DataFrame with its declared
+    schema (inferred only for tables without one)."""
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
