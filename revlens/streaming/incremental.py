@@ -147,9 +147,13 @@ class IncrementalLoader:
         merged = upsert(existing, fresh, ["full_name"], "repo_key")
         return self.store.write_published("dim_repositories", merged)
 
-    def _all_review_keys(self, all_reviews: DataFrame) -> DataFrame:
+    def _review_keys_among(self, all_reviews: DataFrame, keys: DataFrame) -> DataFrame:
+        """Which of ``keys`` (repository, PR number) have any review ever
+        landed, in the records or the pages; the scan is cut down to those
+        keys before anything is deduplicated."""
+        keys = keys.where(F.col("pr_number").isNotNull()).distinct()
         landed = self.ws.review_feed.select(*PR_KEY).unionByName(all_reviews.select(*PR_KEY))
-        return landed.where(F.col("pr_number").isNotNull()).distinct()
+        return landed.join(keys, PR_KEY, "left_semi").distinct()
 
     def _update_prs(self, facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users) -> DataFrame:
         touched = new_pulls.select("pr_id").distinct()
@@ -193,8 +197,10 @@ class IncrementalLoader:
             facts.select("pr_id", F.col("repo_full_name").alias("old_repo"), F.col("pr_number").alias("old_number")),
             "pr_id", "left",
         )
-        review_keys = self._all_review_keys(all_reviews).withColumn("__has_review", F.lit(True))
-        flagged = keyed.withColumn("__key_number", F.coalesce("old_number", "pr_number").cast("long")).join(
+        keyed = keyed.withColumn("__key_number", F.coalesce("old_number", "pr_number").cast("long"))
+        wanted = keyed.select("repo_full_name", F.col("__key_number").alias("pr_number"))
+        review_keys = self._review_keys_among(all_reviews, wanted).withColumn("__has_review", F.lit(True))
+        flagged = keyed.join(
             review_keys.withColumnRenamed("pr_number", "__key_number"), ["repo_full_name", "__key_number"], "left"
         ).withColumn("is_reviewed", F.coalesce("__has_review", F.lit(False)))
         source = flagged.withColumn("pr_key", F.col("pr_id")).select(*FACT_PR_COLUMNS)
@@ -292,7 +298,11 @@ class IncrementalLoader:
             *PR_KEY, "created_at", "merged_at", "closed_at", "commits", "author_login",
             _order_of_page_landing().alias("ord"),
         )
-        latest = keep_first(records.unionByName(pages), PR_KEY, [F.col("ord").desc()])
+        # Every landing of a PR shares its repository, so cutting the history
+        # down to touched repositories keeps each PR's latest landing exact.
+        repos_touched = days.select("repo_full_name").distinct()
+        history = records.unionByName(pages).join(repos_touched, "repo_full_name", "left_semi")
+        latest = keep_first(history, PR_KEY, [F.col("ord").desc()])
         prs = latest.select(
             "repo_full_name",
             date_key(parse_api_time("created_at")).alias("date_key"),
