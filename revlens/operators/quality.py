@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import parse_api_time
+from revlens.operators.facts import PR_STATES, REVIEW_STATES
 
-PR_STATES = ("open", "closed", "merged")
-REVIEW_STATES = ("APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED", "PENDING")
 GATE_REVIEW_STATES = ("APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED")
 USER_TYPES = ("User", "Bot", "Organization")
 
