@@ -284,6 +284,40 @@ SELECT reviewer_login, date_trunc('week', submitted_at)::DATE AS week_start, cou
 FROM ({CLEAN_REVIEWS_SQL}) WHERE reviewer_login IS NOT NULL AND submitted_at IS NOT NULL GROUP BY 1, 2
 """
 
+# PR fact rows by natural key: clean PRs that pass the fact's rules, one row
+# per PR id with the last landing's values (seconds kept whole).
+_PR_FACT_LAST = f"""
+WITH s AS (
+    SELECT *, CASE WHEN merged_at IS NOT NULL THEN 'merged' ELSE state END AS fact_state,
+           date_diff('second', created_at, merged_at) AS secs
+    FROM ({CLEAN_PULL_REQUESTS_SQL})
+), valid AS (
+    SELECT * FROM s
+    WHERE created_at IS NOT NULL AND date_key BETWEEN 20200101 AND 20301231
+      AND pr_number IS NOT NULL AND pr_number BETWEEN -2147483648 AND 2147483647
+      AND coalesce(fact_state IN ('open', 'closed', 'merged'), false)
+      AND comments_count IS NOT NULL AND review_comments_count IS NOT NULL
+      AND coalesce(secs >= 0, true) AND coalesce(length(title) <= 1024, true)
+)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY _seq DESC) AS last_rank FROM valid)
+WHERE last_rank = 1
+"""
+
+# Stored hours in hundredths, (s + 18) // 36, and means of them rounded half
+# up with integer arithmetic only.
+WEEKLY_CYCLE_TIME_SQL = f"""
+WITH merged AS (
+    SELECT repo_full_name, date_trunc('week', merged_at)::DATE AS week_start, (secs + 18) // 36 AS h
+    FROM ({_PR_FACT_LAST}) WHERE merged_at IS NOT NULL AND fact_state = 'merged'
+)
+SELECT repo_full_name, week_start,
+       year(week_start)::VARCHAR || '-W' || lpad(weekofyear(week_start)::VARCHAR, 2, '0') AS week,
+       count(*) AS pr_count,
+       ((2 * sum(h) + count(h)) // nullif(2 * count(h), 0)) / 100.0 AS avg_cycle_hours,
+       ((2 * sum(h) + 24 * count(h)) // nullif(48 * count(h), 0)) / 100.0 AS avg_cycle_days
+FROM merged GROUP BY 1, 2
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -312,4 +346,5 @@ REPORT_SQL = {
     "validate_raw_prs": VALIDATE_RAW_PRS_SQL,
     "validate_raw_reviews": VALIDATE_RAW_REVIEWS_SQL,
     "reviewer_weekly_load": REVIEWER_WEEKLY_LOAD_SQL,
+    "weekly_cycle_time": WEEKLY_CYCLE_TIME_SQL,
 }
