@@ -299,8 +299,11 @@ WITH s AS (
       AND comments_count IS NOT NULL AND review_comments_count IS NOT NULL
       AND coalesce(secs >= 0, true) AND coalesce(length(title) <= 1024, true)
 )
-SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY _seq DESC) AS last_rank FROM valid)
-WHERE last_rank = 1
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY _seq DESC) AS last_rank,
+           first_value(pr_number) OVER (PARTITION BY pr_id ORDER BY _seq) AS first_number
+    FROM valid
+) WHERE last_rank = 1
 """
 
 # Stored hours in hundredths, (s + 18) // 36, and means of them rounded half
@@ -318,6 +321,36 @@ SELECT repo_full_name, week_start,
 FROM merged GROUP BY 1, 2
 """
 
+# Reviews count toward a loaded PR of equal repository and number when they
+# pass the review fact's rules; each PR weighs max(1, its reviews).
+_REPO_SUMMARY = f"""
+WITH prs AS (
+    SELECT repo_full_name, first_number AS pr_number, (secs + 18) // 36 AS h, is_reviewed
+    FROM ({_PR_FACT_LAST})
+), rv AS (
+    SELECT repo_full_name, pr_number, count(*) AS n FROM ({CLEAN_REVIEWS_SQL})
+    WHERE submitted_at IS NOT NULL AND date_key BETWEEN 20200101 AND 20301231
+      AND coalesce(review_state IN ('APPROVED', 'CHANGES_REQUESTED', 'COMMENTED', 'DISMISSED', 'PENDING'), false)
+      AND coalesce(response_time_hours >= 0, true)
+    GROUP BY 1, 2
+), j AS (
+    SELECT p.*, coalesce(r.n, 0) AS n, {{weight}} AS w
+    FROM prs p LEFT JOIN rv r ON r.repo_full_name = p.repo_full_name AND r.pr_number = p.pr_number
+), per AS (
+    SELECT repo_full_name, count(*) AS pr_count, sum(n) AS review_count, sum(h * w) AS hs,
+           sum(CASE WHEN h IS NOT NULL THEN w END) AS hn, count(*) FILTER (WHERE is_reviewed) AS reviewed
+    FROM j GROUP BY 1
+), repos AS (
+    SELECT DISTINCT owner || '/' || repo AS full_name FROM pr_records
+)
+SELECT repos.full_name AS repo, coalesce(pr_count, 0) AS pr_count, coalesce(review_count, 0) AS review_count,
+       ((2 * hs + hn * 10) // nullif(2 * hn * 10, 0)) / 10.0 AS avg_cycle_hours,
+       CASE WHEN pr_count > 0 THEN ((2000 * reviewed + pr_count) // (2 * pr_count)) / 10.0 END AS review_coverage_pct
+FROM repos LEFT JOIN per ON per.repo_full_name = repos.full_name
+"""
+REPO_SUMMARY_SQL = _REPO_SUMMARY.replace("{weight}", "greatest(coalesce(r.n, 0), 1)")
+REPO_SUMMARY_PR_WEIGHTED_SQL = _REPO_SUMMARY.replace("{weight}", "1")
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -347,4 +380,6 @@ REPORT_SQL = {
     "validate_raw_reviews": VALIDATE_RAW_REVIEWS_SQL,
     "reviewer_weekly_load": REVIEWER_WEEKLY_LOAD_SQL,
     "weekly_cycle_time": WEEKLY_CYCLE_TIME_SQL,
+    "repo_summary": REPO_SUMMARY_SQL,
+    "repo_summary_pr_weighted": REPO_SUMMARY_PR_WEIGHTED_SQL,
 }
