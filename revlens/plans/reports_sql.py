@@ -351,6 +351,48 @@ FROM repos LEFT JOIN per ON per.repo_full_name = repos.full_name
 REPO_SUMMARY_SQL = _REPO_SUMMARY.replace("{weight}", "greatest(coalesce(r.n, 0), 1)")
 REPO_SUMMARY_PR_WEIGHTED_SQL = _REPO_SUMMARY.replace("{weight}", "1")
 
+REVIEW_RESPONSIVENESS_SQL = f"""
+WITH prs AS (
+    SELECT DISTINCT repo_full_name, first_number AS pr_number FROM ({_PR_FACT_LAST})
+), fr AS (
+    SELECT c.repo_full_name, (round(c.response_time_hours * 3600)::BIGINT + 18) // 36 AS h
+    FROM ({CLEAN_REVIEWS_SQL}) c
+    WHERE c.is_first_review AND c.submitted_at IS NOT NULL AND c.date_key BETWEEN 20200101 AND 20301231
+      AND coalesce(c.review_state IN ('APPROVED', 'CHANGES_REQUESTED', 'COMMENTED', 'DISMISSED', 'PENDING'), false)
+      AND coalesce(c.response_time_hours >= 0, true)
+      AND EXISTS (SELECT 1 FROM prs p WHERE p.repo_full_name = c.repo_full_name AND p.pr_number = c.pr_number)
+), per AS (
+    SELECT repo_full_name, sum(h) AS hs, count(h) AS hn, min(h) AS hmin, max(h) AS hmax, count(*) AS n
+    FROM fr GROUP BY 1
+), repos AS (
+    SELECT DISTINCT owner || '/' || repo AS full_name FROM pr_records
+)
+SELECT repos.full_name AS repo_full_name, ((2 * hs + hn) // nullif(2 * hn, 0)) / 100.0 AS avg_response_hours,
+       hmin / 100.0 AS min_response_hours, hmax / 100.0 AS max_response_hours,
+       coalesce(n, 0) AS first_review_count
+FROM repos LEFT JOIN per ON per.repo_full_name = repos.full_name
+"""
+
+ROLLING_CYCLE_TIME_SQL = f"""
+WITH merged AS (
+    SELECT repo_full_name, date_trunc('week', merged_at)::DATE AS week_start, (secs + 18) // 36 AS h
+    FROM ({_PR_FACT_LAST}) WHERE merged_at IS NOT NULL AND fact_state = 'merged'
+), weekly AS (
+    SELECT repo_full_name, week_start, count(*) AS merged_prs, sum(h) AS hs, count(h) AS hn FROM merged GROUP BY 1, 2
+), weeks AS (
+    SELECT repo_full_name, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    FROM weekly GROUP BY 1
+), filled AS (
+    SELECT w.repo_full_name, w.week_start, coalesce(k.merged_prs, 0) AS merged_prs, k.hs, k.hn
+    FROM weeks w LEFT JOIN weekly k ON k.repo_full_name = w.repo_full_name AND k.week_start = w.week_start
+)
+SELECT repo_full_name, week_start, merged_prs, ((2 * s + n) // nullif(2 * n, 0)) / 100.0 AS rolling_avg_hours
+FROM (
+    SELECT *, sum(hs) OVER w AS s, sum(hn) OVER w AS n FROM filled
+    WINDOW w AS (PARTITION BY repo_full_name ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+)
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -382,4 +424,6 @@ REPORT_SQL = {
     "weekly_cycle_time": WEEKLY_CYCLE_TIME_SQL,
     "repo_summary": REPO_SUMMARY_SQL,
     "repo_summary_pr_weighted": REPO_SUMMARY_PR_WEIGHTED_SQL,
+    "review_responsiveness": REVIEW_RESPONSIVENESS_SQL,
+    "rolling_cycle_time": ROLLING_CYCLE_TIME_SQL,
 }
