@@ -393,6 +393,56 @@ FROM (
 )
 """
 
+MONTHLY_REPO_METRICS_SQL = f"""
+WITH daily AS (
+    SELECT repo_full_name, date_key,
+           count(*) FILTER (WHERE merged_at IS NULL AND closed_at IS NULL) AS open_prs,
+           count(*) FILTER (WHERE merged_at IS NOT NULL) AS merged_prs,
+           coalesce(sum(commits_count), 0) AS total_commits
+    FROM ({CLEAN_PULL_REQUESTS_SQL}) GROUP BY 1, 2
+)
+SELECT repo_full_name, date_trunc('month', strptime(date_key::VARCHAR, '%Y%m%d'))::DATE AS month,
+       sum(open_prs) AS open_prs, sum(merged_prs) AS merged_prs, sum(total_commits) AS total_commits,
+       count(*) AS active_days
+FROM daily WHERE date_key BETWEEN 20200101 AND 20301231 GROUP BY 1, 2
+"""
+
+# Globs become regexes: escape, then '**/' any folders, '*' within a name,
+# '?' one character; a glob without '/' matches the base name.
+TEST_FILE_SNAPSHOT_SQL = """
+WITH rx AS (
+    SELECT repo_full_name,
+           CASE WHEN contains(pattern, '/') THEN '^' ELSE '(^|/)' END ||
+           replace(replace(replace(replace(replace(replace(
+               regexp_replace(pattern, '([.+^$|(){}\\[\\]\\\\])', '\\\\\\1', 'g'),
+               '**/', chr(1)), '**', chr(2)), '*', '[^/]*'), '?', '[^/]'), chr(1), '(?:[^/]*/)*'), chr(2), '.*')
+           || '$' AS r
+    FROM test_globs
+), names AS (
+    SELECT DISTINCT owner || '/' || repo AS full_name FROM pr_records
+), branches AS (
+    SELECT n.full_name, coalesce(m.default_branch, 'main') AS default_branch
+    FROM names n LEFT JOIN repo_metadata m ON m.full_name = n.full_name
+), files AS (
+    SELECT DISTINCT f.repo_full_name, f.snapshot_date, f.path
+    FROM repo_files f LEFT JOIN branches b ON b.full_name = f.repo_full_name
+    WHERE f.branch = coalesce(b.default_branch, 'main')
+), own AS (
+    SELECT DISTINCT repo_full_name FROM rx WHERE repo_full_name IS NOT NULL
+), matched AS (
+    SELECT f.*, EXISTS (
+        SELECT 1 FROM rx WHERE regexp_matches(f.path, rx.r) AND (
+            rx.repo_full_name = f.repo_full_name
+            OR (rx.repo_full_name IS NULL AND f.repo_full_name NOT IN (SELECT repo_full_name FROM own)))
+    ) AS is_test
+    FROM files f
+)
+SELECT repo_full_name, snapshot_date, count(*) FILTER (WHERE is_test)::INT AS test_file_count,
+       count(*) FILTER (WHERE NOT is_test)::INT AS production_file_count,
+       ((20000 * count(*) FILTER (WHERE is_test) + count(*)) // (2 * count(*))) / 10000.0 AS test_coverage_ratio
+FROM matched GROUP BY 1, 2
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -426,4 +476,6 @@ REPORT_SQL = {
     "repo_summary_pr_weighted": REPO_SUMMARY_PR_WEIGHTED_SQL,
     "review_responsiveness": REVIEW_RESPONSIVENESS_SQL,
     "rolling_cycle_time": ROLLING_CYCLE_TIME_SQL,
+    "monthly_repo_metrics": MONTHLY_REPO_METRICS_SQL,
+    "test_file_snapshot": TEST_FILE_SNAPSHOT_SQL,
 }
