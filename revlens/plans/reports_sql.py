@@ -443,6 +443,65 @@ SELECT repo_full_name, snapshot_date, count(*) FILTER (WHERE is_test)::INT AS te
 FROM matched GROUP BY 1, 2
 """
 
+_ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?'"
+
+FILTER_SINCE_SQL = f"""
+SELECT _seq, pr_id, repo_full_name, pr_number, state, created_at, merged_at, closed_at
+FROM ({RAW_PR_FEED_SQL})
+WHERE created_at IS NULL OR NOT regexp_full_match(created_at, {_ISO})
+   OR try_cast(created_at AS TIMESTAMPTZ) IS NULL
+   OR try_cast(created_at AS TIMESTAMPTZ) >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+"""
+
+REPLAY_RUNS_IN_ORDER_SQL = f"""
+WITH f AS (
+    SELECT *, {strict('created_at')} AS c, {strict('merged_at')} AS m, {strict('closed_at')} AS cl
+    FROM ({RAW_PR_FEED_SQL})
+), g AS (
+    SELECT *, CASE WHEN m IS NOT NULL THEN 'merged' ELSE state END AS fs, date_diff('second', c, m) AS secs,
+           strftime(c, '%Y%m%d')::INT AS dk
+    FROM f
+), v AS (
+    SELECT * FROM g
+    WHERE c IS NOT NULL AND dk BETWEEN 20200101 AND 20301231 AND pr_number IS NOT NULL
+      AND pr_number BETWEEN -2147483648 AND 2147483647 AND coalesce(fs IN ('open', 'closed', 'merged'), false)
+      AND comments IS NOT NULL AND review_comments IS NOT NULL AND coalesce(secs >= 0, true)
+      AND coalesce(length(title) <= 1024, true)
+), per_run AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pr_id, run_id ORDER BY _seq) AS k FROM v) WHERE k = 1
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY run_id DESC) AS latest,
+           row_number() OVER (PARTITION BY pr_id ORDER BY run_id) AS earliest
+    FROM per_run
+)
+SELECT l.pr_id, l.repo_full_name, e.pr_number, e.title, e.c AS created_at, l.fs AS state, l.m AS merged_at,
+       l.cl AS closed_at, ((l.secs + 18) // 36) / 100.0 AS cycle_time_hours
+FROM ranked l JOIN ranked e ON e.pr_id = l.pr_id AND e.earliest = 1
+WHERE l.latest = 1
+"""
+
+VW_DAILY_METRICS_SQL = f"""
+WITH daily AS (
+    SELECT repo_full_name, date_key,
+           count(*) FILTER (WHERE merged_at IS NULL AND closed_at IS NULL)::INT AS open_prs,
+           count(*) FILTER (WHERE merged_at IS NOT NULL)::INT AS merged_prs,
+           coalesce(sum(commits_count), 0)::INT AS total_commits,
+           (count(DISTINCT author_login) + max(CASE WHEN author_login IS NULL THEN 1 ELSE 0 END))::INT
+               AS active_contributors
+    FROM ({CLEAN_PULL_REQUESTS_SQL}) GROUP BY 1, 2
+), d AS (
+    SELECT *, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS full_date FROM daily
+    WHERE date_key BETWEEN 20200101 AND 20301231
+)
+SELECT repo_full_name, date_key, open_prs, merged_prs, total_commits, active_contributors,
+       0 AS test_file_count, 0 AS production_file_count, NULL AS test_coverage_ratio,
+       split_part(repo_full_name, '/', 2) AS repo_name, split_part(repo_full_name, '/', 1) AS org_name,
+       full_date, year(full_date) AS year, quarter(full_date) AS quarter, month(full_date) AS month,
+       rpad(monthname(full_date), 9, ' ') AS month_name, weekofyear(full_date) AS week_of_year,
+       rpad(dayname(full_date), 9, ' ') AS day_name, isodow(full_date) IN (6, 7) AS is_weekend
+FROM d
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -478,4 +537,7 @@ REPORT_SQL = {
     "rolling_cycle_time": ROLLING_CYCLE_TIME_SQL,
     "monthly_repo_metrics": MONTHLY_REPO_METRICS_SQL,
     "test_file_snapshot": TEST_FILE_SNAPSHOT_SQL,
+    "filter_since": FILTER_SINCE_SQL,
+    "replay_runs_in_order": REPLAY_RUNS_IN_ORDER_SQL,
+    "vw_daily_metrics": VW_DAILY_METRICS_SQL,
 }
