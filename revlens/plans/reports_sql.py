@@ -502,6 +502,51 @@ SELECT repo_full_name, date_key, open_prs, merged_prs, total_commits, active_con
 FROM d
 """
 
+# The user dimension: authors before reviewers, first record per login,
+# logins without an id dropped, the later login kept per id.
+_DIM_USERS = """
+WITH cand AS (
+    SELECT "user".login AS login, "user".id AS user_id, 0 AS src, seq FROM pr_records
+    UNION ALL
+    SELECT "user".login, "user".id, 1, seq FROM review_records
+), first_per_login AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY login ORDER BY src, seq) AS k FROM cand
+                   WHERE login IS NOT NULL) WHERE k = 1 AND user_id IS NOT NULL
+), kept AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY src DESC, seq DESC) AS k2
+                   FROM first_per_login) WHERE k2 = 1
+)
+SELECT kept.login, a.name AS display_name FROM kept LEFT JOIN accounts a ON a.login = kept.login
+"""
+
+VW_PULL_REQUESTS_SQL = f"""
+WITH fact AS (
+    SELECT l.pr_id, l.first_number AS pr_number, l.fact_state AS state, l.is_reviewed, l.repo_full_name,
+           ((l.secs + 18) // 36) / 100.0 AS cycle_time_hours,
+           first_value(v.created_at) OVER w AS created_at, first_value(v.author_login) OVER w AS author_login,
+           first_value(v.date_key) OVER w AS date_key,
+           row_number() OVER w AS k
+    FROM ({_PR_FACT_LAST}) l JOIN (
+        SELECT * FROM ({CLEAN_PULL_REQUESTS_SQL})
+        WHERE created_at IS NOT NULL AND date_key BETWEEN 20200101 AND 20301231 AND pr_number IS NOT NULL
+          AND pr_number BETWEEN -2147483648 AND 2147483647
+          AND coalesce((CASE WHEN merged_at IS NOT NULL THEN 'merged' ELSE state END) IN ('open', 'closed', 'merged'), false)
+          AND comments_count IS NOT NULL AND review_comments_count IS NOT NULL
+          AND coalesce(date_diff('second', created_at, merged_at) >= 0, true) AND coalesce(length(title) <= 1024, true)
+    ) v ON v.pr_id = l.pr_id
+    WINDOW w AS (PARTITION BY l.pr_id ORDER BY v._seq)
+), d AS (
+    SELECT *, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS full_date FROM fact WHERE k = 1
+)
+SELECT d.pr_id, d.pr_number, d.state, d.created_at, d.cycle_time_hours, d.is_reviewed,
+       split_part(d.repo_full_name, '/', 2) AS repo_name, split_part(d.repo_full_name, '/', 1) AS org_name,
+       d.repo_full_name, u.login AS author_login, u.display_name AS author_name,
+       full_date, year(full_date) AS year, quarter(full_date) AS quarter, month(full_date) AS month,
+       rpad(monthname(full_date), 9, ' ') AS month_name, weekofyear(full_date) AS week_of_year,
+       rpad(dayname(full_date), 9, ' ') AS day_name, isodow(full_date) IN (6, 7) AS is_weekend
+FROM d LEFT JOIN ({_DIM_USERS}) u ON u.login = d.author_login
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -540,4 +585,5 @@ REPORT_SQL = {
     "filter_since": FILTER_SINCE_SQL,
     "replay_runs_in_order": REPLAY_RUNS_IN_ORDER_SQL,
     "vw_daily_metrics": VW_DAILY_METRICS_SQL,
+    "vw_pull_requests": VW_PULL_REQUESTS_SQL,
 }
