@@ -547,6 +547,29 @@ SELECT d.pr_id, d.pr_number, d.state, d.created_at, d.cycle_time_hours, d.is_rev
 FROM d LEFT JOIN ({_DIM_USERS}) u ON u.login = d.author_login
 """
 
+VW_REVIEWS_SQL = f"""
+WITH prs AS (
+    SELECT pr_id, repo_full_name, first_number AS pr_number FROM ({_PR_FACT_LAST})
+), r AS (
+    SELECT c.review_id, p.pr_id, c.review_state, c.submitted_at,
+           ((round(c.response_time_hours * 3600)::BIGINT + 18) // 36) / 100.0 AS response_time_hours,
+           c.is_first_review, p.repo_full_name, c.reviewer_login, c.date_key
+    FROM ({CLEAN_REVIEWS_SQL}) c JOIN prs p ON p.repo_full_name = c.repo_full_name AND p.pr_number = c.pr_number
+    WHERE c.submitted_at IS NOT NULL AND c.date_key BETWEEN 20200101 AND 20301231
+      AND coalesce(c.review_state IN ('APPROVED', 'CHANGES_REQUESTED', 'COMMENTED', 'DISMISSED', 'PENDING'), false)
+      AND coalesce(c.response_time_hours >= 0, true)
+), d AS (
+    SELECT *, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS full_date FROM r
+)
+SELECT d.review_id, d.pr_id, d.review_state, d.submitted_at, d.response_time_hours, d.is_first_review,
+       split_part(d.repo_full_name, '/', 2) AS repo_name, split_part(d.repo_full_name, '/', 1) AS org_name,
+       d.repo_full_name, u.login AS reviewer_login, u.display_name AS reviewer_name,
+       full_date, year(full_date) AS year, quarter(full_date) AS quarter, month(full_date) AS month,
+       rpad(monthname(full_date), 9, ' ') AS month_name, weekofyear(full_date) AS week_of_year,
+       rpad(dayname(full_date), 9, ' ') AS day_name
+FROM d LEFT JOIN ({_DIM_USERS}) u ON u.login = d.reviewer_login
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -586,4 +609,5 @@ REPORT_SQL = {
     "replay_runs_in_order": REPLAY_RUNS_IN_ORDER_SQL,
     "vw_daily_metrics": VW_DAILY_METRICS_SQL,
     "vw_pull_requests": VW_PULL_REQUESTS_SQL,
+    "vw_reviews": VW_REVIEWS_SQL,
 }
