@@ -570,6 +570,41 @@ SELECT d.review_id, d.pr_id, d.review_state, d.submitted_at, d.response_time_hou
 FROM d LEFT JOIN ({_DIM_USERS}) u ON u.login = d.reviewer_login
 """
 
+UNRESOLVED_ROWS_SQL = f"""
+WITH prs AS (SELECT repo_full_name, first_number AS pr_number FROM ({_PR_FACT_LAST}))
+SELECT 'reviews' AS source, c._seq, c.review_id AS record_id, c.repo_full_name, c.pr_number,
+       'pr_not_found' AS reason
+FROM ({CLEAN_REVIEWS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM prs p WHERE p.repo_full_name = c.repo_full_name AND p.pr_number = c.pr_number)
+UNION ALL
+SELECT 'pull_requests', _seq, pr_id, repo_full_name, pr_number, 'repo_not_found'
+FROM ({CLEAN_PULL_REQUESTS_SQL})
+WHERE repo_full_name NOT IN (SELECT DISTINCT owner || '/' || repo FROM pr_records)
+"""
+
+VALIDATE_CLEAN_PRS_SQL = f"""
+WITH c AS ({CLEAN_PULL_REQUESTS_SQL})
+SELECT _seq, rule, pr_id, repo_full_name, pr_number FROM (
+    SELECT *, 'pr_number_null' AS rule FROM c WHERE pr_number IS NULL
+    UNION ALL SELECT *, 'pr_number_not_positive' FROM c WHERE pr_number <= 0
+    UNION ALL SELECT *, 'created_at_null' FROM c WHERE created_at IS NULL
+    UNION ALL SELECT *, 'merged_before_created' FROM c WHERE merged_at < created_at
+    UNION ALL SELECT *, 'negative_cycle_time' FROM c WHERE cycle_time_hours < 0
+    UNION ALL SELECT *, 'invalid_state' FROM c WHERE state IS NULL OR state NOT IN ('open', 'closed', 'merged')
+)
+"""
+
+VALIDATE_CLEAN_REVIEWS_SQL = f"""
+WITH c AS ({CLEAN_REVIEWS_SQL})
+SELECT review_id, rule, repo_full_name, pr_number FROM (
+    SELECT *, 'pr_number_not_positive' AS rule FROM c WHERE pr_number IS NULL OR pr_number <= 0
+    UNION ALL SELECT *, 'submitted_at_null' FROM c WHERE submitted_at IS NULL
+    UNION ALL SELECT *, 'invalid_state' FROM c
+        WHERE review_state IS NULL OR review_state NOT IN ('APPROVED', 'CHANGES_REQUESTED', 'COMMENTED', 'DISMISSED')
+    UNION ALL SELECT *, 'reviewer_login_null' FROM c WHERE reviewer_login IS NULL
+)
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -610,4 +645,7 @@ REPORT_SQL = {
     "vw_daily_metrics": VW_DAILY_METRICS_SQL,
     "vw_pull_requests": VW_PULL_REQUESTS_SQL,
     "vw_reviews": VW_REVIEWS_SQL,
+    "unresolved_rows": UNRESOLVED_ROWS_SQL,
+    "validate_clean_prs": VALIDATE_CLEAN_PRS_SQL,
+    "validate_clean_reviews": VALIDATE_CLEAN_REVIEWS_SQL,
 }
