@@ -605,6 +605,14 @@ SELECT review_id, rule, repo_full_name, pr_number FROM (
 )
 """
 
+TEST_FILE_TREND_SQL = f"""
+SELECT repo_full_name, snapshot_date, test_file_count,
+       lag(test_file_count) OVER w AS previous_count,
+       test_file_count - lag(test_file_count) OVER w AS change
+FROM ({TEST_FILE_SNAPSHOT_SQL})
+WINDOW w AS (PARTITION BY repo_full_name ORDER BY snapshot_date)
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -648,4 +656,5 @@ REPORT_SQL = {
     "unresolved_rows": UNRESOLVED_ROWS_SQL,
     "validate_clean_prs": VALIDATE_CLEAN_PRS_SQL,
     "validate_clean_reviews": VALIDATE_CLEAN_REVIEWS_SQL,
+    "test_file_trend": TEST_FILE_TREND_SQL,
 }
