@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.texts import LOWER, chunks, mix, span_hashes, text_bytes, words
+from revlens.llm.texts import chunks, lower_latin, mix, span_hashes, text_bytes, words
 
 WINDOW = 8
 #: A passage is a leak from this many words on, or from this share of its item.
@@ -62,7 +62,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, n
     if not len(starts):
         none = np.zeros(0, np.uint64)
         return (none, none), none, docs
-    lower = LOWER[data]
+    lower = lower_latin(data)
     values = span_hashes(lower, starts, ends)
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     opens = np.ones(len(starts), dtype=bool)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, langid, licenses, packing, toxicity, urls
+from revlens.llm import decontaminate, langid, licenses, near_duplicates, ngram_trie, packing, suffix_dedup, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,21 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of the benchmark in documents, also with other numbers and names."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    found = suffix_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: sets of four-word shingles, similarity 0.85."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), similarity=0.85, shingle_words=4)
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under an n-gram model of the part not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(5) == 1
+    return ngram_trie.score_texts(docs, ~held_out).withColumn("held_out", held_out)

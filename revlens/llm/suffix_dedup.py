@@ -201,9 +201,21 @@ def _splitters(docs: DataFrame, buckets: int, length: int) -> np.ndarray:
     return np.array(cuts, dtype=f"S{LEADING}")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a span that holds whole characters only."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while end > start and end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """All rows and columns of ``docs`` with ``spans`` (start and end bytes of what
-    repeats, in order, none touching another), ``n_bytes`` and ``kept``, the other bytes."""
+    repeats, in order, none touching another), ``n_bytes`` and ``kept``, the other bytes.
+
+    With ``whole_characters`` a span leaves out characters that it covers in part,
+    so ``kept`` is valid text."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -321,12 +333,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             text = text or b""
             a, b = np.searchsorted(ids, (doc_id, doc_id + 1)) if doc_id is not None else (0, 0)
             low, high = _covered(start[a:b], end[a:b])
+            own = list(zip(low.tolist(), high.tolist()))
+            if whole_characters:
+                own = [_whole_characters(text, s, e) for s, e in own]
             at, pieces = 0, []
-            for s, e in zip(low.tolist(), high.tolist()):
+            for s, e in own:
                 pieces.append(text[at:s])
                 at = e
             n_bytes.append(len(text))
-            spans_.append([{"start": s, "end": e} for s, e in zip(low.tolist(), high.tolist())])
+            spans_.append([{"start": s, "end": e} for s, e in own])
             kept.append(b"".join(pieces) + text[at:])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({**{n: rows.column(n) for n in names}, "n_bytes": pa.array(n_bytes, pa.int64()), "spans": pa.array(spans_, kind), "kept": pa.array(kept, pa.binary())})

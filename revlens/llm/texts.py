@@ -31,6 +31,14 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """Lower case of A-Z and of the accented capitals of Western European languages."""
+    lower = LOWER[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+    lower[accented] += 32
+    return lower
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so distinct stays distinct)."""
     h = h ^ (h >> np.uint64(30))
