@@ -13,6 +13,18 @@ import numpy as np
 import pyarrow as pa
 
 
+_ZSTD = pa.Codec("zstd", 1)
+
+
+def squeeze(data: bytes) -> bytes:
+    """Compressed text; it packs much tighter than the shuffle's own codec gets it."""
+    return len(data).to_bytes(8, "little") + _ZSTD.compress(data, asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bytes of the given spans, one after the other."""
     ends = np.cumsum(lengths)
@@ -37,14 +49,15 @@ def pack(target: str, to: np.ndarray, columns: dict[str, np.ndarray], text: tupl
     if text:
         name, data, starts, lengths = text
         starts, lengths = starts[order], lengths[order]
-        out[name] = pa.array([gather(data, starts[a:b], lengths[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        out[name] = pa.array([squeeze(gather(data, starts[a:b], lengths[a:b]).tobytes()) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
     yield pa.RecordBatch.from_pydict(out)
 
 
-def unpack(tables: Iterable[pa.RecordBatch | pa.Table], kinds: dict[str, type]) -> list[np.ndarray]:
-    """All records of the given rows, column by column."""
+def unpack(tables: Iterable[pa.RecordBatch | pa.Table], kinds: dict[str, type], text: str | None = None) -> list[np.ndarray]:
+    """All records of the given rows, column by column; ``text`` names the text column."""
     found: dict[str, list[bytes]] = {name: [] for name in kinds}
     for table in tables:
         for name in kinds:
-            found[name].extend(x for x in table.column(name).to_pylist() if x is not None)
+            own = (x for x in table.column(name).to_pylist() if x is not None)
+            found[name].extend(map(unsqueeze, own) if name == text else own)
     return [np.frombuffer(b"".join(parts), kind) for parts, kind in zip(found.values(), kinds.values())]

@@ -44,6 +44,8 @@ GRAM = 16
 #: Bytes of a suffix that splitters look at: the gram and some of what follows it.
 LEADING = 24
 SAMPLED_DOCUMENTS = 4_000
+#: Bytes of a mark that travel, besides what the bucket tells of it.
+MARK_BYTES = 5
 _PLACE_BITS = 24
 
 
@@ -116,7 +118,7 @@ def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
     """For each group of documents: ids and marks (their low half) that other documents have too."""
-    wide = {"marks": np.uint64, "numbers": np.int32, "ids": np.int64}
+    buckets = groups // 4
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, ids, held = [], [], 0
@@ -144,23 +146,30 @@ def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
         # Marks that repeat right here are settled: all but two documents go straight to the answer.
         place = np.arange(len(mark)) - np.repeat(first, np.diff(np.append(first, len(mark))))
         settled = np.repeat(many, np.diff(np.append(first, len(mark)))) & (place > 1)
-        yield from sent(mark[~settled], ids[~settled], (mark[~settled] % np.uint64(groups)).astype(np.int64), False)
-        yield from sent(mark[settled], ids[settled], ids[settled] % groups, True)
+        yield from sent(mark[~settled], ids[~settled], ((mark[~settled] >> np.uint64(8 * MARK_BYTES)) % np.uint64(buckets)).astype(np.int64), False)
+        yield from sent(mark[settled], ids[settled], ids[settled] % buckets, True)
 
     def sent(mark: np.ndarray, ids: np.ndarray, to: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((ids, to))
         mark, ids, to = mark[order], ids[order], to[order]
-        for part in parcels.pack("bucket", to, {"marks": mark, "ids": ids}):
-            ids_ = [np.unique(np.frombuffer(x, np.int64), return_inverse=True) for x in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"bucket": part.column("bucket"), "settled": pa.array([settled] * part.num_rows), "marks": part.column("marks"),
-                                              "numbers": pa.array([n.astype(np.int32).tobytes() for _, n in ids_], pa.binary()), "ids": pa.array([i.tobytes() for i, _ in ids_], pa.binary())})
+        cuts = np.append(np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1])))[: len(to)], len(to))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            first = np.flatnonzero(np.concatenate(([True], ids[a + 1 : b] != ids[a : b - 1])))
+            runs = np.diff(np.append(first, b - a)).astype(np.int32)
+            # Part of a mark is enough: two that look alike only let one more suffix through.
+            short = mark[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :MARK_BYTES]
+            yield pa.RecordBatch.from_arrays([pa.array([int(to[a])], pa.int32()), pa.array([settled]), *(pa.array([x.tobytes()], pa.binary()) for x in (short, runs, ids[a:b][first]))],
+                                             names=["bucket", "settled", "marks", "runs", "ids"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, ids, settled = [], [], []
         for batch in batches:
-            for done, mark, number, listed in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3, 4))):
-                marks.append(np.frombuffer(mark, wide["marks"]))
-                ids.append(np.frombuffer(listed, wide["ids"])[np.frombuffer(number, wide["numbers"])])
+            for to, done, mark, runs, listed in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                short = np.frombuffer(mark, np.uint8).reshape(-1, MARK_BYTES)
+                wide = np.zeros((len(short), 8), np.uint8)
+                wide[:, :MARK_BYTES] = short
+                marks.append(wide.view("<u8").ravel())
+                ids.append(np.repeat(np.frombuffer(listed, np.int64), np.frombuffer(runs, np.int32)))
                 settled.append(np.full(len(marks[-1]), done))
         if marks:
             mark, doc_id, known = np.concatenate(marks), np.concatenate(ids), np.concatenate(settled)
@@ -174,7 +183,7 @@ def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
             mark, doc_id = mark[order], doc_id[order]
             yield from parcels.pack("part", doc_id % groups, {"ids": doc_id, "marks": mark.astype(np.uint32)})
 
-    rows = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(dealt, "bucket int, settled boolean, marks binary, numbers binary, ids binary")
+    rows = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(dealt, "bucket int, settled boolean, marks binary, runs binary, ids binary")
     return rows.repartition("bucket").mapInArrow(answered, "part int, ids binary, marks binary")
 
 
@@ -221,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     own_ids = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     part = F.coalesce(F.pmod(F.col("doc_id"), F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
-    splitters = _splitters(own_ids, groups, length)
+    splitters = _splitters(own_ids, groups // 4, length)
     boundary_grams = np.unique(np.array([x.ljust(LEADING, b"\0")[:GRAM] for x in splitters.tolist()], dtype=f"S{GRAM}"))
     kinds = {"ids": np.int64, "first": np.int32, "strings": np.int32, "gram": np.int32, "bytes": np.uint8}
 
@@ -229,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         """The suffixes of one group of documents whose marks repeat, by bucket."""
         ids, marks = parcels.unpack([marked], {"ids": np.int64, "marks": np.uint32})
         wanted = np.unique(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ marks)
-        out = []
+        out, found, at_byte = [], [], 0
         if len(wanted) and len(texts):
             texts = texts.combine_chunks()
             doc_id = texts.column("doc_id").to_numpy(zero_copy_only=False)
@@ -241,13 +250,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 first, strings, at, doc, own = first[hit], strings[hit], at[hit], doc[hit], own[hit]
                 if len(first):
                     leading = _leading(data, offsets[doc + 1], at).reshape(-1).view(f"S{LEADING}")
-                    columns = {"ids": own, "first": (first - offsets[doc]).astype(np.int32), "strings": strings.astype(np.int32), "gram": (at - first).astype(np.int32)}
-                    out.extend(parcels.pack("bucket", np.searchsorted(splitters, leading, side="right"), columns, ("bytes", data, first, strings + length - 1)))
+                    found.append((leading, own, (first - offsets[doc]).astype(np.int32), strings.astype(np.int32), (at - first).astype(np.int32), first + at_byte, data))
+                    at_byte += len(data)
+        if found:
+            leading, own, first, strings, gram, start, data = map(np.concatenate, zip(*found))
+            order = np.argsort(leading, kind="stable")  # neighbours look alike and pack well
+            columns = {"ids": own[order], "first": first[order], "strings": strings[order], "gram": gram[order]}
+            out.extend(parcels.pack("bucket", np.searchsorted(splitters, leading[order], side="right"), columns, ("bytes", data, start[order], strings[order].astype(np.int64) + length - 1)))
         return pa.Table.from_batches(out) if out else pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in kinds)]).empty_table()
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans that repeat, by group of documents, and strings to compare across boundaries."""
-        ids, first, strings, gram, data = parcels.unpack(batches, kinds)
+        ids, first, strings, gram, data = parcels.unpack(batches, kinds, text="bytes")
         if not len(ids):
             return
         size = strings.astype(np.int64) + length - 1
