@@ -34,7 +34,7 @@ from revlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Nodes of a block that one task searches at a time.
-PIECE_NODES = 4_000
+PIECE_NODES = 2_000
 #: Up to this many document ids, their texts are picked by a broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -123,7 +123,7 @@ def _blocks(sets: DataFrame, similarity: float, size: int, buckets: int) -> Data
                 keys.append(key[keep])
                 nodes.append(names[own[keep]])
                 held += len(keys[-1])
-                if held > 8_000_000:
+                if held > 2_000_000:
                     yield from parcels(np.concatenate(keys), np.concatenate(nodes))
                     keys, nodes, held = [], [], 0
         if held:
@@ -265,13 +265,17 @@ def _links(texts: DataFrame, similarity: float, size: int) -> DataFrame:
         none = [np.zeros(0, np.uint64)]
         index = Inverted(np.concatenate([sets[i] for i in held_at] + none), np.concatenate(([0], np.cumsum([len(sets[i]) for i in held_at]))).astype(np.int64))
         a, b = [], []
+        # Links are written only where they join groups; those linked to the block's first node are one from the start.
+        _, group = np.unique(np.where(far, node, -1), return_inverse=True)
         for i in np.flatnonzero(asks):
+            own = np.flatnonzero(node == node[i])
+            group[np.isin(group, group[own])] = group[i]
             partners = held_at[links_to(sets[i], index, similarity)]
-            # One partner stands for all that are linked to the block's first node.
-            partners = node[np.concatenate((partners[far[partners]], partners[~far[partners]][:1]))]
-            partners = partners[partners != node[i]]
-            a.append(np.full(len(partners), node[i]))
-            b.append(partners)
+            joined, at = np.unique(group[partners], return_index=True)
+            at = at[joined != group[i]]
+            a.append(np.full(len(at), node[i]))
+            b.append(node[partners[at]])
+            group[np.isin(group, joined)] = group[i]
         none = [np.zeros(0, np.int64)]
         return pa.table({"a": np.concatenate(a + none), "b": np.concatenate(b + none)})
 
