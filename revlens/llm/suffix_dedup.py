@@ -44,6 +44,8 @@ GRAM = 16
 #: Bytes of a suffix that splitters look at: the gram and some of what follows it.
 LEADING = 24
 SAMPLED_DOCUMENTS = 4_000
+#: Strings that a bucket sorts at a time (those of one gram always together).
+SORTED_STRINGS = 400_000
 #: Bytes of a mark that travel, besides what the bucket tells of it.
 MARK_BYTES = 5
 _PLACE_BITS = 24
@@ -129,7 +131,7 @@ def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
                 marks.append(mark)
                 ids.append(doc_id[low + doc])
                 held += len(mark)
-            if held > 4_000_000:
+            if held > 1_000_000:
                 yield from parcelled(np.concatenate(marks), np.concatenate(ids))
                 marks, ids, held = [], [], 0
         if held:
@@ -290,19 +292,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         several = np.empty(len(kept), dtype=bool)
         several[order] = np.repeat(ids[kept][order][head] != ids[kept][order][np.append(head[1:], len(order)) - 1], many)
         split = np.isin(grams, boundary_grams)
-        wanted = kept[several | split]
-        row = np.repeat(wanted, strings[wanted])
-        within = np.arange(len(row)) - np.repeat(np.cumsum(strings[wanted]) - strings[wanted], strings[wanted])
-        places = at[row] + within
-        order, group = sort_strings(data, places, length)
-        owner = ids[row[order]]
-        head = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))[: len(order)]
-        least = np.repeat(np.minimum.reduceat(owner, head), np.diff(np.append(head, len(order)))) if len(order) else owner
-        repeats = owner > least
-        found = order[repeats]
-        out_ids.append(ids[row[found]])
-        out_start.append(first[row[found]] + within[found])
-        out_end.append(out_start[-1] + length)
+        # Suffixes of one gram are compared together, and as many grams at a time as fit in memory.
+        order = np.flatnonzero(several | split)
+        order = order[np.argsort(kind[order], kind="stable")]
+        many = np.cumsum(strings[kept[order]])
+        turn = many // SORTED_STRINGS
+        fresh = np.flatnonzero(np.concatenate(([True], kind[order][1:] != kind[order][:-1])))[: len(order)]
+        cuts = np.append(fresh[np.concatenate(([True], turn[fresh][1:] != turn[fresh][:-1]))[: len(fresh)]], len(order))
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            wanted = kept[order[low:high]]
+            row = np.repeat(wanted, strings[wanted])
+            within = np.arange(len(row)) - np.repeat(np.cumsum(strings[wanted]) - strings[wanted], strings[wanted])
+            places = at[row] + within
+            sorted_, group = sort_strings(data, places, length)
+            owner = ids[row[sorted_]]
+            head = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+            repeats = owner > np.repeat(np.minimum.reduceat(owner, head), np.diff(np.append(head, len(owner))))
+            found = sorted_[repeats]
+            out_ids.append(ids[row[found]])
+            out_start.append(first[row[found]].astype(np.int64) + within[found])
+            out_end.append(out_start[-1] + length)
+            edge = sorted_[np.isin(row[sorted_], kept[split]) & ~repeats]
+            for part_low in range(0, len(edge), 50_000):
+                own = edge[part_low : part_low + 50_000]
+                n = len(own)
+                text = pa.array([data[p : p + length].tobytes() for p in places[own]], pa.binary())
+                yield pa.RecordBatch.from_pydict({"part": pa.nulls(n, pa.int32()), **{c: pa.nulls(n, pa.binary()) for c in ("ids", "starts", "ends")},
+                                                  "string": text, "doc_id": pa.array(ids[row[own]]), "start": pa.array(first[row[own]].astype(np.int64) + within[own])})
         doc_id, start, end = np.concatenate(out_ids), np.concatenate(out_start), np.concatenate(out_end)
         # Join overlapping spans of a document before they travel.
         place = np.argsort(doc_id, kind="stable")
@@ -314,13 +330,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             doc_id = doc_id[np.searchsorted(number, start // wide)]
             for batch in parcels.pack("part", doc_id % groups, {"ids": doc_id, "starts": (start % wide).astype(np.int32), "ends": (end - start + start % wide).astype(np.int32)}):
                 yield pa.RecordBatch.from_pydict({**{n: batch.column(n) for n in batch.schema.names}, "string": pa.nulls(batch.num_rows, pa.binary()), "doc_id": pa.nulls(batch.num_rows, pa.int64()), "start": pa.nulls(batch.num_rows, pa.int64())})
-        edge = np.isin(row[order], kept[split]) & ~repeats
-        for low in range(0, int(edge.sum()), 50_000):
-            own = order[edge][low : low + 50_000]
-            n = len(own)
-            text = pa.array([data[p : p + length].tobytes() for p in places[own]], pa.binary())
-            yield pa.RecordBatch.from_pydict({"part": pa.nulls(n, pa.int32()), **{c: pa.nulls(n, pa.binary()) for c in ("ids", "starts", "ends")},
-                                              "string": text, "doc_id": pa.array(ids[row[own]]), "start": pa.array(first[row[own]] + within[own])})
 
     texts = own_ids.withColumn("part", part)
     marked = _repeated_marks(own_ids, groups, length)
