@@ -180,9 +180,9 @@ def count_corpus(texts: DataFrame, frequent: int = FREQUENT) -> Corpus:
                 keys.append(found[0])
                 counts.append(found[1])
                 held += len(found[0])
-                if held > 4_000_000:
+                if held > 1_500_000:
                     merged = _summed(np.concatenate(keys), np.concatenate(counts))
-                    if len(merged[0]) > 2_000_000:
+                    if len(merged[0]) > 1_000_000:
                         yield from parcels.pack("bucket", (merged[0] % np.uint64(buckets)).astype(np.int64), {"words": merged[0], "counts": merged[1].astype(np.int32)})
                         merged = (merged[0][:0], merged[1][:0])
                     keys, counts, held = [merged[0]], [merged[1]], len(merged[0])
@@ -252,7 +252,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
                 to = np.where(common[rest] >= 0, pair[rest], word[rest]) % np.uint64(buckets)
                 held.append((to.astype(np.int32), word[rest], before[rest].astype(np.uint32), row[low + doc[rest]], train[low + doc[rest]]))
                 size += len(rest)
-            if size > 3_000_000:
+            if size > 800_000:
                 yield from posted(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if size:
