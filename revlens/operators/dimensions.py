@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions import calendar_columns, date_key, repo_full_name, split_repo_name, synthetic_repo_id
 from revlens.functions.calendar import CALENDAR_END, CALENDAR_START
 from revlens.operators.keep import keep_first
-from revlens.operators.upsert import upsert
+from revlens.operators.upsert import assign_keys, upsert
 
 DIM_DATE_COLUMNS = [
     "date_key", "full_date", "year", "quarter", "month", "month_name", "week_of_year",
@@ -151,6 +151,10 @@ def build_dim_users(
         now.alias("first_seen_at"),
         now.alias("updated_at"),
     )
+    if existing is not None:
+        taken = source.select("login", F.col("user_id").alias("__owner"))
+        stale = F.col("__owner").isNotNull() & (F.col("__owner") != F.col("user_id"))
+        existing = existing.join(taken, "login", "left").withColumn("login", F.when(~F.coalesce(stale, F.lit(False)), F.col("login"))).select(*existing.columns)
     merged = upsert(
         existing, source, ["user_id"], "user_key",
         insert_only=["first_seen_at"], keep_if_null=["display_name", "avatar_url"],
@@ -158,6 +162,45 @@ def build_dim_users(
     return merged.select(*DIM_USER_COLUMNS, "first_seen_at", "updated_at")
 
 
+def given_logins(authors: DataFrame, reviewers: DataFrame, order: list[str]) -> DataFrame:
+    """The login that one landing run gives each user id.
+
+    Authors come before reviewers, each in ``order``.  The first record of a
+    login decides its id; of two logins with one id the later wins."""
+    place = F.struct(*order)
+    both = authors.select("login", "user_id", F.lit(0).alias("rank"), place.alias("place")).unionByName(
+        reviewers.select("login", "user_id", F.lit(1).alias("rank"), place.alias("place")))
+    first = keep_first(both.where(F.col("login").isNotNull()), ["login"], [F.col("rank"), F.col("place")])
+    last = keep_first(first.where(F.col("user_id").isNotNull()), ["user_id"], [F.col("rank").desc(), F.col("place").desc()])
+    return last.select("user_id", "login")
+
+
+def apply_logins(dim_users: DataFrame, given: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The user dimension after ids have been given logins.
+
+    New ids get keys, known ids keep theirs and may change login.  A login
+    belongs to one id: any other that had it keeps its row with a null login.
+    An id with a new login takes that account's type, name and avatar; a null
+    name or avatar keeps the former value."""
+    acc = accounts.select("login", F.coalesce("type", F.lit("User")).alias("a_type"), F.col("name").alias("a_name"), F.col("avatar_url").alias("a_avatar"))
+    source = given.join(acc, "login", "left").select("user_id", F.col("login").alias("g_login"), "a_type", "a_name", "a_avatar")
+    taken = given.select("login", F.lit(True).alias("taken"))
+    known = dim_users.join(taken, "login", "left").join(source, "user_id", "left")
+    moved = F.col("g_login").isNotNull() & ~F.col("g_login").eqNullSafe(F.col("login"))
+    kept = known.select(
+        "user_key", "user_id",
+        F.when(F.col("g_login").isNotNull(), F.col("g_login")).when(F.col("taken"), F.lit(None)).otherwise(F.col("login")).alias("login"),
+        F.when(moved, F.coalesce("a_name", "display_name")).otherwise(F.col("display_name")).alias("display_name"),
+        F.when(moved, F.coalesce("a_avatar", "avatar_url")).otherwise(F.col("avatar_url")).alias("avatar_url"),
+        F.when(moved, F.coalesce("a_type", F.lit("User"))).otherwise(F.col("user_type")).alias("user_type"),
+        "first_seen_at", F.when(moved, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    fresh = source.join(dim_users.select("user_id"), "user_id", "left_anti").select(
+        "user_id", F.col("g_login").alias("login"), F.col("a_name").alias("display_name"), F.col("a_avatar").alias("avatar_url"),
+        F.coalesce("a_type", F.lit("User")).alias("user_type"), F.current_timestamp().alias("first_seen_at"), F.current_timestamp().alias("updated_at"))
+    return kept.unionByName(assign_keys(fresh, ["user_id"], "user_key", dim_users.select("user_key"))).select(*dim_users.columns)
+
+
 def dropped_user_logins(pr_records: DataFrame, review_records: DataFrame) -> DataFrame:
     """Logins left out of the user dimension because their first record has
     no user id."""

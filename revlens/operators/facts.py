@@ -315,6 +315,7 @@ def load_fact_daily_metrics(
         reasons(
             ("date_key_null", F.col("date_key").isNull()),
             ("date_outside_calendar", ~date_key_in_calendar("date_key")),
+            ("total_commits_out_of_range", ~F.col("total_commits").between(INT_MIN, INT_MAX)),
         ),
     )
     rejected = checked.where(F.col("reason").isNotNull())

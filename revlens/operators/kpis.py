@@ -233,19 +233,34 @@ def approx_cycle_time_quantiles(clean_prs: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_active_contributors(clean_prs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_contributors(clean_prs: DataFrame, bits: int = 14) -> DataFrame:
     """Per repository and creation month: PR count and an estimate of the
-    number of distinct authors (HyperLogLog++, relative error ``rsd``)."""
+    number of distinct authors (a sketch of 2 ** ``bits`` registers that starts
+    small and is exact for small groups)."""
     return (
         clean_prs.where(F.col("created_at").isNotNull())
         .groupBy("repo_full_name", F.trunc(F.to_date("created_at"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("prs"),
-            F.approx_count_distinct("author_login", rsd).alias("approx_authors"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("author_login", F.lit(bits))), F.lit(0)).cast("long").alias("approx_authors"),
         )
     )
 
 
+def review_rounds_per_pr(clean_prs: DataFrame, clean_reviews: DataFrame) -> DataFrame:
+    """Per clean PR: its first approval, and how often changes were requested
+    before it (or at all, if it was never approved)."""
+    timed = clean_reviews.where(F.col("submitted_at").isNotNull())
+    approved = F.min(F.when(F.col("review_state") == "APPROVED", F.col("submitted_at")))
+    requests = F.collect_list(F.when(F.col("review_state") == "CHANGES_REQUESTED", F.col("submitted_at")))
+    per_pr = timed.groupBy(*PR_KEY).agg(approved.alias("approved_at"), requests.alias("requests"))
+    before = F.filter("requests", lambda at: F.col("approved_at").isNull() | (at < F.col("approved_at")))
+    rounds = per_pr.select(*PR_KEY, F.size(before).cast("long").alias("change_rounds"), "approved_at")
+    return clean_prs.select(*PR_KEY).join(rounds, PR_KEY, "left").select(
+        *PR_KEY, F.coalesce("change_rounds", F.lit(0)).cast("long").alias("change_rounds"), "approved_at"
+    )
+
+
 def first_review_dedup_first(clean_reviews: DataFrame) -> DataFrame:
     """Each PR's first review among deduplicated reviews with a time: earliest
     submission, ties by landing order."""

@@ -137,6 +137,12 @@ def validate_clean_reviews(spark: SparkSession, folder: str, strict: bool = Fals
 # ---- KPIs over clean tables ----
 
 
+def review_rounds_per_pr(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds of requested changes before each PR's approval."""
+    ws = Workspace(spark, folder)
+    return kpis.review_rounds_per_pr(ws.clean_prs, ws.clean_reviews)
+
+
 def weekly_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Merged PRs per repository and calendar-year + ISO-week label, in
     repository and label order."""

@@ -89,6 +89,32 @@ class FullLoad:
     quarantine: DataFrame
     dropped_users: DataFrame
     summary: DataFrame
+    checks: DataFrame
+    published: bool
+
+
+def table_checks(tables: dict[str, DataFrame], unique: dict[str, list[list[str]]]) -> DataFrame:
+    """Per built table: rows, broken column rules, repeated keys and references
+    without a match.  A table that was not built counts as empty."""
+    spark = next(iter(tables.values())).sparkSession
+    built = {n: tables[n] if n in tables else spark.createDataFrame([], ddl) for n, ddl in WAREHOUSE_SCHEMAS.items()}
+    prs, reviews, daily = built["fact_pull_requests"], built["fact_reviews"], built["fact_daily_repo_metrics"]
+    none = lambda name: F.lit(0).cast("long").alias(name)
+    one = F.count(F.lit(1))
+    parts = [df.agg(one.alias("row_count")).select(F.lit(n).alias("table_name"), "row_count", none("row_violations"), none("duplicate_keys"), none("missing_references"))
+             for n, df in tables.items()]
+    rules = quality.check_row_constraints(prs, reviews, daily, built["dim_repositories"], built["dim_users"])
+    parts.append(rules.groupBy("table_name").agg(one.alias("n")).select("table_name", none("row_count"), F.col("n").alias("row_violations"), none("duplicate_keys"), none("missing_references")))
+    keys = quality.check_unique_keys(tables, {k: unique[k] for k in tables})
+    parts.append(keys.groupBy("table_name").agg(one.alias("n")).select("table_name", none("row_count"), none("row_violations"), F.col("n").alias("duplicate_keys"), none("missing_references")))
+    if len(tables) == len(WAREHOUSE_SCHEMAS):
+        refs = quality.check_foreign_keys(prs, reviews, daily, built["dim_repositories"], built["dim_users"], built["dim_date"], prs)
+        parts.append(refs.groupBy("table_name").agg(one.alias("n")).select("table_name", none("row_count"), none("row_violations"), none("duplicate_keys"), F.col("n").alias("missing_references")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    sums = [F.sum(c).alias(c) for c in ("row_count", "row_violations", "duplicate_keys", "missing_references")]
+    return stacked.groupBy("table_name").agg(*sums)
 
 
 # What each warehouse table is built from.
@@ -112,14 +138,18 @@ def _with_dependencies(names) -> set[str]:
 
 
 def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: str | None = None,
-                  strict_keys: bool = True, only: list[str] | None = None) -> FullLoad:
+                  strict_keys: bool = True, only: list[str] | None = None, strict: bool = False,
+                  on_fault: str = "raise") -> FullLoad:
     """Rebuild the warehouse from all landed PR and review records.
 
     Creates missing tables, keeps the calendar (adding missing days), empties
     the facts and the repository and user dimensions, rebuilds them over all
-    input rows at once, quarantines rejected and skipped rows, checks every
-    key of the new tables and only then publishes them.  ``only`` limits the
-    rebuild to some tables and what they are built from.
+    input rows at once, quarantines rejected and skipped rows, checks column
+    rules, keys and references of the new tables and only then publishes them.
+    With ``strict`` a violation among the clean records stops the publishing
+    too.  A fault raises, or leaves the former tables current if ``on_fault``
+    is ``"keep"``.  ``only`` limits the rebuild to some tables and what they
+    are built from.
     """
     wanted = _with_dependencies(only or WAREHOUSE_TABLES)
     store = TableStore(spark, warehouse)
@@ -144,10 +174,14 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     if "dim_date" in wanted:
         stage("dim_date", insert_missing_dates(store.read("dim_date"), build_dim_date(spark)))
     needs_prs = {"fact_pull_requests", "fact_daily_repo_metrics"} & wanted
-    clean_prs = store.write_published("clean_pull_requests", ws.clean_prs) if needs_prs else None
-    clean_reviews = (
-        store.write_published("clean_reviews", ws.clean_reviews) if "fact_reviews" in wanted else None
-    )
+    aside: list[str] = []  # published with the tables, once all checks pass
+
+    def keep_aside(name: str, df: DataFrame) -> DataFrame:
+        aside.append(store.write(name, df))
+        return store.read_version(aside[-1])
+
+    clean_prs = keep_aside("clean_pull_requests", ws.clean_prs) if needs_prs else None
+    clean_reviews = keep_aside("clean_reviews", ws.clean_reviews) if "fact_reviews" in wanted else None
     # Cleared tables are rebuilt with no previous rows.
     if "dim_repositories" in wanted:
         stage("dim_repositories", build_dim_repositories(t.pr_records, t.repo_metadata, None, loaded_at))
@@ -172,20 +206,26 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
         stacked = quarantines[0]
         for q in quarantines[1:]:
             stacked = stacked.unionByName(q)
-        quarantine = store.write_published("quarantine", stacked)
+        quarantine = keep_aside("quarantine", stacked)
     dropped = dropped_user_logins(t.pr_records, t.review_records)
 
-    if strict_keys:
-        dups = quality.check_unique_keys(tables, {k: PUBLISH_KEYS[k] for k in tables})
-        if not dups.isEmpty():
-            raise PublishError("a built warehouse table repeats a key; nothing was published")
-    for path in written.values():
-        store.publish(path)
+    checks = table_checks(tables, TABLE_KEYS if on_fault == "keep" else PUBLISH_KEYS)
+    failed = checks.where("row_violations + duplicate_keys + missing_references > 0") if strict_keys else checks.limit(0)
+    faults = failed.select("table_name").collect()
+    if strict and clean_prs is not None and clean_reviews is not None:
+        found = quality.validate_clean_prs(clean_prs).limit(1).collect() + quality.validate_clean_reviews(clean_reviews).limit(1).collect()
+        faults += found
+    published = not faults
+    if not published and on_fault == "raise":
+        raise PublishError(f"built tables break their constraints; nothing was published: {faults[:6]}")
+    if published:
+        for path in [*aside, *written.values()]:
+            store.publish(path)
     if set(WAREHOUSE_TABLES) <= set(tables):
         register_views(spark, tables)
 
     summary = _summary(tables, quarantine, dropped)
-    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary)
+    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary, checks, published)
 
 
 def _summary(tables: dict[str, DataFrame], quarantine: DataFrame | None, dropped: DataFrame) -> DataFrame:
@@ -253,6 +293,12 @@ def clean_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_published("clean_reviews", Workspace(spark, folder).clean_reviews)
 
 
+def gated_full_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Full load behind its checks; one row of counts per table and whether all were published."""
+    load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"), strict=strict, on_fault="keep")
+    return load.checks.withColumn("published", F.lit(load.published))
+
+
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Full load into a fresh warehouse; one summary row per table."""
     return full_load_job(spark, folder, new_run_dir(spark, "warehouse")).summary

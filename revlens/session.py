@@ -3,13 +3,13 @@
 All API times are UTC, so every job pins the session time zone to UTC before
 it builds a plan.  Jobs that persist tables write below a shared folder: the
 ``spark.revlens.warehouse.dir`` setting if present, else the cluster's
-``spark.checkpoint.dir``, else the session's SQL warehouse folder
-(``spark.sql.warehouse.dir``).  Nothing is ever written to a machine-local
-temporary folder chosen by the library.
+``spark.checkpoint.dir``.  Only a session on one machine may leave both unset;
+it then writes below its SQL warehouse folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +39,9 @@ def shared_root(spark: SparkSession) -> str:
     root = (
         _conf(spark, WAREHOUSE_SETTING)
         or _conf(spark, "spark.checkpoint.dir")
-        or _conf(spark, "spark.sql.warehouse.dir")
     )
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = _conf(spark, "spark.sql.warehouse.dir")
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir "

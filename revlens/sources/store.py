@@ -15,13 +15,16 @@ month, and an incremental load rewrites only the months it touched.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PUBLISHED = "_PUBLISHED"
+SCHEMA = "_SCHEMA"  # the written columns, so that a table without rows can be read
 MONTH_COLUMN = "fact_month"  # storage partition of monthly tables: yyyyMM of the day key
 
 
@@ -61,20 +64,33 @@ class TableStore:
 
     def _month_paths(self, versions: list[str]) -> list[str] | None:
         """Per month, the folder of that month in the newest version holding
-        it; None when the newest version is whole or the table is not
-        monthly."""
+        it; None when the newest version is whole.  A version that is not an
+        overlay is whole, and nothing older counts."""
         fs, _ = self._fs(versions[-1])
-        if fs.exists(self._Path(versions[-1], "_WHOLE")):
-            return None
         current: dict[str, str] = {}
         for version in versions:
-            if fs.exists(self._Path(version, "_WHOLE")):
+            if not fs.exists(self._Path(version, "_OVERLAY")):
+                if version == versions[-1]:
+                    return None
                 current = {}
             for status in fs.listStatus(self._Path(version)):
                 leaf = status.getPath().getName()
                 if status.isDirectory() and leaf.startswith(f"{MONTH_COLUMN}="):
                     current[leaf] = status.getPath().toString()
-        return [current[m] for m in sorted(current)] if current else None
+        return [current[m] for m in sorted(current)]
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _schema(self, version: str) -> StructType:
+        fs, p = self._fs(f"{version}/{SCHEMA}")
+        stream = fs.open(p)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return StructType.fromJson(json.loads(text))
 
     def read(self, name: str) -> DataFrame | None:
         """The table's current state, or None when it has no published version."""
@@ -84,7 +100,8 @@ class TableStore:
         months = self._month_paths(versions)
         if months is None:
             return self.read_version(versions[-1])
-        return self.spark.read.parquet(*months)
+        schema = StructType([f for f in self._schema(versions[-1]).fields if f.name != MONTH_COLUMN])
+        return self.spark.read.schema(schema).parquet(*months) if months else self.spark.createDataFrame([], schema)
 
     def write_monthly(self, name: str, df: DataFrame, month_of: str = "date_key",
                       whole: bool = True, sort_by: list[str] | None = None) -> str:
@@ -94,9 +111,8 @@ class TableStore:
         months it holds."""
         month = (F.col(month_of) / F.lit(100)).cast("int")
         path = self.write(name, df.withColumn(MONTH_COLUMN, month), partition_by=[MONTH_COLUMN], sort_by=sort_by)
-        if whole:
-            fs, p = self._fs(f"{path}/_WHOLE")
-            fs.create(p, True).close()
+        if not whole:
+            self._write_text(f"{path}/_OVERLAY", "")
         return path
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
@@ -119,6 +135,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        # Partition columns come last when a table is read.
+        fields = [f for f in df.schema.fields if f.name not in (partition_by or [])]
+        fields += [df.schema[c] for c in partition_by or []]
+        self._write_text(f"{path}/{SCHEMA}", StructType(fields).json())
         return path
 
     def publish(self, path: str) -> None:
@@ -130,11 +150,11 @@ class TableStore:
         """Write and publish in one step; returns the table read back."""
         path = self.write(name, df, **kwargs)
         self.publish(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(self._schema(path)).parquet(path)
 
     def read_version(self, path: str) -> DataFrame:
         """A written version as a table (without its partition column)."""
-        df = self.spark.read.parquet(path)
+        df = self.spark.read.schema(self._schema(path)).parquet(path)
         return df.drop(MONTH_COLUMN) if MONTH_COLUMN in df.columns else df
 
     def create_if_missing(self, name: str, ddl: str) -> None:

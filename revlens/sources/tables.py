@@ -59,15 +59,18 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """One landed table of ``folder`` as a stream with a declared schema.
 
     A table that is a folder of Parquet files is streamed as that folder, so
     files landing in it later are picked up; a table that is a single file
     is streamed from its parent folder, restricted to that file name.
+    Without ``max_files_per_trigger`` all waiting files make one batch.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -26,19 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import date_key, date_key_in_calendar, hours_between, parse_api_time
-from revlens.operators.dimensions import repositories_from_names
+from revlens.operators.dimensions import apply_logins, given_logins, repositories_from_names
 from revlens.operators.facts import (
     FACT_DAILY_COLUMNS,
     FACT_PR_COLUMNS,
     FACT_REVIEW_COLUMNS,
     PR_INSERT_ONLY,
-    REVIEW_INSERT_ONLY,
     REVIEW_STATES,
     daily_groups,
     daily_metric_key,
     reasons,
     stored_from_hours,
 )
+from revlens.operators.feeds import latest_details
 from revlens.operators.keep import keep_first
 from revlens.operators.replay import fact_values
 from revlens.operators.upsert import upsert
@@ -52,8 +52,10 @@ from revlens.sources.tables import stream_table
 
 INCREMENTAL_PR_COLUMNS = [
     "pr_id", "repo_full_name", "pr_number", "title", "state", "created_at", "merged_at",
-    "closed_at", "cycle_time_hours", "is_reviewed",
+    "closed_at", "lines_added", "lines_deleted", "files_changed", "cycle_time_hours", "is_reviewed",
 ]
+USER_COLUMNS = ["user_key", "user_id", "login", "display_name", "avatar_url", "user_type"]
+PAGE_ORDER = ["fetched_at", "path", "position"]
 PR_KEY = ["repo_full_name", "pr_number"]
 
 
@@ -107,16 +109,24 @@ class IncrementalLoader:
         all_reviews = self._history("reviews")
 
         repos = self._update_repositories(new_pulls)
-        users = self.store.read("dim_users")
+        users = self._update_users(new_pulls, new_reviews)
         facts = self.store.read("fact_pull_requests")
+        known_prs = self._append("known_prs", facts.select("pr_id"), batch_id)
         pr_rows = self._update_prs(facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users)
         self._overlay("fact_pull_requests", pr_rows, sort_by=["repo_key", "date_key"])
+        rejected = fact_values(new_pulls).where(F.col("reject_reason").isNotNull())
+        self._append("rejected_pulls", rejected.select("path", "position", "pr_id", F.col("reject_reason").alias("reason")), batch_id)
         fact_prs = self.store.read("fact_pull_requests")
 
-        review_rows = self._update_reviews(new_reviews, all_reviews, fact_prs, users)
+        # Reviews may have landed before their PR: a PR new to the fact brings them in.
+        arrived = fact_prs.join(known_prs, "pr_id", "left_anti").select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"))
+        touched = new_reviews.select(*PR_KEY).unionByName(arrived).where(F.col("pr_number").isNotNull()).distinct()
+        reviews_now = self._review_values(touched, all_reviews, fact_prs)
+        self._append("rejected_reviews", reviews_now.where(F.col("reason").isNotNull()).select("path", "position", "review_id", "reason"), batch_id)
+        review_rows = self._update_reviews(reviews_now.where(F.col("reason").isNull()), users)
         self._overlay("fact_reviews", review_rows, sort_by=["date_key"])
 
-        daily_rows = self._update_daily(new_pulls, all_pulls, fact_prs, repos)
+        daily_rows = self._update_daily(new_pulls, all_pulls, repos)
         self._overlay("fact_daily_repo_metrics", daily_rows, sort_by=["repo_key", "date_key"])
 
     def _overlay(self, name: str, rows: DataFrame, sort_by: list[str]) -> None:
@@ -147,6 +157,17 @@ class IncrementalLoader:
         merged = upsert(existing, fresh, ["full_name"], "repo_key")
         return self.store.write_published("dim_repositories", merged)
 
+    def _update_users(self, new_pulls: DataFrame, new_reviews: DataFrame) -> DataFrame:
+        """Give the batch's authors and reviewers their keys, one landing run after another."""
+        runs = new_pulls.select("run_id").unionByName(new_reviews.select("run_id")).distinct().orderBy("run_id").collect()
+        for run in runs:
+            own = F.col("run_id").eqNullSafe(F.lit(run["run_id"]))
+            authors = new_pulls.where(own).select(F.col("author_login").alias("login"), F.col("author_id").alias("user_id"), *PAGE_ORDER)
+            reviewers = new_reviews.where(own).select(F.col("reviewer_login").alias("login"), F.col("reviewer_id").alias("user_id"), *PAGE_ORDER)
+            given = given_logins(authors, reviewers, PAGE_ORDER)
+            self.store.write_published("dim_users", apply_logins(self.store.read("dim_users"), given, self.ws.tables.accounts))
+        return self.store.read("dim_users")
+
     def _review_keys_among(self, all_reviews: DataFrame, keys: DataFrame) -> DataFrame:
         """Which of ``keys`` (repository, PR number) have any review ever
         landed, in the records or the pages; the scan is cut down to those
@@ -177,15 +198,16 @@ class IncrementalLoader:
             F.col("f.created_at").alias("created_at"),
             F.col("l.merged_at").alias("merged_at"),
             F.col("l.closed_at").alias("closed_at"),
-            F.lit(None).cast("int").alias("lines_added"),
-            F.lit(None).cast("int").alias("lines_deleted"),
-            F.lit(None).cast("int").alias("files_changed"),
             F.col("l.commits").try_cast("int").alias("commits_count"),
             F.col("l.comments").try_cast("int").alias("comments_count"),
             F.col("l.review_comments").try_cast("int").alias("review_comments_count"),
             stored_from_hours(F.col("l.cycle_hours")).alias("cycle_time_hours"),
             F.lit(None).cast("string").alias("merge_method"),
         )
+        details = latest_details(self.ws.tables.pr_details).select(
+            F.concat_ws("/", "owner", "repo").alias("repo_full_name"), F.col("number").cast("long").alias("pr_number"),
+            *(F.col(c).try_cast("int").alias(n) for c, n in (("additions", "lines_added"), ("deletions", "lines_deleted"), ("changed_files", "files_changed"))))
+        rows = rows.join(details, PR_KEY, "left")
         rows = (
             rows.join(repos.select(F.col("full_name").alias("repo_full_name"), "repo_key"), "repo_full_name")
             .join(users.select(F.col("login").alias("author_login"), F.col("user_key").alias("author_key")),
@@ -224,80 +246,67 @@ class IncrementalLoader:
             .select(*FACT_PR_COLUMNS)
         )
 
-    def _update_reviews(self, new_reviews, all_reviews, fact_prs, users) -> DataFrame:
+    def _review_values(self, touched: DataFrame, all_reviews: DataFrame, fact_prs: DataFrame) -> DataFrame:
+        """Fact values of every review that landed for a touched PR key, from all
+        its landings: ``reason`` is set on landings that the fact rejects."""
+        columns = ["review_id", *PR_KEY, "reviewer_login", "state", "submitted_at", "body_length"]
+        nowhere = [F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("position")]
+        landed = self.ws.review_feed.select(*columns, _order_of_record("_seq").alias("ord"), *nowhere).unionByName(
+            all_reviews.select(*columns, _order_of_page_landing().alias("ord"), "path", "position"))
+        ids = landed.join(touched, PR_KEY, "left_semi").select("review_id").distinct()
+        own = landed.join(ids, "review_id", "left_semi").withColumn("ts", parse_api_time("submitted_at"))
+        timed = landed.join(own.select(*PR_KEY).distinct(), PR_KEY, "left_semi").withColumn("ts", parse_api_time("submitted_at"))
+        marks = timed.where(F.col("ts").isNotNull()).groupBy(*PR_KEY).agg(F.min(F.struct("ts", "ord")).alias("first"))
+        # All landed records count as one first run.
+        per_run = keep_first(own.withColumn("run", F.coalesce("ord.run_id", F.lit(""))), ["review_id", "run"], [F.col("ord")])
+        prs = fact_prs.groupBy("repo_full_name", F.col("pr_number").cast("long").alias("pr_number")).agg(
+            F.min(F.struct("pr_id", "pr_key", "created_at")).alias("pr"))
+        found = per_run.join(prs, PR_KEY).join(marks, PR_KEY, "left").withColumns({"hours": hours_between("pr.created_at", "ts"), "date_key": date_key("ts")})
+        judged = found.withColumn("reason", reasons(
+            ("submitted_at_null", F.col("ts").isNull()),
+            ("date_outside_calendar", ~date_key_in_calendar("date_key")),
+            ("invalid_state", F.coalesce(~F.col("state").isin(*REVIEW_STATES), F.lit(True))),
+            ("negative_response_time", F.col("hours") < 0),
+        ))
+        first = F.struct("pr.pr_id", "pr.pr_key", "reviewer_login", "ts", "date_key", F.coalesce(F.col("ord") == F.col("first.ord"), F.lit(False)).alias("is_first"))
+        last = F.struct("state", "hours", "body_length")
+        rows = judged.where(F.col("reason").isNull()).groupBy("review_id").agg(F.min_by(first, "ord").alias("f"), F.max_by(last, "ord").alias("l"))
+        values = rows.select(
+            "review_id", F.col("f.pr_key").alias("pr_key"), F.col("f.pr_id").alias("pr_id"), F.col("f.reviewer_login").alias("reviewer_login"),
+            F.col("f.date_key").alias("date_key"), F.col("l.state").alias("review_state"), F.col("f.ts").alias("submitted_at"),
+            stored_from_hours(F.col("l.hours")).alias("response_time_hours"), F.when(F.col("l.body_length") > 0, 1).otherwise(0).alias("comments_count"),
+            F.col("f.is_first").alias("is_first_review"))
+        return values.withColumn("reason", F.lit(None).cast("string")).unionByName(
+            judged.where(F.col("reason").isNotNull() & F.col("path").isNotNull()).select("review_id", "reason", "path", "position"), allowMissingColumns=True)
+
+    def _update_reviews(self, values: DataFrame, users: DataFrame) -> DataFrame:
+        """The months of the review fact that hold, or held, the given reviews.
+
+        All values follow from the whole landing history, so they replace the
+        stored ones; a reviewer who has lost the login keeps the stored key."""
         existing = self.store.read("fact_reviews")
-        touched = new_reviews.select(*PR_KEY).where(F.col("pr_number").isNotNull()).distinct()
-        records = self.ws.review_feed.join(touched, PR_KEY, "left_semi").select(
-            "review_id", *PR_KEY, "reviewer_login", "state", "submitted_at", "body_length",
-            _order_of_record("_seq").alias("ord"),
-        )
-        pages = all_reviews.join(touched, PR_KEY, "left_semi").select(
-            "review_id", *PR_KEY, "reviewer_login", "state", "submitted_at", "body_length",
-            _order_of_page_landing().alias("ord"),
-        )
-        landings = records.unionByName(pages).withColumn("ts", parse_api_time("submitted_at"))
-        marks = (
-            landings.where(F.col("ts").isNotNull())
-            .groupBy(*PR_KEY)
-            .agg(F.min(F.struct("ts", "ord")).alias("first"))
-        )
-        flagged = landings.join(marks, PR_KEY, "left").withColumn(
-            "is_first_review",
-            F.when(F.col("ts").isNotNull(), (F.col("ts") == F.col("first.ts")) & (F.col("ord") == F.col("first.ord"))),
-        )
-        # The representative landing of a review: the first landing of its latest
-        # run, or its first landed record when no page carries it.
-        run = F.coalesce(F.col("ord.run_id"), F.lit(""))
-        per_run = keep_first(flagged.withColumn("__run", run), ["review_id", "__run"], [F.col("ord")])
-        latest = keep_first(per_run, ["review_id"], [F.col("__run").desc()])
-        prs = fact_prs.select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"), "pr_key",
-                              "pr_id", F.col("created_at").alias("pr_created_at"))
-        resolved = latest.join(prs, PR_KEY, "inner").select(
-            "review_id", "pr_key", "pr_id", "reviewer_login",
-            date_key("ts").alias("date_key"),
-            F.col("state").alias("review_state"),
-            F.col("ts").alias("submitted_at"),
-            hours_between("pr_created_at", "ts").alias("hours"),
-            F.when(F.col("body_length") > 0, 1).otherwise(0).alias("comments_count"),
-            "is_first_review",
-        )
-        valid = resolved.where(
-            reasons(
-                ("submitted_at_null", F.col("submitted_at").isNull()),
-                ("date_outside_calendar", ~date_key_in_calendar("date_key")),
-                ("invalid_state", F.coalesce(~F.col("review_state").isin(*REVIEW_STATES), F.lit(True))),
-                ("negative_response_time", F.col("hours") < 0),
-            ).isNull()
-        )
-        source = valid.join(
-            users.select(F.col("login").alias("reviewer_login"), F.col("user_key").alias("reviewer_key")),
-            "reviewer_login", "left",
-        ).select(
-            "review_id", "pr_key", "pr_id", "reviewer_key", "date_key", "review_state", "submitted_at",
-            stored_from_hours("hours").alias("response_time_hours"), "comments_count", "is_first_review",
-        )
-        source = source.withColumn("review_key", F.col("review_id"))
-        stored_days = existing.select("review_id", F.col("date_key").alias("__stored_day"))
-        days = source.join(stored_days, "review_id", "left").select(
-            F.coalesce("__stored_day", "date_key").alias("date_key")
-        )
+        stored = existing.select("review_id", F.col("reviewer_key").alias("__stored_reviewer"), F.col("date_key").alias("__stored_day"))
+        keyed = values.join(users.select(F.col("login").alias("reviewer_login"), F.col("user_key").alias("reviewer_key")), "reviewer_login", "left").join(stored, "review_id", "left")
+        source = keyed.withColumns({"reviewer_key": F.coalesce("__stored_reviewer", "reviewer_key"), "review_key": F.col("review_id")})
+        days = source.select("date_key").unionByName(source.where(F.col("__stored_day").isNotNull()).select(F.col("__stored_day").alias("date_key")))
         target = self._in_months(existing, self._months_of(days))
-        return upsert(target, source, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY]).select(
-            *FACT_REVIEW_COLUMNS
-        )
+        return upsert(target, source.select(*FACT_REVIEW_COLUMNS), ["review_id"], insert_only=["review_key"]).select(*FACT_REVIEW_COLUMNS)
 
-    def _update_daily(self, new_pulls, all_pulls, fact_prs, repos) -> DataFrame:
+    def _update_daily(self, new_pulls, all_pulls, repos) -> DataFrame:
         existing = self.store.read("fact_daily_repo_metrics")
-        touched_ids = new_pulls.select("pr_id").distinct()
-        days = fact_prs.join(touched_ids, "pr_id", "left_semi").select("repo_full_name", "date_key").distinct()
         records = self.ws.pr_feed.select(
             *PR_KEY, "created_at", "merged_at", "closed_at", "commits", "author_login",
             _order_of_record("_seq").alias("ord"),
         )
-        pages = all_pulls.select(
+        # Within a run the first landing of a PR counts.
+        pages = keep_first(all_pulls, [*PR_KEY, "run_id"], [F.col(c) for c in PAGE_ORDER]).select(
             *PR_KEY, "created_at", "merged_at", "closed_at", "commits", "author_login",
             _order_of_page_landing().alias("ord"),
         )
+        # Days of every landing of the batch's PRs, also of PRs that the fact rejects.
+        landed = records.select(*PR_KEY, "created_at").unionByName(pages.select(*PR_KEY, "created_at"))
+        days = landed.join(new_pulls.select(*PR_KEY).distinct(), PR_KEY, "left_semi").select(
+            "repo_full_name", date_key(parse_api_time("created_at")).alias("date_key")).where(F.col("date_key").isNotNull()).distinct()
         # Every landing of a PR shares its repository, so cutting the history
         # down to touched repositories keeps each PR's latest landing exact.
         repos_touched = days.select("repo_full_name").distinct()
@@ -332,10 +341,11 @@ class IncrementalLoader:
 
 
 def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> None:
+                         max_files_per_trigger: int | None = None) -> None:
     """Stream every landed page file of ``folder`` (its ``api_pages`` table,
     a file or a folder new files land in) into the warehouse until caught up;
-    ``checkpoint`` records which files have been applied."""
+    ``checkpoint`` records which files have been applied.  All waiting
+    files make one batch unless ``max_files_per_trigger`` says otherwise."""
     loader = IncrementalLoader(spark, folder, warehouse)
     stream = stream_table(spark, folder, "api_pages", API_PAGE_SCHEMA, max_files_per_trigger)
     query = (
@@ -347,10 +357,31 @@ def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, check
     query.awaitTermination()
 
 
-def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load, then the landed pages as a stream; returns the PR fact."""
+def _loaded(spark: SparkSession, folder: str) -> IncrementalLoader:
+    """A fresh warehouse after a full load and all landed pages."""
     prepare(spark)
     warehouse = new_run_dir(spark, "warehouse")
     full_load_job(spark, folder, warehouse)
     run_incremental_load(spark, folder, warehouse, f"{warehouse}/_checkpoints/incremental")
-    return TableStore(spark, warehouse).read("fact_pull_requests").select(*INCREMENTAL_PR_COLUMNS)
+    return IncrementalLoader(spark, folder, warehouse)
+
+
+def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load, then the landed pages as a stream; returns the PR fact."""
+    return _loaded(spark, folder).store.read("fact_pull_requests").select(*INCREMENTAL_PR_COLUMNS)
+
+
+def incremental_user_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The user dimension after the landed pages: every user who has a login."""
+    return _loaded(spark, folder).store.read("dim_users").where(F.col("login").isNotNull()).select(*USER_COLUMNS)
+
+
+def incremental_review_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The review fact after the landed pages, with the login that each review landed under."""
+    loader = _loaded(spark, folder)
+    facts = loader.store.read("fact_reviews")
+    pages = loader._history("reviews").select("review_id", "reviewer_login", *PR_KEY, _order_of_page_landing().alias("ord"), "state", "submitted_at", "body_length", "path", "position", "run_id", "fetched_at")
+    every = loader.ws.review_feed.select(*PR_KEY).unionByName(pages.select(*PR_KEY)).distinct()
+    values = loader._review_values(every, pages, loader.store.read("fact_pull_requests")).where(F.col("reason").isNull())
+    return facts.join(values.select("review_id", "reviewer_login"), "review_id").select(
+        "review_id", "pr_id", "reviewer_login", "review_state", "submitted_at", "response_time_hours", "comments_count", "is_first_review")

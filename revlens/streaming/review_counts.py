@@ -52,7 +52,7 @@ def _start(counts: DataFrame, out: str, checkpoint: str):
 
 
 def run_review_count_streams(spark: SparkSession, folder: str, state_root: str,
-                             max_files_per_trigger: int = 1) -> None:
+                             max_files_per_trigger: int | None = None) -> None:
     """Run both counting streams over every file of the ``review_records``
     table of ``folder`` until they are caught up; files are taken oldest
     first, and files landing later are picked up by the next run."""
