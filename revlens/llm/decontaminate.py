@@ -33,7 +33,7 @@ WINDOW = 8
 LEAK_WORDS, LEAK_SHARE = 13, 0.7
 #: Words of a window that are no placeholders, at least.
 LITERAL_WORDS = 5
-CONSISTENT = 0.8
+CONSISTENT = 0.9
 BLOCK_WINDOWS = 2_000_000
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "ms", "min", "h", "hours", "minutes", "seconds", "days", "weeks", "years", "meters", "metres", "miles", "feet",
          "inches", "pounds", "ounces", "dollars", "euros", "cents", "percent", "degrees", "liters", "litres", "grams", "kilograms", "kilometers", "watts", "volts")
