@@ -17,6 +17,7 @@ are packed again, with sequence ids of their own.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ END_ID = 1
 MAX_TOKENS = 2048
 #: Entries a task keeps of words and their ids before it starts afresh.
 CACHED_WORDS = 400_000
+_MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
 def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -52,9 +54,13 @@ class WordIds(dict):
             self.clear()
             self[""] = b""
         new = set().union(*texts).difference(self)
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # Letters followed by ASCII marks are tokens apart, and plain capitals count as small letters.
+        parts = {word: (found[1].lower() if found[1].isascii() else found[1], found[2]) for word in new if (found := _MARKED.fullmatch(word))}
+        missing = list(new.difference(parts).union(*parts.values()).difference(self))
+        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (letters, marks) in parts.items():
+            self[word] = self[letters] + self[marks]
 
 
 def encode(texts: list[str | None], ids: WordIds, end_id: int = END_ID) -> Iterator[bytes]:
