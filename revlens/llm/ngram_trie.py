@@ -38,6 +38,8 @@ from revlens.session import ensure_checkpoint_dir
 
 MU = 50.0
 FREQUENT = 1024
+#: Sixteenths of a bucket's words that are scored at a time.
+TURNS = 4
 #: The end of a text, which is also what its first word follows.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 
@@ -247,7 +249,9 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
                 common, pair = _find(known.words, word), _pair(word, before)
                 here = _find(known.pairs, pair)
                 done = np.flatnonzero(here >= 0)
-                yield from sums(row[low + doc[done]], np.ones(len(done)), *_terms(known, known.counts[common[done]], np.log10(known.pair_counts[here[done]] + MU * known.frequency(known.counts[common[done]]))), True)
+                count = known.counts[common[done]]
+                terms = _terms(known, count, np.log10(known.pair_counts[here[done]] + MU * known.frequency(count)))
+                yield from posted_sums(totals_of(row[low + doc[done]], np.ones(len(done)), np.ones(len(done)), *terms), True)
                 rest = np.flatnonzero(here < 0)
                 to = np.where(common[rest] >= 0, pair[rest], word[rest]) % np.uint64(buckets)
                 held.append((to.astype(np.int32), word[rest], before[rest].astype(np.uint32), row[low + doc[rest]], train[low + doc[rest]]))
@@ -273,10 +277,13 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
         """A token's share of the base score and of the score: as a word, and as the context of the next one."""
         return np.log10(known.frequency(count)), pair - np.log10(count + MU)
 
-    def sums(row: np.ndarray, seen: np.ndarray, base: np.ndarray, score: np.ndarray, early: bool) -> Iterator[pa.RecordBatch]:
+    def totals_of(row: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
         listed, number = np.unique(row, return_inverse=True)
-        totals = {"rows": listed, "tokens": np.bincount(number).astype(np.int32), "n_known": np.bincount(number, seen).astype(np.int32), "base": np.bincount(number, base), "score": np.bincount(number, score)}
-        for part in parcels.pack("bucket", listed % buckets, totals):
+        return [listed, *(np.bincount(number, v, len(listed)) for v in values)]
+
+    def posted_sums(totals: list[np.ndarray], early: bool) -> Iterator[pa.RecordBatch]:
+        columns = {name: column.astype(kind) for (name, kind), column in zip(SUMS.items(), totals)}
+        for part in parcels.pack("bucket", totals[0] % buckets, columns):
             if early:  # these pass the trie by
                 part = pa.RecordBatch.from_pydict({"bucket": part.column("bucket"), **{k: part.column("rows") if k == "rows" else pa.nulls(part.num_rows, pa.binary()) for k in sent}, **{k: part.column(k) for k in list(SUMS)[1:]}})
             yield part
@@ -294,13 +301,19 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
                     column.append(values)
         if not columns[0]:
             return
-        word, before, row, train = map(np.concatenate, columns)
-        trie = Trie.read(build(known, word[train], before[train]))
-        at = trie.find(word)
-        common = _find(known.words, word)
-        count = np.where(common >= 0, known.counts[common] if len(known.counts) else 0, np.where(at >= 0, trie.counts[at] if len(trie.counts) else 0, 0))
-        unseen = np.log10(MU * known.frequency(count))
-        yield from sums(row, count > 0, *_terms(known, count, trie.smoothed(at, before, unseen)), False)
+        columns = list(map(np.concatenate, columns))
+        turn, found = (columns[0] >> np.uint64(60)).astype(np.uint8) // TURNS, []
+        for k in range(16 // TURNS):  # a few words at a time, to keep the levels small in memory
+            word, before, row, train = (x[turn == k] for x in columns)
+            if not len(word):
+                continue
+            trie = Trie.read(build(known, word[train], before[train]))
+            at = trie.find(word)
+            common = _find(known.words, word)
+            count = np.where(common >= 0, known.counts[common] if len(known.counts) else 0, np.where(at >= 0, trie.counts[at] if len(trie.counts) else 0, 0))
+            unseen = np.log10(MU * known.frequency(count))
+            found.append(totals_of(row, np.ones(len(row)), count > 0, *_terms(known, count, trie.smoothed(at, before, unseen))))
+        yield from posted_sums(totals_of(*map(np.concatenate, zip(*found))), False)
 
     def build(known: Corpus, word: np.ndarray, before: np.ndarray) -> bytes:
         listed, number, count = np.unique(word, return_inverse=True, return_counts=True)
