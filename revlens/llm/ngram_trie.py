@@ -39,7 +39,7 @@ from revlens.session import ensure_checkpoint_dir
 MU = 50.0
 FREQUENT = 1024
 #: Sixteenths of a bucket's words that are scored at a time.
-TURNS = 4
+TURNS = 2
 #: The end of a text, which is also what its first word follows.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 
@@ -256,7 +256,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
                 to = np.where(common[rest] >= 0, pair[rest], word[rest]) % np.uint64(buckets)
                 held.append((to.astype(np.int32), word[rest], before[rest].astype(np.uint32), row[low + doc[rest]], train[low + doc[rest]]))
                 size += len(rest)
-            if size > 800_000:
+            if size > 400_000:
                 yield from posted(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if size:
