@@ -4,9 +4,9 @@ A known word adds its log frequency in each language.  A word the model has
 never seen is scored by its longest character n-grams that the model knows,
 falling back to shorter ones.
 
-``fit`` learns from at most ``DOCS_PER_LANGUAGE`` labelled documents of each
-language (those with the smallest hash of their id, whole texts) and keeps at
-most ``WORDS_PER_LANGUAGE`` words of each, so the model stays a few megabytes
+``fit`` learns from about ``DOCS_PER_LANGUAGE`` labelled documents of each
+language (whole texts, chosen by a hash of their id) and keeps at most
+``WORDS_PER_LANGUAGE`` words of each, so the model stays a few megabytes
 whatever the corpus size.  ``identify`` reads every document in one pass
 without a shuffle.
 
@@ -20,6 +20,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,29 +37,43 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """Words and n-grams with the row of ``evidence`` that holds their log
+    frequency in each language; the last row is for words that tell nothing."""
+
     languages: list[str]
-    words: dict[str, np.ndarray]  # log frequency in each language
-    grams: list[dict[str, np.ndarray]]  # the same by n-gram length, longest first
+    words: dict[str, int]
+    grams: dict[str, int]
+    evidence: np.ndarray
+
+    def rows_of(self, word: str) -> list[int]:
+        """The word's own row, or those of its longest known n-grams."""
+        if word in self.words:
+            return [self.words[word]]
+        edged = f" {word} "
+        for n in range(LONGEST_GRAM, 0, -1):
+            if hits := [self.grams[g] for i in range(len(edged) - n + 1) if (g := edged[i : i + n]) in self.grams]:
+                return hits
+        return [-1]
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    keys = {k: i for i, k in enumerate(sorted(set().union(*counts.values())))}
+def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    listed = sorted(set().union(*counts.values()))
+    keys = {k: i for i, k in enumerate(listed)}
     table = np.full((len(keys), len(languages)), 0.5)
     for j, language in enumerate(languages):
         own = counts[language]
         table[[keys[k] for k in own], j] += list(own.values())
-    table = np.log(table / table.sum(axis=0)).astype(np.float32)
-    return {k: table[i] for k, i in keys.items()}
+    return listed, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         docs_per_language: int = DOCS_PER_LANGUAGE, words_per_language: int = WORDS_PER_LANGUAGE) -> LanguageModel:
     """Learn word and n-gram frequencies from a bounded sample of labelled rows."""
-    keys = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("language"))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).select("id").distinct()
-    texts = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("language"), F.col(text_col).alias("text")).join(chosen, "id", "left_semi")
-    found = texts.where("language is not null").select("language", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word")).groupBy("language", "word").count()
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("language"), F.col(text_col).alias("text")).where("language is not null and text is not null")
+    sizes = rows.groupBy("language").agg(F.count("*").alias("docs"))  # one row for each language of the model
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32)
+    texts = rows.join(F.broadcast(sizes), "language").where(place * F.col("docs") < docs_per_language)
+    found = texts.select("language", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word")).groupBy("language", "word").count()
     best = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= words_per_language).drop("place").toPandas()
     words: dict[str, Counter] = defaultdict(Counter)
@@ -72,30 +87,37 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
                 own[edged[i : i + n]] += count
     languages = sorted(words)
     if not languages:
-        return LanguageModel([], {}, [])
-    return LanguageModel(languages, _log_frequencies(words, languages), [_log_frequencies(g, languages) for g in grams])
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
+    listed, evidence = _log_frequencies(words, languages)
+    known_grams, parts = [], [evidence]
+    for counts in grams:
+        own, evidence = _log_frequencies(counts, languages)
+        known_grams += own
+        parts.append(evidence)
+    gram_rows = {g: len(listed) + i for i, g in enumerate(known_grams) if g != " "}
+    return LanguageModel(languages, {w: i for i, w in enumerate(listed)}, gram_rows, np.concatenate([*parts, np.zeros((1, len(languages)), np.float32)]))
 
 
 class WordScores(dict):
-    """Evidence of each word for each language: rows of ``table``."""
+    """The row of ``table`` that holds a word's evidence for each language."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.rows = model, []
-
-    def __missing__(self, word: str) -> int:
-        found = self.model.words.get(word)
-        if found is None:
-            edged = f" {word} "
-            for n, known in zip(range(LONGEST_GRAM, 0, -1), self.model.grams):
-                hits = [known[g] for i in range(len(edged) - n + 1) if (g := edged[i : i + n]) in known and g != " "]
-                if hits:
-                    found = np.mean(hits, axis=0)
-                    break
-            else:
-                found = np.zeros(len(self.model.languages), np.float32)
-        self.rows.append(found - found.max())
-        self[word] = row = len(self.rows) - 1
-        return row
+        self.model = model
+        self.table = np.zeros((1024, len(model.languages)), np.float32)
+
+    def learn(self, words: list[str]) -> None:
+        """Work out the evidence of those words that are new, all at once."""
+        new = [w for w in set(words) if w not in self]
+        if not new:
+            return
+        rows = [self.model.rows_of(w) for w in new]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        found = np.add.reduceat(self.model.evidence[list(chain.from_iterable(rows))], np.cumsum(sizes) - sizes) / sizes[:, None]
+        first, end = len(self), len(self) + len(new)
+        if end > len(self.table):
+            self.table = np.concatenate((self.table, np.zeros((end, self.table.shape[1]), np.float32)))
+        self.table[first:end] = found - found.max(axis=1, keepdims=True)
+        self.update(zip(new, range(first, end)))
 
 
 def decide(text: str | None, scores: WordScores) -> tuple[str, float]:
@@ -106,9 +128,9 @@ def decide(text: str | None, scores: WordScores) -> tuple[str, float]:
         return UNDETERMINED, 0.0
     if len(scores) > CACHED_WORDS:
         scores.clear()
-        scores.rows.clear()
-    counts = Counter(map(scores.__getitem__, words))
-    total = sum(scores.rows[row] * n for row, n in counts.items()) / len(words) ** 0.5
+    scores.learn(words)
+    rows = np.fromiter(map(scores.__getitem__, words), np.int64, len(words))
+    total = scores.table[rows].sum(axis=0, dtype=np.float64) / len(words) ** 0.5
     chance = np.exp(total - total.max())
     best = int(chance.argmax())
     return scores.model.languages[best], float(chance[best] / chance.sum())
