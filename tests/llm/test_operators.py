@@ -205,3 +205,17 @@ def test_empty_tables(spark):
     assert ngram_trie.score_texts(none, F.lit(True)).isEmpty() and fingerprints.fingerprint(none).isEmpty()
     assert licenses.scan(none, licenses.word_order(none)).isEmpty()
     assert toxicity.score_texts(none, toxicity.fit(none, none.withColumn("toxic", F.lit(1)))).isEmpty()
+
+
+def test_unseen_words_fall_back_to_their_longest_known_grams():
+    evidence = np.log(np.array([[8, 2], [6, 4], [1, 9], [5, 5], [1, 1]], np.float32))  # the last row tells nothing
+    model = langid.LanguageModel(["de", "en"], {"haus": 0}, {" ha": 1, "aus": 2, "x": 3}, evidence)
+    scores = langid.WordScores(model)
+    scores.learn(["haus", "haus", "haut", "hax", "maus", "x", "qq"])
+    expected = {"haus": evidence[0], "haut": evidence[1], "hax": evidence[1], "maus": evidence[2], "x": evidence[3], "qq": evidence[4]}
+    assert set(scores) == set(expected)
+    for word, own in expected.items():
+        assert np.allclose(scores.table[scores[word]], own - own.max())
+    many = [f"haus{i}" for i in range(3000)]  # more than the table first holds
+    scores.learn(many)
+    assert np.allclose(scores.table[scores["haus2999"]], evidence[[1, 2]].mean(axis=0) - evidence[[1, 2]].mean(axis=0).max())
