@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import filters, kpis, quality
+from revlens.operators import filters, flow, kpis, quality
 from revlens.operators.clean import CLEAN_PR_COLUMNS, CLEAN_REVIEW_COLUMNS
 from revlens.operators.feeds import PR_FEED_COLUMNS, REVIEW_FEED_COLUMNS
 from revlens.operators.views import vw_daily_metrics, vw_pull_requests, vw_reviews
 from revlens.plans.workspace import Workspace
+from revlens.sources.pages import land_graphql_pages, land_pr_pages, land_review_pages
 
 # Parameters of the extractor-style selections and the stale-PR report.
 DEFAULT_SINCE = "2025-07-01T00:00:00Z"
@@ -19,6 +20,7 @@ DEFAULT_STATE = "closed"
 DEFAULT_AS_OF = "2026-01-01T00:00:00Z"
 DEFAULT_LOOKBACK_DAYS = 90
 DEFAULT_MIN_AGE_DAYS = 30
+DEFAULT_LAST_DAY = "2025-12-31"
 
 
 # ---- feeds ----
@@ -224,6 +226,36 @@ def reviewer_weekly_load(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.reviewer_weekly_load(Workspace(spark, folder).clean_reviews)
 
 
+# ---- how PRs flow ----
+
+
+def cycle_time_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merged PR's cycle time split at its first review and last approval."""
+    ws = Workspace(spark, folder)
+    return flow.cycle_time_phases(ws.pr_feed, ws.clean_reviews)
+
+
+def unapproved_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged PRs without an approval by others or against a change request."""
+    ws = Workspace(spark, folder)
+    return flow.unapproved_merges(ws.pr_feed, ws.clean_reviews)
+
+
+def open_pr_backlog(spark: SparkSession, folder: str, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
+    """Open, opened, merged and closed PRs per repository and day."""
+    return flow.open_pr_backlog(Workspace(spark, folder).pr_feed, last_day)
+
+
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """PR details and reviews that the next extraction must fetch again."""
+    t = Workspace(spark, folder).tables
+    reviews = land_review_pages(t.api_pages)
+    return flow.refetch_list(
+        t.pr_records, t.pr_details, t.review_records, t.api_pages,
+        land_pr_pages(t.api_pages).rows, reviews.rows, reviews.quarantine, land_graphql_pages(t.api_pages).rows,
+    )
+
+
 # ---- KPIs and views over the star schema ----
 
 

@@ -613,6 +613,65 @@ FROM ({TEST_FILE_SNAPSHOT_SQL})
 WINDOW w AS (PARTITION BY repo_full_name ORDER BY snapshot_date)
 """
 
+_JUDGED_PRS = f"""
+SELECT id AS pr_id, owner || '/' || repo AS repo_full_name, number AS pr_number, "user".login AS author_login,
+       {strict('created_at')} AS created_at, {strict('merged_at')} AS merged_at, {strict('closed_at')} AS closed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM pr_records) WHERE rn = 1
+"""
+
+CYCLE_TIME_PHASES_SQL = f"""
+SELECT pr_id, repo_full_name, pr_number, epoch(merged_at - created_at) / 3600 AS cycle_hours,
+       epoch(first_review - created_at) / 3600 AS pickup_hours,
+       epoch(last_approval - first_review) / 3600 AS review_hours,
+       epoch(merged_at - last_approval) / 3600 AS merge_hours
+FROM (
+    SELECT p.pr_id, p.repo_full_name, p.pr_number, p.created_at, p.merged_at, min(r.submitted_at) AS first_review,
+           max(r.submitted_at) FILTER (WHERE r.review_state = 'APPROVED') AS last_approval
+    FROM ({_JUDGED_PRS}) p
+    LEFT JOIN ({CLEAN_REVIEWS_SQL}) r ON r.repo_full_name = p.repo_full_name AND r.pr_number = p.pr_number
+         AND r.submitted_at BETWEEN p.created_at AND p.merged_at
+    WHERE p.merged_at >= p.created_at GROUP BY ALL
+)
+"""
+
+UNAPPROVED_MERGES_SQL = f"""
+WITH prs AS ({_JUDGED_PRS}), verdicts AS (
+    SELECT p.pr_id, r.review_state, row_number() OVER (
+        PARTITION BY p.pr_id, r.reviewer_login ORDER BY r.submitted_at DESC, r._seq DESC) AS rn
+    FROM prs p JOIN ({CLEAN_REVIEWS_SQL}) r USING (repo_full_name, pr_number)
+    WHERE r.submitted_at <= p.merged_at AND r.reviewer_login IS NOT NULL
+      AND r.reviewer_login IS DISTINCT FROM p.author_login
+      AND r.review_state IN ('APPROVED', 'CHANGES_REQUESTED', 'DISMISSED')
+)
+SELECT p.pr_id, p.repo_full_name, p.pr_number, p.author_login, p.merged_at,
+       count(*) FILTER (WHERE v.review_state = 'APPROVED') AS approvals,
+       count(*) FILTER (WHERE v.review_state = 'CHANGES_REQUESTED') AS change_requests
+FROM prs p LEFT JOIN verdicts v ON v.pr_id = p.pr_id AND v.rn = 1
+WHERE p.merged_at IS NOT NULL GROUP BY ALL
+HAVING approvals = 0 OR change_requests > 0
+"""
+
+# Open PRs are counted day by day from the PRs' own spans, not as a running total.
+OPEN_PR_BACKLOG_SQL = f"""
+WITH prs AS (
+    SELECT repo_full_name, created_at::DATE AS opened_on, merged_at IS NOT NULL AS is_merged,
+           greatest(coalesce(merged_at, closed_at)::DATE, CASE WHEN coalesce(merged_at, closed_at) IS NOT NULL
+                    THEN created_at::DATE END) AS ended_on
+    FROM ({_JUDGED_PRS}) WHERE created_at IS NOT NULL
+), days AS (
+    SELECT repo_full_name, unnest(generate_series(greatest(min(opened_on), DATE '2020-01-01'),
+                                                  DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS day
+    FROM prs GROUP BY repo_full_name
+)
+SELECT d.repo_full_name, d.day,
+       count(*) FILTER (WHERE ended_on IS NULL OR ended_on > d.day) AS open_prs,
+       count(*) FILTER (WHERE opened_on = d.day) AS opened,
+       count(*) FILTER (WHERE ended_on = d.day AND is_merged) AS merged,
+       count(*) FILTER (WHERE ended_on = d.day AND NOT is_merged) AS closed_unmerged
+FROM days d JOIN prs p ON p.repo_full_name = d.repo_full_name AND p.opened_on <= d.day
+GROUP BY ALL
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -657,4 +716,7 @@ REPORT_SQL = {
     "validate_clean_prs": VALIDATE_CLEAN_PRS_SQL,
     "validate_clean_reviews": VALIDATE_CLEAN_REVIEWS_SQL,
     "test_file_trend": TEST_FILE_TREND_SQL,
+    "cycle_time_phases": CYCLE_TIME_PHASES_SQL,
+    "unapproved_merges": UNAPPROVED_MERGES_SQL,
+    "open_pr_backlog": OPEN_PR_BACKLOG_SQL,
 }
