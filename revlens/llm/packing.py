@@ -7,8 +7,8 @@ and none needs padding; a training job batches sequences of equal length.
 
 The work is one pass over the documents without a shuffle, so neither a hot
 source nor a very long document gathers rows in one task.  Tokenizers split
-text at white space first, so words are encoded once per task and looked up
-afterwards; the ids are those of encoding the whole text.
+text at white space first, so words are encoded once per Python worker and looked
+up afterwards; the ids are those of encoding the whole text.
 
 Null texts count as empty: their only token is the end token.  Repeated rows
 are packed again, with sequence ids of their own.
@@ -17,9 +17,11 @@ are packed again, with sequence ids of their own.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 MAX_TOKENS = 2048
-#: Entries a task keeps of words and their ids before it starts afresh.
+#: Entries a worker keeps of words and their ids before it starts afresh.
 CACHED_WORDS = 400_000
-_MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+#: ASCII marks that never share a token with the letters before them.
+_MARKS = "".join(set(string.punctuation) - {"'", "_"})
 
 
 def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -47,6 +50,8 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Plain small letters pass normalising and splitting unchanged, so the model alone can encode them.
+        self.plain = Tokenizer(self.tokenizer.model)
         self[""] = b""
 
     def learn(self, texts: list[list[str]]) -> None:
@@ -55,14 +60,26 @@ class WordIds(dict):
             self[""] = b""
         new = set().union(*texts).difference(self)
         # Letters followed by ASCII marks are tokens apart, and plain capitals count as small letters.
-        parts = {word: (found[1].lower() if found[1].isascii() else found[1], found[2]) for word in new if (found := _MARKED.fullmatch(word))}
-        missing = list(new.difference(parts).union(*parts.values()).difference(self))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        parts = {}
+        for word in new:
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha() and not (letters == word and letters.isascii() and letters.islower()):
+                parts[word] = (letters.lower() if letters.isascii() else letters), word[len(letters) :]
+        missing = new.difference(parts).union(*parts.values()).difference(self)
+        plain = [word for word in missing if word.isascii() and word.isalpha() and word.islower()]
+        for tokenizer, words in ((self.plain, plain), (self.tokenizer, list(missing.difference(plain)))):
+            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
         for word, (letters, marks) in parts.items():
             self[word] = self[letters] + self[marks]
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One per Python worker, so that its later tasks know the words of earlier ones."""
+    return WordIds(path)
+
+
 def encode(texts: list[str | None], ids: WordIds, end_id: int = END_ID) -> Iterator[bytes]:
     """The ids of each text and the end id, as little-endian 32-bit bytes.
 
@@ -89,7 +106,7 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, end_id:
         ddl += ", tokens array<int>"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(tokenizer)
+        known = word_ids(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
