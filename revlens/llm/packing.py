@@ -22,6 +22,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -58,20 +59,21 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
             self[""] = b""
-        new = set().union(*texts).difference(self)
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         # Letters followed by ASCII marks are tokens apart, and plain capitals count as small letters.
-        parts = {}
+        heads = {}
         for word in new:
             letters = word.rstrip(_MARKS)
             if letters.isalpha() and not (letters == word and letters.isascii() and letters.islower()):
-                parts[word] = (letters.lower() if letters.isascii() else letters), word[len(letters) :]
-        missing = new.difference(parts).union(*parts.values()).difference(self)
+                heads[word] = letters.lower() if letters.isascii() else letters
+        marks = {word[len(letters) :] for word, letters in heads.items()}
+        missing = new.difference(heads).union(heads.values(), marks).difference(self)
         plain = [word for word in missing if word.isascii() and word.isalpha() and word.islower()]
         for tokenizer, words in ((self.plain, plain), (self.tokenizer, list(missing.difference(plain)))):
             for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
-        for word, (letters, marks) in parts.items():
-            self[word] = self[letters] + self[marks]
+        for word, letters in heads.items():
+            self[word] = self[letters] + self[word[len(letters) :]]
 
 
 @lru_cache(maxsize=1)
