@@ -11,6 +11,9 @@ The benchmark's windows reach the tasks in blocks of ``BLOCK_WINDOWS`` at most,
 so a benchmark of any size is compared whole; the documents are read once for
 each block and never shuffled.
 
+Windows are also looked up word for word.  Where few words are literal, as in
+arithmetic, only that counts: such a window matches if its values are equal.
+
 Null and empty texts match nothing.  An item of fewer words than a window is
 matched as a whole, and an item without words never.
 """
@@ -54,14 +57,14 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
-    """Template words, values and documents of all words.  The template comes twice:
-    with names as placeholders and with names as they are, since a text whose
-    capitals were changed shows its names in the wrong places."""
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
+    """Template words, values and documents of all words.  The template comes three times:
+    with names as placeholders, with names as they are, since a text whose capitals
+    were changed shows its names in the wrong places, and without placeholders."""
     starts, ends, docs = words(data, offsets, _WORD)
     if not len(starts):
         none = np.zeros(0, np.uint64)
-        return (none, none), none, docs
+        return (none, none, none), none, docs
     lower = lower_latin(data)
     values = span_hashes(lower, starts, ends)
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
@@ -74,7 +77,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, n
     unit[1:] = number[:-1] & (docs[1:] == docs[:-1]) & np.isin(values[1:], _UNIT_HASHES)
     plain = values.copy()
     plain[number], plain[unit] = _NUMBER, _UNIT
-    return (np.where(name & ~unit, _NAME, plain), plain), values, docs
+    return (np.where(name & ~unit, _NAME, plain), plain, values), values, docs
 
 
 def windows(symbols: np.ndarray, docs: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:

@@ -186,6 +186,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_leaks_full_of_numbers(spark):
+    items = ["What is 12 plus 7?", "Solve 3 x + 12 = 48 and 5 y - 7 = 18"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    other = [x.replace("12", "13") for x in items]
+    found = decontaminate.find_leaks(frame(spark, [f"{PASSAGE} 5. {x} {PASSAGE}" for x in items + other]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found} == {(0, 0, True), (1, 1, True)}
+
+
 def test_fingerprints(spark, texts):
     rows = fingerprints.fingerprint(frame(spark, texts)).collect()
     by_text: dict[str, set] = {}
