@@ -1,11 +1,12 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
-Texts are turned into templates: numbers, names (capitalised words inside a
-sentence) and units after a number become typed placeholders.  Windows of
+Texts are turned into templates: numbers, names (words that the text has
+capitalised inside a sentence) and units after a number become typed
+placeholders, one for each value however many words it has.  Windows of
 template words are looked up in a hash table of the benchmark's windows.
-Matching windows on one line of alignment form a passage, and the passage
-counts only if its slots are filled consistently: wherever the item repeats a
-value, the document repeats one value too.
+Matching windows on one line of alignment, or on lines nearby, form a passage,
+and the passage counts only if its slots are filled consistently: wherever the
+item repeats a value, the document repeats one value too.
 
 The benchmark's windows reach the tasks in blocks of ``BLOCK_WINDOWS`` at most,
 so a benchmark of any size is compared whole; the documents are read once for
@@ -37,6 +38,8 @@ LEAK_WORDS, LEAK_SHARE = 13, 0.7
 #: Words of a window that are no placeholders, at least.
 LITERAL_WORDS = 5
 CONSISTENT = 0.9
+#: Words by which a changed value moves the rest of its item, at most.
+SHIFT = 4
 BLOCK_WINDOWS = 2_000_000
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "ms", "min", "h", "hours", "minutes", "seconds", "days", "weeks", "years", "meters", "metres", "miles", "feet",
          "inches", "pounds", "ounces", "dollars", "euros", "cents", "percent", "degrees", "liters", "litres", "grams", "kilograms", "kilometers", "watts", "volts")
@@ -57,31 +60,75 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
-    """Template words, values and documents of all words.  The template comes three times:
-    with names as placeholders, with names as they are, since a text whose capitals
-    were changed shows its names in the wrong places, and without placeholders."""
+@dataclass(frozen=True)
+class Template:
+    """Texts as symbols: hashes of words, and placeholders that each stand for one or more words."""
+
+    symbols: np.ndarray
+    values: np.ndarray  # what the text has there
+    slots: np.ndarray  # whether that is a number, name or unit
+    docs: np.ndarray
+    word: np.ndarray  # of each symbol the first word; one more than there are symbols
+
+
+def _names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray, docs: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Capitalised words inside a sentence, and at its start those that the same text
+    has inside a sentence too, at least as often as in lower case."""
+    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+    capital = (first >= 65) & (first < 91) & (second >= 97) & (second < 123) & (ends - starts > 1)
+    name = capital & ~opens
+    opening = np.flatnonzero(capital & opens)
+    own = values + docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # a word of one text
+    inside, often = np.unique(own[name], return_counts=True)
+    if len(inside) and len(opening):
+        at = np.minimum(np.searchsorted(inside, own[opening]), len(inside) - 1)
+        both = inside[at] == own[opening]
+        opening, often = opening[both], often[at[both]]
+        lower = np.sort(own[(first >= 97) & (first < 123)])
+        uncapitalised = np.searchsorted(lower, own[opening], side="right") - np.searchsorted(lower, own[opening])
+        name[opening[often >= uncapitalised]] = True
+    return name
+
+
+def _folded(symbols: np.ndarray, values: np.ndarray, slots: np.ndarray, docs: np.ndarray, close: np.ndarray) -> Template:
+    """Numbers and names of several words ("1,200", "Mary Ann") as one placeholder each."""
+    more = np.zeros(len(symbols), dtype=bool)
+    more[1:] = close[1:] & (symbols[1:] == symbols[:-1]) & ((symbols[1:] == _NUMBER) | (symbols[1:] == _NAME)) & (docs[1:] == docs[:-1])
+    word = np.flatnonzero(~more)
+    own, later = values[word], np.flatnonzero(more)
+    into = np.searchsorted(word, later, side="right") - 1
+    np.add.at(own, into, values[later] * (2 * (later - word[into]) + 1).astype(np.uint64))
+    return Template(symbols[word], own, slots[word], docs[word], np.append(word, len(symbols)))
+
+
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[Template, Template, Template]:
+    """The template comes three times: with names as placeholders, with names as they
+    are, since a text whose capitals were changed shows its names in the wrong places,
+    and without placeholders."""
     starts, ends, docs = words(data, offsets, _WORD)
     if not len(starts):
         none = np.zeros(0, np.uint64)
-        return (none, none, none), none, docs
+        return (Template(none, none, none.astype(bool), docs, np.zeros(1, np.int64)),) * 3
     lower = lower_latin(data)
     values = span_hashes(lower, starts, ends)
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     opens = np.ones(len(starts), dtype=bool)
     opens[1:] = (stops[starts[1:]] > stops[ends[:-1]]) | (docs[1:] != docs[:-1])
-    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    number = (first >= 48) & (first < 58)
-    name = (first >= 65) & (first < 91) & (second >= 97) & (second < 123) & (ends - starts > 1) & ~opens
+    number = (data[starts] >= 48) & (data[starts] < 58)
+    name = _names(data, starts, ends, values, docs, opens)
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = number[:-1] & (docs[1:] == docs[:-1]) & np.isin(values[1:], _UNIT_HASHES)
     plain = values.copy()
     plain[number], plain[unit] = _NUMBER, _UNIT
-    return (np.where(name & ~unit, _NAME, plain), plain, values), values, docs
+    close = np.zeros(len(starts), dtype=bool)  # one character after the word before, on the same line
+    close[1:] = (starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] != 10)
+    slots = number | name | unit
+    return (_folded(np.where(name & ~unit, _NAME, plain), values, slots, docs, close), _folded(plain, values, slots, docs, close),
+            Template(values, values, slots, docs, np.arange(len(values) + 1)))
 
 
 def windows(symbols: np.ndarray, docs: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every window inside one text that is not mostly placeholders."""
+    """Hash and first symbol of every window inside one text that is not mostly placeholders."""
     n = len(symbols) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -95,10 +142,10 @@ def windows(symbols: np.ndarray, docs: np.ndarray, size: int = WINDOW) -> tuple[
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items: their words, and their windows in order of hash."""
+    """A block of benchmark items: their templates, and their windows in order of hash."""
 
     ids: np.ndarray
-    values: np.ndarray
+    templates: tuple[Template, ...]
     first: np.ndarray  # of each item's words; one more than there are items
     # By template and window size (the usual one, and those of shorter items):
     hashes: dict[tuple[int, int], np.ndarray]
@@ -107,54 +154,78 @@ class Items:
 
 def index_items(ids: list, texts: list[str | None]) -> Items:
     data, offsets = text_bytes(pa.array(texts, pa.string()))
-    templates, values, docs = template(data, offsets)
-    first = np.searchsorted(docs, np.arange(len(ids) + 1))
-    count = np.diff(first)
+    templates = template(data, offsets)
     hashes, places = {}, {}
-    for size in sorted({min(int(n), WINDOW) for n in count if n}):
-        for kind, symbols in enumerate(templates):
-            found, at = windows(symbols, docs, size)
-            own = (count[docs[at]] == size) | (size == WINDOW)
-            order = np.argsort(found[own], kind="stable")
+    for kind, own in enumerate(templates):
+        count = np.bincount(own.docs, minlength=len(ids))
+        for size in sorted({min(int(n), WINDOW) for n in np.unique(count) if n}):
+            found, at = windows(own.symbols, own.docs, size)
+            wanted = (count[own.docs[at]] == size) | (size == WINDOW)
+            order = np.argsort(found[wanted], kind="stable")
             if len(order):
-                hashes[kind, size], places[kind, size] = found[own][order], at[own][order]
-    return Items(np.array(ids), values, first, hashes, places)
+                hashes[kind, size], places[kind, size] = found[wanted][order], at[wanted][order]
+    return Items(np.array(ids), templates, np.searchsorted(templates[2].docs, np.arange(len(ids) + 1)), hashes, places)
+
+
+def _passage(hits: np.ndarray, templates: tuple[Template, ...], items: Items, low: int, high: int) -> tuple[int, int, int, float, bool] | None:
+    """What the windows of one item (words ``low`` to ``high``) cover together, if that is a leak:
+    first word, words, windows, slot consistency and whether word for word."""
+    covered, own, pairs = [], [], []
+    for kind in np.unique(hits[0]):
+        here, there = templates[kind], items.templates[kind]
+        _, at, place, size = hits[:4, hits[0] == kind]
+        steps = np.arange(size.max())
+        inside = steps < size[:, None]
+        symbols = np.unique(np.stack([(at[:, None] + steps)[inside], (place[:, None] + steps)[inside]]), axis=1)
+        for side, source, found in ((covered, here, symbols[0]), (own, there, symbols[1])):
+            side.extend(np.arange(a, b) for a, b in zip(source.word[found], source.word[found + 1]))
+        slots = symbols[:, here.slots[symbols[0]]]
+        pairs.append(np.stack([there.values[slots[1]], here.values[slots[0]]], axis=1))
+    covered, own, distinct = np.unique(np.concatenate(covered)), np.unique(np.concatenate(own)), np.unique(np.concatenate(pairs), axis=0)
+    # Words that the item repeats count as often as the document has them.
+    shared, total = min(len(covered), len(own)), high - low
+    if shared < min(LEAK_WORDS, total) and shared < LEAK_SHARE * total:
+        return None
+    consistent = len(np.unique(distinct[:, 0])) / len(distinct) if len(distinct) else 1.0
+    if consistent < CONSISTENT:
+        return None
+    return int(covered[0]), len(covered), len(np.unique(hits[4])), consistent, bool((distinct[:, 0] == distinct[:, 1]).all())
 
 
 def passages(data: np.ndarray, offsets: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int, int, float, bool]]:
     """Document, item, first word, words, shared windows, slot consistency and whether word for word."""
-    templates, values, docs = template(data, offsets)
-    doc_first = np.searchsorted(docs, np.arange(len(offsets)))
+    templates = template(data, offsets)
+    doc_first = np.searchsorted(templates[2].docs, np.arange(len(offsets)))
     found = []
     for (kind, size), known in items.hashes.items():
-        hashes, at = windows(templates[kind], docs, size)
+        hashes, at = windows(templates[kind].symbols, templates[kind].docs, size)
         low = np.searchsorted(known, hashes)
         hit = known[np.minimum(low, len(known) - 1)] == hashes
         low, at = low[hit], at[hit]
         many = np.searchsorted(known, known[low], side="right") - low
         place = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum()) if len(low) else low
-        found.append(np.stack([np.repeat(at, many), items.places[kind, size][place], np.full(len(place), size)]))
+        at, place = np.repeat(at, many), items.places[kind, size][place]
+        found.append(np.stack([np.full(len(at), kind), at, place, np.full(len(at), size), templates[kind].word[at], items.templates[kind].word[place]]))
     if not found or not sum(x.shape[1] for x in found):
         return
-    at, place, size = np.concatenate(found, axis=1)
-    item = np.searchsorted(items.first, place, side="right") - 1
-    order = np.lexsort((at, at - place, item, docs[at]))
-    at, place, size, item = at[order], place[order], size[order], item[order]
-    key = np.stack([docs[at], item, at - place])
-    cuts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0), [True])))
+    hits = np.concatenate(found, axis=1)
+    item = np.searchsorted(items.first, hits[5], side="right") - 1
+    doc, line = templates[2].docs[hits[4]], hits[4] - hits[5]
+    order = np.lexsort((hits[4], line, item, doc))
+    hits, item, doc, line = hits[:, order], item[order], doc[order], line[order]
+    # A value of more or fewer words moves what follows to a line nearby; a second copy of the item is further away.
+    total = np.diff(items.first)[item]
+    other = np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])))
+    moved = np.diff(line, prepend=line[0])
+    cuts = np.append(np.flatnonzero(other | (moved > np.minimum(SHIFT, total - 1))), len(line))
     for a, b in zip(cuts[:-1], cuts[1:]):
-        covered = np.unique((at[a:b, None] + np.arange(size[a])).ravel())
-        own = covered - (at[a] - place[a])
-        total = items.first[item[a] + 1] - items.first[item[a]]
-        if len(covered) < min(LEAK_WORDS, total) and len(covered) < LEAK_SHARE * total:
-            continue
-        slots = templates[0][covered] <= 13
-        pairs = np.stack([items.values[own[slots]], values[covered[slots]]], axis=1)
-        distinct = np.unique(pairs, axis=0)
-        consistent = len(np.unique(distinct[:, 0])) / len(distinct) if len(distinct) else 1.0
-        if consistent >= CONSISTENT:
-            doc = int(docs[at[a]])
-            yield doc, int(item[a]), int(covered[0] - doc_first[doc]), len(covered), len(np.unique(at[a:b])), consistent, bool((pairs[:, 0] == pairs[:, 1]).all())
+        low, high = items.first[item[a]], items.first[item[a] + 1]
+        leaks = [_passage(hits[:, a:b], templates, items, low, high)]
+        if leaks == [None] and line[a] != line[b - 1]:
+            parts = np.split(hits[:, a:b], np.flatnonzero(np.diff(line[a:b])) + 1, axis=1)
+            leaks = [_passage(part, templates, items, low, high) for part in parts]
+        for first, *rest in filter(None, leaks):
+            yield int(doc[a]), int(item[a]), int(first - doc_first[doc[a]]), *rest
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

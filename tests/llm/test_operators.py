@@ -194,6 +194,16 @@ def test_leaks_full_of_numbers(spark):
     assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found} == {(0, 0, True), (1, 1, True)}
 
 
+def test_leaks_with_values_of_other_lengths(spark):
+    tom = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?"
+    mill = "The old mill where Anna works grinds about 950 sacks of grain in every single week of a dry summer"
+    benchmark = spark.createDataFrame([(1, tom), (2, mill)], "item_id int, text string")
+    docs = [tom.replace("Tom", "Lisa"), tom.replace("Tom", "Mary Ann"), mill.replace("950", "1,200"), mill.replace("Anna", "Mary Ann").replace("950", "3.5"),
+            mill.replace("950", "nearly one thousand"), tom.replace("Tom", "Lisa", 1).replace("Tom", "Carl", 1)]
+    found = decontaminate.find_leaks(frame(spark, [f"{PASSAGE}. {d} {PASSAGE}" for d in docs]), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2)]
+
+
 def test_fingerprints(spark, texts):
     rows = fingerprints.fingerprint(frame(spark, texts)).collect()
     by_text: dict[str, set] = {}
