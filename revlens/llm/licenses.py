@@ -1,8 +1,11 @@
 """License notices in whole texts, found by an exact set-similarity join.
 
-A text block (a line) carries a notice when it holds at least ``threshold`` of
-the notice's distinct words.  Words are put in one global order, rarest in the
-corpus first.  Then three filters leave few blocks to compare in full:
+A text block carries a notice when it holds at least ``threshold`` of the
+notice's distinct words.  Blocks are lines and, as notices wrap, overlapping
+runs of words that cross lines: any place as long as the longest notice lies in
+one run.  Only texts that hold enough of a notice's words are cut into blocks.
+Words are put in one global order, rarest in the corpus first.  Then three
+filters leave few blocks to compare in full:
 
 * length: a block with fewer notice words than required cannot meet it;
 * prefix: a block that meets it holds one of the notice's rarest words,
@@ -19,6 +22,7 @@ Null and empty texts have no words, places or labels and score 0.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +36,7 @@ THRESHOLD = 0.9
 #: Phrases that name a license by themselves.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: One-line notices and their labels.
+#: Notices and their labels.
 NOTICES = (
     ("this work is licensed under the gnu general public license version 3", "gpl"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
@@ -71,8 +75,21 @@ def notice_matches(text: Column, order: Sequence[str], notices: Sequence[tuple[s
     ordered = [(sorted({rank[w] for w in text.split()}), label) for text, label in notices]
     required = [ceil(threshold * len(own) - 1e-9) for own, _ in ordered]
     all_words = _strings(order)
+    longest = max(len(text.split()) for text, _ in notices)
     # A block as the notice words it holds, rarest first (array_intersect keeps the order of its first argument).
-    blocks = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(all_words, _words(F.lower(line))))
+    held = lambda words: F.array_intersect(all_words, words)
+
+    def carries(whole: Column) -> Column:
+        return reduce(Column.__or__, (F.size(F.array_intersect(_strings([order[i] for i in own]), whole["held"])) >= need for (own, _), need in zip(ordered, required)))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(whole["words"]) / longest).cast("int"))
+        runs = F.transform(starts, lambda k: held(F.slice(whole["words"], k * longest + 1, F.lit(2 * longest))))
+        return F.concat(F.transform(F.split(text, "\n"), lambda line: held(_words(F.lower(line)))), runs)
+
+    # The text's words stand in an array of one, so that they are extracted once and not for every run.
+    wholes = F.transform(F.array(_words(F.lower(text))), lambda words: F.struct(words.alias("words"), held(words).alias("held")))
+    blocks = F.flatten(F.transform(F.filter(wholes, carries), cut))
     blocks = F.filter(blocks, lambda block: F.size(block) >= min(required))
 
     def found(block: Column) -> Column:

@@ -175,6 +175,15 @@ def test_license_notices(spark):
     assert found[4]["n_base"] == 0 and found[5]["first_word"] == 9000
 
 
+def test_wrapped_license_notices(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    narrow = bsd.replace(" * ", "").replace(" ", "\n")
+    docs = frame(spark, [mit, bsd, narrow, *(f"{PASSAGE} " * n + mit for n in range(1, 6)), mit.replace("\n", f"\n{PASSAGE} " * 4)])
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan(docs, licenses.word_order(docs)).collect()}
+    assert [found[i] for i in range(9)] == ["mit", "bsd", "bsd", *["mit"] * 5, ""]
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "If farmer Alice has 12 apples and gives 5 kg of them to Bob, how much fruit does Alice keep for the winter market?"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short one"), (4, "")], "item_id int, text string")
