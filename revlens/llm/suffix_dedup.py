@@ -12,6 +12,7 @@ sorted:
 2. The strings that share a remaining mark travel together as one suffix that
    starts with the marked gram.  Sampled splitters range-partition the suffixes
    by their leading bytes.
+   Of suffixes that are equal as a whole, each group of documents sends one.
 3. Each bucket first drops suffixes that are equal as a whole, then sorts the
    others' strings by multikey quicksort, eight bytes at a time, and marks all
    but those of the smallest id.  A gram can be so frequent that splitters fall
@@ -19,7 +20,8 @@ sorted:
    across the boundaries, one string for each bucket at most.
 
 Neither a passage in every document nor a hot source gathers rows in one task:
-documents are dealt by their id and suffixes by their text.
+documents are dealt by their id and suffixes by their text, and a bucket gets at
+most one copy of a suffix from each group of documents, however many hold it.
 
 Null texts are empty.  Rows without an id are neither compared nor cut, and
 rows of one id do not count as repeats of each other.
@@ -49,6 +51,9 @@ SORTED_STRINGS = 400_000
 #: Bytes of a mark that travel, besides what the bucket tells of it.
 MARK_BYTES = 5
 _PLACE_BITS = 24
+#: Stands for the gram's place where a record is a span that is known to repeat.
+SETTLED = -1
+_SUFFIX = {"ids": np.int64, "first": np.int32, "strings": np.int32, "gram": np.int32, "bytes": np.uint8}
 
 
 def suffixes(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -118,6 +123,27 @@ def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts[fresh], ends[np.append(np.flatnonzero(fresh)[1:] - 1, len(ends) - 1)]
 
 
+def _joined(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of many documents, joined where those of one document touch or overlap."""
+    if not len(doc_id):
+        return doc_id, start, end
+    place = np.argsort(doc_id, kind="stable")
+    doc_id, start, end = doc_id[place], start[place], end[place]
+    number = np.cumsum(np.concatenate(([0], doc_id[1:] != doc_id[:-1])))
+    wide = int(end.max()) + 1
+    start, end = _covered(number * wide + start, number * wide + end)
+    return doc_id[np.searchsorted(number, start // wide)], start % wide, end - start + start % wide
+
+
+def _copies(ids: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Which suffixes a document with a smaller id has too; ``whole`` names equal ones."""
+    order = np.lexsort((ids, whole))
+    head = np.flatnonzero(np.concatenate(([True], whole[order][1:] != whole[order][:-1])))
+    least = np.empty(len(ids), dtype=np.int64)
+    least[order] = np.repeat(ids[order][head], np.diff(np.append(head, len(ids))))
+    return ids > least
+
+
 def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
     """For each group of documents: ids and marks (their low half) that other documents have too."""
     buckets = groups // 4
@@ -221,6 +247,39 @@ def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def moving_suffixes(texts: pa.Table, marked: pa.Table, splitters: np.ndarray, groups: int, length: int = LENGTH) -> pa.Table:
+    """The suffixes of one group of documents whose marks repeat, by bucket."""
+    ids, marks = parcels.unpack([marked], {"ids": np.int64, "marks": np.uint32})
+    wanted = np.unique(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ marks)
+    out, found, at_byte = [], [], 0
+    if len(wanted) and len(texts):
+        texts = texts.combine_chunks()
+        doc_id = texts.column("doc_id").to_numpy(zero_copy_only=False)
+        for low, _, data, offsets in chunks(texts.column("text").chunk(0)):
+            first, strings, at, mark, doc = suffixes(data, offsets, length)
+            own = doc_id[low + doc]
+            asked = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ mark.astype(np.uint32)
+            hit = wanted[np.minimum(np.searchsorted(wanted, asked), len(wanted) - 1)] == asked
+            first, strings, at, doc, own = first[hit], strings[hit], at[hit], doc[hit], own[hit]
+            if len(first):
+                leading = _leading(data, offsets[doc + 1], at).reshape(-1).view(f"S{LEADING}")
+                whole = span_hashes(data, first, first + strings + length - 1) + (at - first).astype(np.uint64)
+                found.append((leading, own, (first - offsets[doc]).astype(np.int32), strings.astype(np.int32), (at - first).astype(np.int32), whole, first + at_byte, data))
+                at_byte += len(data)
+    if found:
+        leading, own, first, strings, gram, whole, start, data = map(np.concatenate, zip(*found))
+        # Copies are settled here: only their spans travel, without text and dealt by document.
+        gone = _copies(own, whole)
+        ids, low, high = _joined(own[gone], first[gone].astype(np.int64), first[gone] + strings[gone].astype(np.int64) + length - 1)
+        columns = {"ids": ids, "first": low.astype(np.int32), "strings": (high - low).astype(np.int32), "gram": np.full(len(ids), SETTLED, np.int32)}
+        out.extend(parcels.pack("bucket", ids % (groups // 4), columns, ("bytes", data, low, np.zeros(len(ids), np.int64))))
+        order = np.flatnonzero(~gone)
+        order = order[np.argsort(leading[order], kind="stable")]  # neighbours look alike and pack well
+        columns = {"ids": own[order], "first": first[order], "strings": strings[order], "gram": gram[order]}
+        out.extend(parcels.pack("bucket", np.searchsorted(splitters, leading[order], side="right"), columns, ("bytes", data, start[order], strings[order].astype(np.int64) + length - 1)))
+    return pa.Table.from_batches(out) if out else pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in _SUFFIX)]).empty_table()
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """All rows and columns of ``docs`` with ``spans`` (start and end bytes of what
     repeats, in order, none touching another), ``n_bytes`` and ``kept``, the other bytes.
@@ -234,37 +293,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     part = F.coalesce(F.pmod(F.col("doc_id"), F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
     splitters = _splitters(own_ids, groups // 4, length)
     boundary_grams = np.unique(np.array([x.ljust(LEADING, b"\0")[:GRAM] for x in splitters.tolist()], dtype=f"S{GRAM}"))
-    kinds = {"ids": np.int64, "first": np.int32, "strings": np.int32, "gram": np.int32, "bytes": np.uint8}
 
     def taken(texts: pa.Table, marked: pa.Table) -> pa.Table:
-        """The suffixes of one group of documents whose marks repeat, by bucket."""
-        ids, marks = parcels.unpack([marked], {"ids": np.int64, "marks": np.uint32})
-        wanted = np.unique(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ marks)
-        out, found, at_byte = [], [], 0
-        if len(wanted) and len(texts):
-            texts = texts.combine_chunks()
-            doc_id = texts.column("doc_id").to_numpy(zero_copy_only=False)
-            for low, _, data, offsets in chunks(texts.column("text").chunk(0)):
-                first, strings, at, mark, doc = suffixes(data, offsets, length)
-                own = doc_id[low + doc]
-                asked = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ mark.astype(np.uint32)
-                hit = wanted[np.minimum(np.searchsorted(wanted, asked), len(wanted) - 1)] == asked
-                first, strings, at, doc, own = first[hit], strings[hit], at[hit], doc[hit], own[hit]
-                if len(first):
-                    leading = _leading(data, offsets[doc + 1], at).reshape(-1).view(f"S{LEADING}")
-                    found.append((leading, own, (first - offsets[doc]).astype(np.int32), strings.astype(np.int32), (at - first).astype(np.int32), first + at_byte, data))
-                    at_byte += len(data)
-        if found:
-            leading, own, first, strings, gram, start, data = map(np.concatenate, zip(*found))
-            order = np.argsort(leading, kind="stable")  # neighbours look alike and pack well
-            columns = {"ids": own[order], "first": first[order], "strings": strings[order], "gram": gram[order]}
-            out.extend(parcels.pack("bucket", np.searchsorted(splitters, leading[order], side="right"), columns, ("bytes", data, start[order], strings[order].astype(np.int64) + length - 1)))
-        return pa.Table.from_batches(out) if out else pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in kinds)]).empty_table()
+        return moving_suffixes(texts, marked, splitters, groups, length)
+
+    def sent(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+        doc_id, start, end = _joined(doc_id, start, end)
+        for batch in parcels.pack("part", doc_id % groups, {"ids": doc_id, "starts": start.astype(np.int32), "ends": end.astype(np.int32)}):
+            yield pa.RecordBatch.from_pydict({**{n: batch.column(n) for n in batch.schema.names}, "string": pa.nulls(batch.num_rows, pa.binary()), "doc_id": pa.nulls(batch.num_rows, pa.int64()), "start": pa.nulls(batch.num_rows, pa.int64())})
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans that repeat, by group of documents, and strings to compare across boundaries."""
-        ids, first, strings, gram, data = parcels.unpack(batches, kinds, text="bytes")
+        ids, first, strings, gram, data = parcels.unpack(batches, _SUFFIX, text="bytes")
+        settled = gram == SETTLED
+        out_ids, out_start = [ids[settled]], [first[settled].astype(np.int64)]
+        out_end = [out_start[0] + strings[settled]]
+        ids, first, strings, gram = (x[~settled] for x in (ids, first, strings, gram))
         if not len(ids):
+            yield from sent(out_ids[0], out_start[0], out_end[0])
             return
         size = strings.astype(np.int64) + length - 1
         at = np.cumsum(size) - size
@@ -276,12 +322,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             part_ = data[at[low] : at[high - 1] + size[high - 1]]
             whole[low:high] = span_hashes(part_, at[low:high] - at[low], at[low:high] - at[low] + size[low:high]) + gram[low:high].astype(np.uint64)
             low = high
-        order = np.lexsort((ids, whole))
-        head = np.flatnonzero(np.concatenate(([True], whole[order][1:] != whole[order][:-1])))
-        least = np.empty(len(ids), dtype=np.int64)
-        least[order] = np.repeat(ids[order][head], np.diff(np.append(head, len(ids))))
-        gone = ids > least
-        out_ids, out_start, out_end = [ids[gone]], [first[gone].astype(np.int64)], [first[gone] + size[gone]]
+        gone = _copies(ids, whole)
+        out_ids.append(ids[gone])
+        out_start.append(first[gone].astype(np.int64))
+        out_end.append(first[gone] + size[gone])
         # What stays meets the other suffixes that start with the same gram.
         kept = np.flatnonzero(~gone)
         grams = np.ascontiguousarray(data[(at[kept] + gram[kept])[:, None] + np.arange(GRAM)]).reshape(-1).view(f"S{GRAM}")
@@ -319,21 +363,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 text = pa.array([data[p : p + length].tobytes() for p in places[own]], pa.binary())
                 yield pa.RecordBatch.from_pydict({"part": pa.nulls(n, pa.int32()), **{c: pa.nulls(n, pa.binary()) for c in ("ids", "starts", "ends")},
                                                   "string": text, "doc_id": pa.array(ids[row[own]]), "start": pa.array(first[row[own]].astype(np.int64) + within[own])})
-        doc_id, start, end = np.concatenate(out_ids), np.concatenate(out_start), np.concatenate(out_end)
-        # Join overlapping spans of a document before they travel.
-        place = np.argsort(doc_id, kind="stable")
-        doc_id, start, end = doc_id[place], start[place], end[place]
-        number = np.cumsum(np.concatenate(([0], doc_id[1:] != doc_id[:-1]))) if len(doc_id) else doc_id
-        wide = int(end.max()) + 1 if len(end) else 1
-        start, end = _covered(number * wide + start, number * wide + end)
-        if len(start):
-            doc_id = doc_id[np.searchsorted(number, start // wide)]
-            for batch in parcels.pack("part", doc_id % groups, {"ids": doc_id, "starts": (start % wide).astype(np.int32), "ends": (end - start + start % wide).astype(np.int32)}):
-                yield pa.RecordBatch.from_pydict({**{n: batch.column(n) for n in batch.schema.names}, "string": pa.nulls(batch.num_rows, pa.binary()), "doc_id": pa.nulls(batch.num_rows, pa.int64()), "start": pa.nulls(batch.num_rows, pa.int64())})
+        yield from sent(np.concatenate(out_ids), np.concatenate(out_start), np.concatenate(out_end))
 
     texts = own_ids.withColumn("part", part)
     marked = _repeated_marks(own_ids, groups, length)
-    moved = texts.groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(taken, parcels.ddl("bucket", kinds))
+    moved = texts.groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(taken, parcels.ddl("bucket", _SUFFIX))
     found = moved.repartition("bucket").mapInArrow(compared, "part int, ids binary, starts binary, ends binary, string binary, doc_id long, start long").checkpoint()
     across = found.where("string is not null").withColumn("least", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > least")
     late = across.select(F.pmod("doc_id", F.lit(groups)).cast("int").alias("part"), *(F.lit(None).cast("binary").alias(c) for c in ("ids", "starts", "ends")), "doc_id", "start")

@@ -9,11 +9,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, fingerprints, langid, licenses, near_duplicates, ngram_trie, packing, suffix_dedup, toxicity, urls
+from revlens.llm import decontaminate, fingerprints, langid, licenses, near_duplicates, ngram_trie, packing, parcels, suffix_dedup, toxicity, urls
 from revlens.llm.components import components
+from revlens.llm.texts import text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, score string, spans string, n_words string, component_id string, length string"
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards brew a very strange potion tonight"
@@ -56,6 +58,17 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert all(r["n_bytes"] - sum(s["end"] - s["start"] for s in r["spans"]) == len(r["kept"]) for r in found)
 
 
+def test_copies_of_a_passage_travel_once():
+    def text_sent(copies):
+        texts = pa.table({"doc_id": np.arange(copies), "text": [PASSAGE] * copies})
+        *_, mark, doc = suffix_dedup.suffixes(*text_bytes(pa.array([PASSAGE] * copies)))
+        marked = pa.Table.from_batches(parcels.pack("part", doc * 0, {"ids": doc, "marks": mark.astype(np.uint32)}))
+        moved = suffix_dedup.moving_suffixes(texts, marked, np.array([], dtype="S24"), 8)
+        return len(parcels.unpack([moved], {"bytes": np.uint8}, text="bytes")[0])
+
+    assert text_sent(500) == text_sent(1) > 0
+
+
 def test_whole_characters_leave_valid_text(spark):
     repeated = "é" * 60
     rows = suffix_dedup.remove_repeats(frame(spark, [repeated, "a" + repeated + "ü"]), length=51, whole_characters=True).collect()
