@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, langid, licenses, near_duplicates, ngram_trie, packing, suffix_dedup, toxicity, urls
+from revlens.llm import decontaminate, exact_dedup, langid, licenses, near_duplicates, ngram_trie, packing, suffix_dedup, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(5) == 1
     return ngram_trie.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have equal texts, and which one of them stays."""
+    return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
