@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import calendar_columns, date_key, repo_full_name, split_repo_name, synthetic_repo_id
@@ -163,33 +163,55 @@ def build_dim_users(
 
 
 def given_logins(authors: DataFrame, reviewers: DataFrame, order: list[str]) -> DataFrame:
-    """The login that one landing run gives each user id.
+    """The login that each landing run (``run_id``) gives each user id.
 
     Authors come before reviewers, each in ``order``.  The first record of a
-    login decides its id; of two logins with one id the later wins."""
+    login in a run decides its id; of two logins with one id the later wins."""
     place = F.struct(*order)
-    both = authors.select("login", "user_id", F.lit(0).alias("rank"), place.alias("place")).unionByName(
-        reviewers.select("login", "user_id", F.lit(1).alias("rank"), place.alias("place")))
-    first = keep_first(both.where(F.col("login").isNotNull()), ["login"], [F.col("rank"), F.col("place")])
-    last = keep_first(first.where(F.col("user_id").isNotNull()), ["user_id"], [F.col("rank").desc(), F.col("place").desc()])
-    return last.select("user_id", "login")
+    both = authors.select("run_id", "login", "user_id", F.lit(0).alias("rank"), place.alias("place")).unionByName(
+        reviewers.select("run_id", "login", "user_id", F.lit(1).alias("rank"), place.alias("place")))
+    first = keep_first(both.where(F.col("login").isNotNull()), ["run_id", "login"], [F.col("rank"), F.col("place")])
+    last = keep_first(first.where(F.col("user_id").isNotNull()), ["run_id", "user_id"], [F.col("rank").desc(), F.col("place").desc()])
+    return last.select("run_id", "user_id", "login")
 
 
 def apply_logins(dim_users: DataFrame, given: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The user dimension after ids have been given logins.
+    """The user dimension after runs, in order, have given ids their logins.
 
     New ids get keys, known ids keep theirs and may change login.  A login
     belongs to one id: any other that had it keeps its row with a null login.
     An id with a new login takes that account's type, name and avatar; a null
-    name or avatar keeps the former value."""
+    name or avatar keeps the former value.
+
+    All runs are applied at once: who held a login last follows from the order
+    of its runs, and whether an id's login was new from the runs before."""
+    order = F.asc_nulls_first("run_id")
+    by_id, by_login = Window.partitionBy("user_id").orderBy(order), Window.partitionBy("login").orderBy(order)
+    stored = dim_users.select("user_id", F.col("login").alias("stored_login"))
+    gifts = given.withColumns({
+        "place": F.row_number().over(by_id), "former_login": F.lag("login").over(by_id),
+        "former_holder": F.lag("user_id").over(by_login), "next_holder": F.lead("user_id").over(by_login),
+    }).join(stored, "user_id", "left")
+    first = F.col("place") == 1
+    held = F.when(first, F.col("stored_login")).otherwise(F.col("former_login")).eqNullSafe(F.col("login"))
+    # It still held the login if nobody else was given it in between.
+    still = F.when(first, F.col("former_holder").isNull()).otherwise(F.col("former_holder") == F.col("user_id"))
     acc = accounts.select("login", F.coalesce("type", F.lit("User")).alias("a_type"), F.col("name").alias("a_name"), F.col("avatar_url").alias("a_avatar"))
-    source = given.join(acc, "login", "left").select("user_id", F.col("login").alias("g_login"), "a_type", "a_name", "a_avatar")
-    taken = given.select("login", F.lit(True).alias("taken"))
+    gifts = gifts.withColumn("new", ~(held & F.coalesce(still, F.lit(False)))).join(acc, "login", "left")
+
+    def last(value: str, when: Column) -> Column:
+        return F.max_by(F.when(when, F.col(value)), F.when(when, F.col("place")))
+
+    source = gifts.groupBy("user_id").agg(
+        F.max_by(F.struct(F.when(F.col("next_holder").isNull(), F.col("login")).alias("login")), "place").getField("login").alias("g_login"),
+        F.max("new").alias("moved"), last("a_type", F.col("new")).alias("a_type"),
+        last("a_name", F.col("new") & F.col("a_name").isNotNull()).alias("a_name"), last("a_avatar", F.col("new") & F.col("a_avatar").isNotNull()).alias("a_avatar"))
+    taken = given.select("login").distinct().withColumn("taken", F.lit(True))
     known = dim_users.join(taken, "login", "left").join(source, "user_id", "left")
-    moved = F.col("g_login").isNotNull() & ~F.col("g_login").eqNullSafe(F.col("login"))
+    moved = F.coalesce("moved", F.lit(False))
     kept = known.select(
         "user_key", "user_id",
-        F.when(F.col("g_login").isNotNull(), F.col("g_login")).when(F.col("taken"), F.lit(None)).otherwise(F.col("login")).alias("login"),
+        F.when(F.col("moved").isNotNull(), F.col("g_login")).when(F.col("taken").isNull(), F.col("login")).alias("login"),
         F.when(moved, F.coalesce("a_name", "display_name")).otherwise(F.col("display_name")).alias("display_name"),
         F.when(moved, F.coalesce("a_avatar", "avatar_url")).otherwise(F.col("avatar_url")).alias("avatar_url"),
         F.when(moved, F.coalesce("a_type", F.lit("User"))).otherwise(F.col("user_type")).alias("user_type"),

@@ -8,6 +8,7 @@ loaded rows into the existing fact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,13 +38,13 @@ FACT_PR_COLUMNS = [
     "files_changed", "commits_count", "comments_count", "review_comments_count",
     "cycle_time_hours", "is_reviewed", "merge_method",
 ]
-PR_INSERT_ONLY = ["author_key", "date_key", "pr_number", "title", "created_at"]
+PR_INSERT_ONLY = ["author_key", "author_login", "date_key", "pr_number", "title", "created_at"]
 
 FACT_REVIEW_COLUMNS = [
     "review_key", "review_id", "pr_key", "pr_id", "reviewer_key", "date_key", "review_state",
     "submitted_at", "response_time_hours", "comments_count", "is_first_review",
 ]
-REVIEW_INSERT_ONLY = ["pr_key", "reviewer_key", "date_key", "submitted_at"]
+REVIEW_INSERT_ONLY = ["pr_key", "reviewer_key", "reviewer_login", "date_key", "submitted_at"]
 
 FACT_DAILY_COLUMNS = [
     "metric_key", "repo_key", "repo_full_name", "date_key", "open_prs", "merged_prs",
@@ -52,6 +53,11 @@ FACT_DAILY_COLUMNS = [
 ]
 
 
+# The facts also keep the login that each user key was looked up by.
+STORED_PR_COLUMNS = [*FACT_PR_COLUMNS, "author_login"]
+STORED_REVIEW_COLUMNS = [*FACT_REVIEW_COLUMNS, "reviewer_login"]
+
+
 @dataclass
 class LoadResult:
     """A fact load: the merged fact, quarantined rows with a ``reason`` and
@@ -62,6 +68,24 @@ class LoadResult:
     skipped: DataFrame
 
 
+#: Stores a table and returns it read back; by default it stays a plan.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def as_planned(df: DataFrame) -> DataFrame:
+    return df
+
+
+def judged(candidates: DataFrame, key: str, missing: str, rules: Column, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid, rejected and skipped rows; the last two have a ``reason``.
+
+    Each candidate is judged once and kept, so the joins that found its keys run
+    once for the three outputs."""
+    unknown = F.col(key).isNull()
+    rows = keep(candidates.withColumn("reason", F.when(unknown, F.lit(missing)).otherwise(rules)))
+    return rows.where(F.col("reason").isNull()), rows.where(~unknown & F.col("reason").isNotNull()), rows.where(unknown)
+
+
 def reasons(*rules: tuple[str, Column]) -> Column:
     """The names of the rules whose condition is true, joined by ``;``; null
     when none fires (a null condition does not fire)."""
@@ -176,6 +200,7 @@ def load_fact_pull_requests(
     dim_repositories: DataFrame,
     dim_users: DataFrame,
     existing: DataFrame | None = None,
+    keep: Keep = as_planned,
 ) -> LoadResult:
     """Load clean PRs into the PR fact, one row per PR id.
 
@@ -186,17 +211,14 @@ def load_fact_pull_requests(
     overwritten, nulls included.
     """
     staged = resolve_repo_key(with_pr_state(clean_prs), dim_repositories)
-    skipped = staged.where(F.col("repo_key").isNull()).withColumn("reason", F.lit("repo_not_found"))
-    checked = staged.where(F.col("repo_key").isNotNull()).withColumn("reason", pr_rejection_reason())
-    rejected = checked.where(F.col("reason").isNotNull())
-    rows = collapse_pr_rows(checked.where(F.col("reason").isNull()))
+    valid, rejected, skipped = judged(staged, "repo_key", "repo_not_found", pr_rejection_reason(), keep)
+    rows = collapse_pr_rows(valid)
     source = (
         resolve_user_key(rows, dim_users, "author_login", "author_key")
-        .drop("author_login")
         .withColumn("pr_key", F.col("pr_id"))
     )
     table = upsert(existing, source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
-    return LoadResult(table.select(*FACT_PR_COLUMNS), rejected, skipped)
+    return LoadResult(table.select(*STORED_PR_COLUMNS), rejected, skipped)
 
 
 def review_rejection_reason() -> Column:
@@ -241,6 +263,7 @@ def load_fact_reviews(
     fact_prs: DataFrame,
     dim_users: DataFrame,
     existing: DataFrame | None = None,
+    keep: Keep = as_planned,
 ) -> LoadResult:
     """Load clean reviews into the review fact, one row per review id.
 
@@ -249,15 +272,13 @@ def load_fact_reviews(
     key, date key and submission time keep their stored values.
     """
     staged = resolve_pr_key(clean_reviews, fact_prs)
-    skipped = staged.where(F.col("pr_key").isNull()).withColumn("reason", F.lit("pr_not_found"))
-    checked = staged.where(F.col("pr_key").isNotNull()).withColumn("reason", review_rejection_reason())
-    rejected = checked.where(F.col("reason").isNotNull())
-    valid = checked.where(F.col("reason").isNull())
+    valid, rejected, skipped = judged(staged, "pr_key", "pr_not_found", review_rejection_reason(), keep)
     rows = resolve_user_key(valid, dim_users, "reviewer_login", "reviewer_key").select(
         "review_id",
         "pr_key",
         F.col("fact_pr_id").alias("pr_id"),
         "reviewer_key",
+        "reviewer_login",
         "date_key",
         "review_state",
         "submitted_at",
@@ -267,7 +288,7 @@ def load_fact_reviews(
     )
     rows = rows.withColumn("review_key", F.col("review_id"))
     table = upsert(existing, rows, ["review_id"], insert_only=["review_key", *REVIEW_INSERT_ONLY])
-    return LoadResult(table.select(*FACT_REVIEW_COLUMNS), rejected, skipped)
+    return LoadResult(table.select(*STORED_REVIEW_COLUMNS), rejected, skipped)
 
 
 def daily_groups(prs: DataFrame) -> DataFrame:
@@ -300,6 +321,7 @@ def load_fact_daily_metrics(
     clean_prs: DataFrame,
     dim_repositories: DataFrame,
     existing: DataFrame | None = None,
+    keep: Keep = as_planned,
 ) -> LoadResult:
     """Load per-repository, per-creation-day PR counts into the daily fact.
 
@@ -309,17 +331,13 @@ def load_fact_daily_metrics(
     and null) and leaves other rows alone.
     """
     groups = resolve_repo_key(daily_groups(clean_prs), dim_repositories)
-    skipped = groups.where(F.col("repo_key").isNull()).withColumn("reason", F.lit("repo_not_found"))
-    checked = groups.where(F.col("repo_key").isNotNull()).withColumn(
-        "reason",
-        reasons(
-            ("date_key_null", F.col("date_key").isNull()),
-            ("date_outside_calendar", ~date_key_in_calendar("date_key")),
-            ("total_commits_out_of_range", ~F.col("total_commits").between(INT_MIN, INT_MAX)),
-        ),
+    rules = reasons(
+        ("date_key_null", F.col("date_key").isNull()),
+        ("date_outside_calendar", ~date_key_in_calendar("date_key")),
+        ("total_commits_out_of_range", ~F.col("total_commits").between(INT_MIN, INT_MAX)),
     )
-    rejected = checked.where(F.col("reason").isNotNull())
-    rows = checked.where(F.col("reason").isNull()).select(
+    valid, rejected, skipped = judged(groups, "repo_key", "repo_not_found", rules, keep)
+    rows = valid.select(
         "repo_key",
         "repo_full_name",
         "date_key",

@@ -11,11 +11,13 @@ executor cost one stage rather than the whole load.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import quality
+from revlens.operators.clean import clean_reviews as clean_review_rows
 from revlens.operators.dimensions import (
     DIM_REPOSITORY_COLUMNS,
     DIM_USER_COLUMNS,
@@ -41,10 +43,11 @@ from revlens.session import new_run_dir
 from revlens.sources.staging import (
     STAGED_PR_COLUMNS,
     STAGED_REVIEW_COLUMNS,
+    run_part,
     stage_pull_requests,
     stage_reviews,
 )
-from revlens.sources.store import TableStore
+from revlens.sources.store import TableStore, Version, month_part
 
 WAREHOUSE_TABLES = list(WAREHOUSE_SCHEMAS)
 CLEARED_TABLES = ["dim_repositories", "dim_users", "fact_pull_requests", "fact_reviews",
@@ -91,9 +94,15 @@ class FullLoad:
     summary: DataFrame
     checks: DataFrame
     published: bool
+    row_counts: dict[str, int]
 
 
-def table_checks(tables: dict[str, DataFrame], unique: dict[str, list[list[str]]]) -> DataFrame:
+def counts_frame(spark: SparkSession, counts: dict[str, int], name: str, value: str) -> DataFrame:
+    """Counts that were taken while the tables were written, as a table."""
+    return spark.createDataFrame(list(counts.items()), f"{name} string, {value} long")
+
+
+def table_checks(tables: dict[str, DataFrame], counts: dict[str, int], unique: dict[str, list[list[str]]]) -> DataFrame:
     """Per built table: rows, broken column rules, repeated keys and references
     without a match.  A table that was not built counts as empty."""
     spark = next(iter(tables.values())).sparkSession
@@ -101,8 +110,7 @@ def table_checks(tables: dict[str, DataFrame], unique: dict[str, list[list[str]]
     prs, reviews, daily = built["fact_pull_requests"], built["fact_reviews"], built["fact_daily_repo_metrics"]
     none = lambda name: F.lit(0).cast("long").alias(name)
     one = F.count(F.lit(1))
-    parts = [df.agg(one.alias("row_count")).select(F.lit(n).alias("table_name"), "row_count", none("row_violations"), none("duplicate_keys"), none("missing_references"))
-             for n, df in tables.items()]
+    parts = [counts_frame(spark, {n: counts[n] for n in tables}, "table_name", "row_count").select("*", none("row_violations"), none("duplicate_keys"), none("missing_references"))]
     rules = quality.check_row_constraints(prs, reviews, daily, built["dim_repositories"], built["dim_users"])
     parts.append(rules.groupBy("table_name").agg(one.alias("n")).select("table_name", none("row_count"), F.col("n").alias("row_violations"), none("duplicate_keys"), none("missing_references")))
     keys = quality.check_unique_keys(tables, {k: unique[k] for k in tables})
@@ -153,63 +161,57 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     """
     wanted = _with_dependencies(only or WAREHOUSE_TABLES)
     store = TableStore(spark, warehouse)
-    # Tables this run rebuilds are created by their first version below.
-    for name, ddl in WAREHOUSE_SCHEMAS.items():
-        if name not in wanted:
-            store.create_if_missing(name, ddl)
     ws = Workspace(spark, folder, loaded_at=loaded_at)
     t = ws.tables
 
-    written: dict[str, str] = {}
+    # All that the run writes; nothing of it is visible before the one publish at the end.
+    written: dict[str, Version] = {}
     tables: dict[str, DataFrame] = {}
 
-    def stage(name: str, df: DataFrame, **kw) -> DataFrame:
+    def aside(name: str, df: DataFrame) -> DataFrame:
+        written[name] = store.write(name, df)
+        return store.read_version(written[name])
+
+    def stage(name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         if name.startswith("fact_"):
-            written[name] = store.write_monthly(name, df, whole=True, **kw)
+            written[name] = store.write_parts(name, df, month_part(), sort_by)
         else:
-            written[name] = store.write(name, df, **kw)
+            written[name] = store.write(name, df)
         tables[name] = store.read_version(written[name])
         return tables[name]
 
+    for name, ddl in WAREHOUSE_SCHEMAS.items():
+        if name not in wanted and not store.exists(name):
+            aside(name, spark.createDataFrame([], ddl))
     if "dim_date" in wanted:
         stage("dim_date", insert_missing_dates(store.read("dim_date"), build_dim_date(spark)))
-    needs_prs = {"fact_pull_requests", "fact_daily_repo_metrics"} & wanted
-    aside: list[str] = []  # published with the tables, once all checks pass
-
-    def keep_aside(name: str, df: DataFrame) -> DataFrame:
-        aside.append(store.write(name, df))
-        return store.read_version(aside[-1])
-
-    clean_prs = keep_aside("clean_pull_requests", ws.clean_prs) if needs_prs else None
-    clean_reviews = keep_aside("clean_reviews", ws.clean_reviews) if "fact_reviews" in wanted else None
+    needs_prs = {"fact_pull_requests", "fact_reviews", "fact_daily_repo_metrics"} & wanted
+    clean_prs = aside("clean_pull_requests", ws.clean_prs) if needs_prs else None
+    clean_reviews = aside("clean_reviews", clean_review_rows(ws.review_feed, clean_prs)) if "fact_reviews" in wanted else None
     # Cleared tables are rebuilt with no previous rows.
     if "dim_repositories" in wanted:
         stage("dim_repositories", build_dim_repositories(t.pr_records, t.repo_metadata, None, loaded_at))
     if "dim_users" in wanted:
         stage("dim_users", build_dim_users(t.pr_records, t.review_records, t.accounts, None, loaded_at))
     quarantines = []
+
+    def load_fact(name: str, load, rows: DataFrame, *dims: str, key: str, sort_by: list[str]) -> None:
+        loaded = load(rows, *[tables[d] for d in dims], keep=lambda df: aside(f"judged_{name}", df))
+        stage(name, loaded.table, sort_by)
+        quarantines.append(quarantine_rows(loaded, name, key))
+
     if "fact_pull_requests" in wanted:
-        pr_load = load_fact_pull_requests(clean_prs, tables["dim_repositories"], tables["dim_users"])
-        stage("fact_pull_requests", pr_load.table, sort_by=["repo_key", "date_key"])
-        quarantines.append(quarantine_rows(pr_load, "fact_pull_requests", "pr_id"))
+        load_fact("fact_pull_requests", load_fact_pull_requests, clean_prs, "dim_repositories", "dim_users", key="pr_id", sort_by=["repo_key", "date_key"])
     if "fact_reviews" in wanted:
-        review_load = load_fact_reviews(clean_reviews, tables["fact_pull_requests"], tables["dim_users"])
-        stage("fact_reviews", review_load.table, sort_by=["date_key"])
-        quarantines.append(quarantine_rows(review_load, "fact_reviews", "review_id"))
+        load_fact("fact_reviews", load_fact_reviews, clean_reviews, "fact_pull_requests", "dim_users", key="review_id", sort_by=["date_key"])
     if "fact_daily_repo_metrics" in wanted:
-        daily_load = load_fact_daily_metrics(clean_prs, tables["dim_repositories"])
-        stage("fact_daily_repo_metrics", daily_load.table, sort_by=["repo_key", "date_key"])
-        quarantines.append(quarantine_rows(daily_load, "fact_daily_repo_metrics", "repo_full_name"))
-
-    quarantine = None
-    if quarantines:
-        stacked = quarantines[0]
-        for q in quarantines[1:]:
-            stacked = stacked.unionByName(q)
-        quarantine = keep_aside("quarantine", stacked)
+        load_fact("fact_daily_repo_metrics", load_fact_daily_metrics, clean_prs, "dim_repositories", key="repo_full_name", sort_by=["repo_key", "date_key"])
+
+    quarantine = aside("quarantine", reduce(DataFrame.unionByName, quarantines)) if quarantines else None
     dropped = dropped_user_logins(t.pr_records, t.review_records)
 
-    checks = table_checks(tables, TABLE_KEYS if on_fault == "keep" else PUBLISH_KEYS)
+    counts = {name: version.rows for name, version in written.items()}
+    checks = table_checks(tables, counts, TABLE_KEYS if on_fault == "keep" else PUBLISH_KEYS)
     failed = checks.where("row_violations + duplicate_keys + missing_references > 0") if strict_keys else checks.limit(0)
     faults = failed.select("table_name").collect()
     if strict and clean_prs is not None and clean_reviews is not None:
@@ -219,52 +221,54 @@ def full_load_job(spark: SparkSession, folder: str, warehouse: str, loaded_at: s
     if not published and on_fault == "raise":
         raise PublishError(f"built tables break their constraints; nothing was published: {faults[:6]}")
     if published:
-        for path in [*aside, *written.values()]:
-            store.publish(path)
-    if set(WAREHOUSE_TABLES) <= set(tables):
-        register_views(spark, tables)
+        store.publish(*written.values())
+        if set(WAREHOUSE_TABLES) <= set(tables):
+            register_views(spark, tables)
 
-    summary = _summary(tables, quarantine, dropped)
-    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary, checks, published)
+    summary = _summary(spark, {n: counts[n] for n in tables}, quarantine, dropped if "dim_users" in tables else None)
+    return FullLoad(tables, clean_prs, clean_reviews, quarantine, dropped, summary, checks, published, counts)
 
 
-def _summary(tables: dict[str, DataFrame], quarantine: DataFrame | None, dropped: DataFrame) -> DataFrame:
+def _summary(spark: SparkSession, counts: dict[str, int], quarantine: DataFrame | None, dropped: DataFrame | None) -> DataFrame:
     """One row per built table: rows written and rows rejected or skipped
     (for the user dimension, the logins dropped for a null id)."""
-    def counted(df: DataFrame, name, written: bool) -> DataFrame:
-        n = F.count(F.lit(1))
-        return df.agg(n.alias("n")).select(
-            F.lit(name).alias("table_name"),
-            (F.col("n") if written else F.lit(0).cast("long")).alias("rows_written"),
-            (F.lit(0).cast("long") if written else F.col("n")).alias("rows_rejected"),
-        )
-
-    built = [n for n in WAREHOUSE_TABLES if n in tables]
-    parts = [counted(tables[n], n, True) for n in built]
+    none, n = F.lit(0).cast("long"), F.count(F.lit(1))
+    parts = [counts_frame(spark, counts, "table_name", "rows_written").withColumn("rows_rejected", none)]
     if quarantine is not None:
-        parts.append(
-            quarantine.groupBy("table_name").agg(
-                F.lit(0).cast("long").alias("rows_written"), F.count(F.lit(1)).alias("rows_rejected")
-            )
-        )
-    if "dim_users" in tables:
-        parts.append(counted(dropped, "dim_users", False))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return (
-        stacked.where(F.col("table_name").isin(*built))
-        .groupBy("table_name")
-        .agg(F.sum("rows_written").alias("rows_written"), F.sum("rows_rejected").alias("rows_rejected"))
-    )
+        parts.append(quarantine.groupBy("table_name").agg(none.alias("rows_written"), n.alias("rows_rejected")))
+    if dropped is not None:
+        parts.append(dropped.agg(n.alias("rows_rejected")).select(F.lit("dim_users").alias("table_name"), none.alias("rows_written"), "rows_rejected"))
+    stacked = reduce(DataFrame.unionByName, parts)
+    return stacked.where(F.col("table_name").isin(*counts)).groupBy("table_name").agg(F.sum("rows_written").alias("rows_written"), F.sum("rows_rejected").alias("rows_rejected"))
+
+
+def _stage(store: TableStore, name: str, rows: DataFrame, key: list[str], *aside: Version) -> DataFrame:
+    """Bring a staging table up to date with the latest landing of each key.
+
+    The table is kept in parts by run.  Only runs that lose or gain a row are
+    written; landings that are staged already change nothing."""
+    staged = store.read(name)
+    if staged is None:
+        version = store.write_parts(name, rows, run_part(), ["_seq"])
+    else:
+        own = F.struct(*key).alias("own")  # null ids are equal too
+        known = staged.select(own, F.col("_seq").alias("known"))
+        later = F.col("known").isNull() | (F.col("_seq") > F.col("known"))
+        fresh = store.read_version(store.write(f"{name}_fresh", rows.withColumn("own", own).join(known, "own", "left").where(later).drop("own", "known")))
+        landed = fresh.select(own)
+        outdated = staged.withColumn("own", own).join(landed, "own", "left_semi")
+        runs = [r[0] for r in fresh.select(run_part()).union(outdated.select(run_part())).distinct().collect()]
+        kept = store.read(name, parts=runs).withColumn("own", own).join(landed, "own", "left_anti").drop("own")
+        version = store.write_parts(name, kept.unionByName(fresh), run_part(), ["_seq"], replaces=runs)
+    store.publish(version, *aside)
+    return store.read(name)
 
 
 def stage_prs_job(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     """Upsert landed PR records into the staging table (latest landing per key)."""
-    store = TableStore(spark, warehouse)
     ws = Workspace(spark, folder)
-    staged = stage_pull_requests(ws.tables.pr_records, ws.tables.pr_details, store.read("raw_pull_requests"))
-    return store.write_published("raw_pull_requests", staged, partition_by=["pipeline_run_id"], sort_by=["_seq"])
+    rows = stage_pull_requests(ws.tables.pr_records, ws.tables.pr_details)
+    return _stage(TableStore(spark, warehouse), "raw_pull_requests", rows, ["pr_id", "repo_id"])
 
 
 def stage_reviews_job(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -272,10 +276,8 @@ def stage_reviews_job(spark: SparkSession, folder: str, warehouse: str) -> DataF
     unknown PRs."""
     store = TableStore(spark, warehouse)
     ws = Workspace(spark, folder)
-    staged, quarantined = stage_reviews(ws.tables.review_records, ws.tables.pr_records,
-                                        store.read("raw_reviews"))
-    store.write_published("raw_reviews_quarantine", quarantined)
-    return store.write_published("raw_reviews", staged, partition_by=["pipeline_run_id"], sort_by=["_seq"])
+    staged, quarantined = stage_reviews(ws.tables.review_records, ws.tables.pr_records)
+    return _stage(store, "raw_reviews", staged, ["review_id"], store.write("raw_reviews_quarantine", quarantined))
 
 
 # ---- (spark, folder) entry points ----
@@ -348,80 +350,48 @@ def stage_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return stage_reviews_job(spark, folder, new_run_dir(spark, "warehouse")).select(*STAGED_REVIEW_COLUMNS)
 
 
-def _full_load_with_staging(spark: SparkSession, folder: str) -> tuple[FullLoad, DataFrame, DataFrame]:
+def _full_load_with_staging(spark: SparkSession, folder: str) -> TableStore:
+    """A fresh warehouse with all eight tables."""
     root = new_run_dir(spark, "warehouse")
-    load = full_load_job(spark, folder, root)
-    return load, stage_prs_job(spark, folder, root), stage_reviews_job(spark, folder, root)
+    full_load_job(spark, folder, root)
+    stage_prs_job(spark, folder, root)
+    stage_reviews_job(spark, folder, root)
+    return TableStore(spark, root)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the eight warehouse and staging tables after a full load."""
-    load, staged_prs, staged_reviews = _full_load_with_staging(spark, folder)
-    tables = dict(load.tables, raw_pull_requests=staged_prs, raw_reviews=staged_reviews)
-    out = None
-    for name in ["raw_pull_requests", "raw_reviews", *WAREHOUSE_TABLES]:
-        part = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    store = _full_load_with_staging(spark, folder)
+    return counts_frame(spark, {name: store.count(name) for name in TABLE_KEYS}, "table_name", "row_count")
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate key values of the staging, dimension and fact tables."""
-    load, staged_prs, staged_reviews = _full_load_with_staging(spark, folder)
-    tables = dict(load.tables, raw_pull_requests=staged_prs, raw_reviews=staged_reviews)
-    return quality.check_unique_keys(tables, TABLE_KEYS)
+    store = _full_load_with_staging(spark, folder)
+    return quality.check_unique_keys({name: store.read(name) for name in TABLE_KEYS}, TABLE_KEYS)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts a full load produces, one row per metric."""
+    """The counts a full load produces, one row per metric.
+
+    Written tables were counted while they were written; only the flag of
+    reviewed PRs and the reasons of the quarantine are read for it."""
     load = full_load_job(spark, folder, new_run_dir(spark, "warehouse"))
-    ws = Workspace(spark, folder)
-    q = load.quarantine
-
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    def quarantined(table: str, kind: str | None, name: str) -> DataFrame:
-        rows = q.where(F.col("table_name") == table)
-        if kind:
-            rows = rows.where(F.col("kind") == kind)
-        return count(rows, name)
-
-    parts = [
-        count(ws.tables.pr_records, "raw_pr_rows"),
-        count(load.clean_prs, "clean_pr_rows"),
-        count(load.clean_prs.where(F.col("is_reviewed")), "prs_flagged_reviewed"),
-        count(ws.tables.review_records, "raw_review_rows"),
-        count(load.clean_reviews, "clean_review_rows"),
-        count(load.tables["fact_pull_requests"], "prs_loaded"),
-        quarantined("fact_pull_requests", None, "prs_rejected"),
-        count(load.tables["fact_reviews"], "reviews_loaded"),
-        quarantined("fact_reviews", "skipped", "reviews_skipped"),
-        quarantined("fact_reviews", "rejected", "reviews_rejected"),
-        count(load.tables["fact_daily_repo_metrics"], "daily_rows_loaded"),
-        quarantined("fact_daily_repo_metrics", None, "daily_rows_rejected"),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    # One row with every metric as a column, then derived differences.
-    names = ["raw_pr_rows", "clean_pr_rows", "prs_flagged_reviewed", "raw_review_rows",
-             "clean_review_rows", "prs_loaded", "prs_rejected", "reviews_loaded", "reviews_skipped",
-             "reviews_rejected", "daily_rows_loaded", "daily_rows_rejected"]
-    wide = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
-    derived = wide.select(
-        "*",
-        (F.col("raw_pr_rows") - F.col("clean_pr_rows")).alias("pr_duplicates_dropped"),
-        (F.col("raw_review_rows") - F.col("clean_review_rows")).alias("review_duplicates_dropped"),
-    )
-    metrics = [
-        "raw_pr_rows", "pr_duplicates_dropped", "prs_flagged_reviewed", "raw_review_rows",
-        "review_duplicates_dropped", "prs_loaded", "prs_rejected", "reviews_loaded",
-        "reviews_skipped", "reviews_rejected", "daily_rows_loaded", "daily_rows_rejected",
-    ]
-    pairs = ", ".join(f"'{m}', `{m}`" for m in metrics)
-    return derived.select(F.expr(f"stack({len(metrics)}, {pairs}) AS (metric, value)")).select(
-        "metric", F.col("value").cast("long").alias("value")
-    )
+    landed = Workspace(spark, folder).tables
+    aside = {(r["table_name"], r["kind"]): r["count"] for r in load.quarantine.groupBy("table_name", "kind").count().collect()}
+    prs, reviews, written = landed.pr_records.count(), landed.review_records.count(), load.row_counts
+    both = lambda table: aside.get((table, "rejected"), 0) + aside.get((table, "skipped"), 0)
+    return counts_frame(spark, {
+        "raw_pr_rows": prs,
+        "pr_duplicates_dropped": prs - written["clean_pull_requests"],
+        "prs_flagged_reviewed": load.clean_prs.where("is_reviewed").count(),
+        "raw_review_rows": reviews,
+        "review_duplicates_dropped": reviews - written["clean_reviews"],
+        "prs_loaded": written["fact_pull_requests"],
+        "prs_rejected": both("fact_pull_requests"),
+        "reviews_loaded": written["fact_reviews"],
+        "reviews_skipped": aside.get(("fact_reviews", "skipped"), 0),
+        "reviews_rejected": aside.get(("fact_reviews", "rejected"), 0),
+        "daily_rows_loaded": written["fact_daily_repo_metrics"],
+        "daily_rows_rejected": both("fact_daily_repo_metrics"),
+    }, "metric", "value")

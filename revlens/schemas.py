@@ -40,12 +40,12 @@ WAREHOUSE_SCHEMAS = {
         "date_key INT, pr_number INT, title STRING, state STRING, created_at TIMESTAMP, "
         "merged_at TIMESTAMP, closed_at TIMESTAMP, lines_added INT, lines_deleted INT, "
         "files_changed INT, commits_count INT, comments_count INT, review_comments_count INT, "
-        "cycle_time_hours DECIMAL(10,2), is_reviewed BOOLEAN, merge_method STRING"
+        "cycle_time_hours DECIMAL(10,2), is_reviewed BOOLEAN, merge_method STRING, author_login STRING"
     ),
     "fact_reviews": (
         "review_key BIGINT, review_id BIGINT, pr_key BIGINT, pr_id BIGINT, reviewer_key BIGINT, "
         "date_key INT, review_state STRING, submitted_at TIMESTAMP, "
-        "response_time_hours DECIMAL(10,2), comments_count INT, is_first_review BOOLEAN"
+        "response_time_hours DECIMAL(10,2), comments_count INT, is_first_review BOOLEAN, reviewer_login STRING"
     ),
     "fact_daily_repo_metrics": (
         "metric_key BIGINT, repo_key BIGINT, repo_full_name STRING, date_key INT, open_prs INT, "

@@ -5,16 +5,18 @@ The landed pages are read with ``readStream`` and a declared schema.  Each
 micro-batch
 
 1. parses PR and review pages (unreadable pages are quarantined),
-2. appends the parsed landings to the landing history under its batch id
-   (a replayed batch overwrites its own folder, never adds rows twice),
+2. adds the parsed landings to the landing history,
 3. recomputes only what the batch touched, from the whole history:
    the PRs it landed (values of the latest run's first landing, insert-only
    values kept), the review flags of PRs that received reviews, and the
    daily metrics of the (repository, day) pairs of touched PRs,
-4. writes, for each fact, an overlay version holding only the months it
-   touched (facts are stored by month of their insert-only day key), so a
-   batch rewrites a few months, never a whole fact.
+4. replaces, in each fact, the months it touched (facts are stored by month
+   of their insert-only day key), so a batch rewrites a few months, never a
+   whole fact,
+5. publishes all tables in one step.
 
+A batch that dies at any point has published nothing, and its repetition
+starts from the same tables; so no review is lost because its PR seemed known.
 Because every value is derived from the full history ordered by run, the
 result does not depend on how runs are split into batches, and replaying a
 run changes nothing.
@@ -29,8 +31,8 @@ from revlens.functions import date_key, date_key_in_calendar, hours_between, par
 from revlens.operators.dimensions import apply_logins, given_logins, repositories_from_names
 from revlens.operators.facts import (
     FACT_DAILY_COLUMNS,
-    FACT_PR_COLUMNS,
-    FACT_REVIEW_COLUMNS,
+    STORED_PR_COLUMNS,
+    STORED_REVIEW_COLUMNS,
     PR_INSERT_ONLY,
     REVIEW_STATES,
     daily_groups,
@@ -45,9 +47,9 @@ from revlens.operators.upsert import upsert
 from revlens.plans.warehouse import full_load_job
 from revlens.plans.workspace import Workspace
 from revlens.schemas import API_PAGE_SCHEMA
-from revlens.session import new_run_dir, prepare
+from revlens.session import ensure_checkpoint_dir, new_run_dir, prepare
 from revlens.sources.pages import land_pr_pages, land_review_pages
-from revlens.sources.store import TableStore
+from revlens.sources.store import TableStore, month_part
 from revlens.sources.tables import stream_table
 
 INCREMENTAL_PR_COLUMNS = [
@@ -73,100 +75,90 @@ def _order_of_record(seq: str) -> F.Column:
 
 
 class IncrementalLoader:
-    """Applies micro-batches of landed pages to the warehouse at ``warehouse``."""
+    """Applies micro-batches of landed pages to the warehouse at ``warehouse``.
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: str):
+    A batch reads the tables as they stand, writes its changes aside and publishes
+    all of them in one step, together with its number in ``stream``.  If it is
+    interrupted, the repeated batch starts from the same tables; if it was
+    published already, the repeated batch does nothing."""
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str, stream: str = "pages"):
         self.spark = spark
         self.ws = Workspace(spark, folder)
         self.store = TableStore(spark, warehouse)
-        self.history = f"{warehouse}/incremental"
+        self.stream = stream
 
-    # ---- history ----
+    def _write(self, name: str, rows: DataFrame, months: DataFrame, sort_by: list[str]) -> None:
+        """Replace the touched months of a fact by the given rows, which may leave a month empty."""
+        touched = [str(r[0]) for r in months.collect()]
+        self.changes.add(self.store.write_parts(name, rows, month_part(), sort_by, replaces=touched))
 
-    def _history(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.history}/{name}")
-        return keep_first(rows, ["path", "position"], [F.col("batch_id").desc()]).drop("batch_id")
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the batch's rows to a history table; returns these rows."""
+        version = self.store.write_parts(name, rows.withColumn("batch", F.lit(self.batch)), F.lit(str(self.batch)), append=True)
+        self.changes.add(version)
+        return self.store.read_version(version)
 
-    def _append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
-        path = f"{self.history}/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def _months(self, name: str, months: DataFrame) -> DataFrame:
+        """The rows of a fact in the given months; only those are read."""
+        return self.changes.read(name, parts=[str(r[0]) for r in months.collect()])
 
     # ---- one micro-batch ----
 
     def apply(self, pages: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prepare(spark)
+        prepare(self.spark)
+        self.changes, self.batch = self.store.update(), batch_id
+        if self.changes.applied(self.stream) >= batch_id:
+            return
         pulls = land_pr_pages(pages)
         reviews = land_review_pages(pages)
         quarantine = pulls.quarantine.withColumn("kind", F.lit("pulls")).unionByName(
             reviews.quarantine.withColumn("kind", F.lit("reviews"))
         )
-        self._append("quarantine", quarantine.withColumn("position", F.lit(None).cast("int")), batch_id)
-        new_pulls = self._append("pulls", pulls.rows, batch_id)
-        new_reviews = self._append("reviews", reviews.rows, batch_id)
-        all_pulls = self._history("pulls")
-        all_reviews = self._history("reviews")
+        self._append("unreadable_pages", quarantine)
+        new_pulls = self._append("landed_pulls", pulls.rows)
+        new_reviews = self._append("landed_reviews", reviews.rows)
+        # Of a page that landed again, the latest rows count.
+        all_pulls, all_reviews = (keep_first(self.changes.read(n), ["path", "position"], [F.desc("batch")]) for n in ("landed_pulls", "landed_reviews"))
 
         repos = self._update_repositories(new_pulls)
         users = self._update_users(new_pulls, new_reviews)
-        facts = self.store.read("fact_pull_requests")
-        known_prs = self._append("known_prs", facts.select("pr_id"), batch_id)
-        pr_rows = self._update_prs(facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users)
-        self._overlay("fact_pull_requests", pr_rows, sort_by=["repo_key", "date_key"])
+        before = self.changes.read("fact_pull_requests")
+        self._update_prs(before, new_pulls, all_pulls, all_reviews, new_reviews, repos, users)
         rejected = fact_values(new_pulls).where(F.col("reject_reason").isNotNull())
-        self._append("rejected_pulls", rejected.select("path", "position", "pr_id", F.col("reject_reason").alias("reason")), batch_id)
-        fact_prs = self.store.read("fact_pull_requests")
+        self._append("rejected_pulls", rejected.select("path", "position", "pr_id", F.col("reject_reason").alias("reason")))
+        fact_prs = self.changes.read("fact_pull_requests")
 
         # Reviews may have landed before their PR: a PR new to the fact brings them in.
-        arrived = fact_prs.join(known_prs, "pr_id", "left_anti").select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"))
+        arrived = fact_prs.join(before.select("pr_id"), "pr_id", "left_anti").select("repo_full_name", F.col("pr_number").cast("long").alias("pr_number"))
         touched = new_reviews.select(*PR_KEY).unionByName(arrived).where(F.col("pr_number").isNotNull()).distinct()
-        reviews_now = self._review_values(touched, all_reviews, fact_prs)
-        self._append("rejected_reviews", reviews_now.where(F.col("reason").isNotNull()).select("path", "position", "review_id", "reason"), batch_id)
-        review_rows = self._update_reviews(reviews_now.where(F.col("reason").isNull()), users)
-        self._overlay("fact_reviews", review_rows, sort_by=["date_key"])
-
-        daily_rows = self._update_daily(new_pulls, all_pulls, repos)
-        self._overlay("fact_daily_repo_metrics", daily_rows, sort_by=["repo_key", "date_key"])
-
-    def _overlay(self, name: str, rows: DataFrame, sort_by: list[str]) -> None:
-        """Publish the rewritten months of a fact as an overlay version.  A
-        rerun of the batch rewrites the same months with the same rows."""
-        path = self.store.write_monthly(name, rows, whole=False, sort_by=sort_by)
-        self.store.publish(path)
+        judged = self.store.read_version(self.store.write("judged_reviews", self._review_values(touched, all_reviews, fact_prs)))
+        self._append("rejected_reviews", judged.where(F.col("reason").isNotNull()).select("path", "position", "review_id", "reason"))
+        self._update_reviews(judged.where(F.col("reason").isNull()).drop("reason", "path", "position"), users)
+        self._update_daily(new_pulls, all_pulls, repos)
+        self.changes.publish(**{self.stream: batch_id})
 
     @staticmethod
     def _months_of(df: DataFrame) -> DataFrame:
         """Distinct months (``yyyyMM``) of a ``date_key`` column: at most one
         row per calendar month."""
-        return df.select((F.col("date_key") / F.lit(100)).cast("int").alias("__month")).distinct()
-
-    @classmethod
-    def _in_months(cls, table: DataFrame, months: DataFrame) -> DataFrame:
-        """Rows of ``table`` in the given months; the month list is bounded by
-        the calendar, so it is broadcast."""
-        keyed = table.withColumn("__month", (F.col("date_key") / F.lit(100)).cast("int"))
-        return keyed.join(F.broadcast(months), "__month", "left_semi").drop("__month")
+        return df.select((F.col("date_key") / F.lit(100)).cast("int").alias("__month")).where("__month is not null").distinct()
 
     def _update_repositories(self, new_pulls: DataFrame) -> DataFrame:
-        existing = self.store.read("dim_repositories")
+        existing = self.changes.read("dim_repositories")
         names = new_pulls.select(F.col("repo_full_name").alias("full_name"))
         fresh = repositories_from_names(names, self.ws.tables.repo_metadata).join(
             existing.select("full_name"), "full_name", "left_anti"
         ).withColumn("loaded_at", F.current_timestamp())
         merged = upsert(existing, fresh, ["full_name"], "repo_key")
-        return self.store.write_published("dim_repositories", merged)
+        return self.changes.add(self.store.write("dim_repositories", merged))
 
     def _update_users(self, new_pulls: DataFrame, new_reviews: DataFrame) -> DataFrame:
-        """Give the batch's authors and reviewers their keys, one landing run after another."""
-        runs = new_pulls.select("run_id").unionByName(new_reviews.select("run_id")).distinct().orderBy("run_id").collect()
-        for run in runs:
-            own = F.col("run_id").eqNullSafe(F.lit(run["run_id"]))
-            authors = new_pulls.where(own).select(F.col("author_login").alias("login"), F.col("author_id").alias("user_id"), *PAGE_ORDER)
-            reviewers = new_reviews.where(own).select(F.col("reviewer_login").alias("login"), F.col("reviewer_id").alias("user_id"), *PAGE_ORDER)
-            given = given_logins(authors, reviewers, PAGE_ORDER)
-            self.store.write_published("dim_users", apply_logins(self.store.read("dim_users"), given, self.ws.tables.accounts))
-        return self.store.read("dim_users")
+        """Give the batch's authors and reviewers their keys and logins, run by run."""
+        authors = new_pulls.select(F.col("author_login").alias("login"), F.col("author_id").alias("user_id"), "run_id", *PAGE_ORDER)
+        reviewers = new_reviews.select(F.col("reviewer_login").alias("login"), F.col("reviewer_id").alias("user_id"), "run_id", *PAGE_ORDER)
+        given = given_logins(authors, reviewers, PAGE_ORDER)
+        return self.changes.add(self.store.write("dim_users", apply_logins(self.changes.read("dim_users"), given, self.ws.tables.accounts)))
 
     def _review_keys_among(self, all_reviews: DataFrame, keys: DataFrame) -> DataFrame:
         """Which of ``keys`` (repository, PR number) have any review ever
@@ -176,7 +168,7 @@ class IncrementalLoader:
         landed = self.ws.review_feed.select(*PR_KEY).unionByName(all_reviews.select(*PR_KEY))
         return landed.join(keys, PR_KEY, "left_semi").distinct()
 
-    def _update_prs(self, facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users) -> DataFrame:
+    def _update_prs(self, facts, new_pulls, all_pulls, all_reviews, new_reviews, repos, users) -> None:
         touched = new_pulls.select("pr_id").distinct()
         landings = fact_values(all_pulls.join(touched, "pr_id", "left_semi"))
         valid = landings.where(F.col("reject_reason").isNull())
@@ -212,7 +204,6 @@ class IncrementalLoader:
             rows.join(repos.select(F.col("full_name").alias("repo_full_name"), "repo_key"), "repo_full_name")
             .join(users.select(F.col("login").alias("author_login"), F.col("user_key").alias("author_key")),
                   "author_login", "left")
-            .drop("author_login")
         )
         # Existing PRs keep their insert-only number, so flag by the stored key.
         keyed = rows.join(
@@ -225,7 +216,7 @@ class IncrementalLoader:
         flagged = keyed.join(
             review_keys.withColumnRenamed("pr_number", "__key_number"), ["repo_full_name", "__key_number"], "left"
         ).withColumn("is_reviewed", F.coalesce("__has_review", F.lit(False)))
-        source = flagged.withColumn("pr_key", F.col("pr_id")).select(*FACT_PR_COLUMNS)
+        source = self.store.read_version(self.store.write("landed_facts", flagged.withColumn("pr_key", F.col("pr_id")).select(*STORED_PR_COLUMNS)))
         # Reviews landed for PRs the batch did not re-land can only set the flag.
         new_keys = (
             new_reviews.select(*PR_KEY).where(F.col("pr_number").isNotNull()).distinct()
@@ -238,13 +229,14 @@ class IncrementalLoader:
             F.coalesce("__stored_day", "date_key").alias("date_key")
         )
         flagged_days = facts.join(new_keys, PR_KEY, "left_semi").select("date_key")
-        months = self._months_of(landed_days.unionByName(flagged_days))
-        merged = upsert(self._in_months(facts, months), source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
-        return (
+        months = self._months_of(landed_days.unionByName(flagged_days)).checkpoint()
+        merged = upsert(self._months("fact_pull_requests", months), source, ["pr_id"], insert_only=["pr_key", *PR_INSERT_ONLY])
+        rows = (
             merged.join(new_keys, PR_KEY, "left")
             .withColumn("is_reviewed", F.col("is_reviewed") | F.coalesce("__new_review", F.lit(False)))
-            .select(*FACT_PR_COLUMNS)
+            .select(*STORED_PR_COLUMNS)
         )
+        self._write("fact_pull_requests", rows, months, ["repo_key", "date_key"])
 
     def _review_values(self, touched: DataFrame, all_reviews: DataFrame, fact_prs: DataFrame) -> DataFrame:
         """Fact values of every review that landed for a touched PR key, from all
@@ -279,21 +271,21 @@ class IncrementalLoader:
         return values.withColumn("reason", F.lit(None).cast("string")).unionByName(
             judged.where(F.col("reason").isNotNull() & F.col("path").isNotNull()).select("review_id", "reason", "path", "position"), allowMissingColumns=True)
 
-    def _update_reviews(self, values: DataFrame, users: DataFrame) -> DataFrame:
-        """The months of the review fact that hold, or held, the given reviews.
+    def _update_reviews(self, values: DataFrame, users: DataFrame) -> None:
+        """Rewrite the months of the review fact that hold, or held, the given reviews.
 
         All values follow from the whole landing history, so they replace the
         stored ones; a reviewer who has lost the login keeps the stored key."""
-        existing = self.store.read("fact_reviews")
+        existing = self.changes.read("fact_reviews")
         stored = existing.select("review_id", F.col("reviewer_key").alias("__stored_reviewer"), F.col("date_key").alias("__stored_day"))
         keyed = values.join(users.select(F.col("login").alias("reviewer_login"), F.col("user_key").alias("reviewer_key")), "reviewer_login", "left").join(stored, "review_id", "left")
         source = keyed.withColumns({"reviewer_key": F.coalesce("__stored_reviewer", "reviewer_key"), "review_key": F.col("review_id")})
         days = source.select("date_key").unionByName(source.where(F.col("__stored_day").isNotNull()).select(F.col("__stored_day").alias("date_key")))
-        target = self._in_months(existing, self._months_of(days))
-        return upsert(target, source.select(*FACT_REVIEW_COLUMNS), ["review_id"], insert_only=["review_key"]).select(*FACT_REVIEW_COLUMNS)
+        months = self._months_of(days).checkpoint()
+        rows = upsert(self._months("fact_reviews", months), source.select(*STORED_REVIEW_COLUMNS), ["review_id"], insert_only=["review_key"])
+        self._write("fact_reviews", rows.select(*STORED_REVIEW_COLUMNS), months, ["date_key"])
 
     def _update_daily(self, new_pulls, all_pulls, repos) -> DataFrame:
-        existing = self.store.read("fact_daily_repo_metrics")
         records = self.ws.pr_feed.select(
             *PR_KEY, "created_at", "merged_at", "closed_at", "commits", "author_login",
             _order_of_record("_seq").alias("ord"),
@@ -335,9 +327,10 @@ class IncrementalLoader:
             F.lit(None).cast("decimal(6,4)").alias("test_coverage_ratio"),
         )
         test_columns = ["test_file_count", "production_file_count", "test_coverage_ratio"]
-        target = self._in_months(existing, self._months_of(rows))
-        merged = upsert(target, rows, ["repo_key", "date_key"], insert_only=["metric_key", *test_columns])
-        return merged.select(*FACT_DAILY_COLUMNS)
+        rows = self.store.read_version(self.store.write("landed_days", rows))
+        months = self._months_of(rows).checkpoint()
+        merged = upsert(self._months("fact_daily_repo_metrics", months), rows, ["repo_key", "date_key"], insert_only=["metric_key", *test_columns])
+        self._write("fact_daily_repo_metrics", merged.select(*FACT_DAILY_COLUMNS), months, ["repo_key", "date_key"])
 
 
 def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, checkpoint: str,
@@ -346,7 +339,8 @@ def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, check
     a file or a folder new files land in) into the warehouse until caught up;
     ``checkpoint`` records which files have been applied.  All waiting
     files make one batch unless ``max_files_per_trigger`` says otherwise."""
-    loader = IncrementalLoader(spark, folder, warehouse)
+    ensure_checkpoint_dir(spark)
+    loader = IncrementalLoader(spark, folder, warehouse, stream=checkpoint)
     stream = stream_table(spark, folder, "api_pages", API_PAGE_SCHEMA, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(loader.apply)
@@ -357,31 +351,26 @@ def run_incremental_load(spark: SparkSession, folder: str, warehouse: str, check
     query.awaitTermination()
 
 
-def _loaded(spark: SparkSession, folder: str) -> IncrementalLoader:
+def _loaded(spark: SparkSession, folder: str) -> TableStore:
     """A fresh warehouse after a full load and all landed pages."""
     prepare(spark)
     warehouse = new_run_dir(spark, "warehouse")
     full_load_job(spark, folder, warehouse)
     run_incremental_load(spark, folder, warehouse, f"{warehouse}/_checkpoints/incremental")
-    return IncrementalLoader(spark, folder, warehouse)
+    return TableStore(spark, warehouse)
 
 
 def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Full load, then the landed pages as a stream; returns the PR fact."""
-    return _loaded(spark, folder).store.read("fact_pull_requests").select(*INCREMENTAL_PR_COLUMNS)
+    return _loaded(spark, folder).read("fact_pull_requests").select(*INCREMENTAL_PR_COLUMNS)
 
 
 def incremental_user_load(spark: SparkSession, folder: str) -> DataFrame:
     """The user dimension after the landed pages: every user who has a login."""
-    return _loaded(spark, folder).store.read("dim_users").where(F.col("login").isNotNull()).select(*USER_COLUMNS)
+    return _loaded(spark, folder).read("dim_users").where(F.col("login").isNotNull()).select(*USER_COLUMNS)
 
 
 def incremental_review_load(spark: SparkSession, folder: str) -> DataFrame:
     """The review fact after the landed pages, with the login that each review landed under."""
-    loader = _loaded(spark, folder)
-    facts = loader.store.read("fact_reviews")
-    pages = loader._history("reviews").select("review_id", "reviewer_login", *PR_KEY, _order_of_page_landing().alias("ord"), "state", "submitted_at", "body_length", "path", "position", "run_id", "fetched_at")
-    every = loader.ws.review_feed.select(*PR_KEY).unionByName(pages.select(*PR_KEY)).distinct()
-    values = loader._review_values(every, pages, loader.store.read("fact_pull_requests")).where(F.col("reason").isNull())
-    return facts.join(values.select("review_id", "reviewer_login"), "review_id").select(
+    return _loaded(spark, folder).read("fact_reviews").select(
         "review_id", "pr_id", "reviewer_login", "review_state", "submitted_at", "response_time_hours", "comments_count", "is_first_review")

@@ -123,19 +123,58 @@ def test_foreign_keys_flag_pre_calendar_prs(spark):
     assert not [r for r in rows if r[2] == "2"]
 
 
-def test_monthly_overlays_replace_only_their_months(spark):
+def test_parts_are_replaced_dropped_and_appended(spark):
+    from revlens.sources.store import ConflictError, TableStore, month_part
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="revlens-store-"))
+    frame = lambda *rows: spark.createDataFrame(list(rows), "id long, date_key int, v string")
+    table = lambda **kw: sorted(tuple(r) for r in store.read("t", **kw).collect())
+    a, b, c = (1, 20240105, "a"), (2, 20240210, "b"), (3, 20240215, "c")
+    store.publish(store.write_parts("t", frame(a, b, c), month_part()))
+    # The only row of January moves to March; its old month must not stay.
+    moved = store.write_parts("t", frame((1, 20240301, "a")), month_part(), replaces=["202401", "202403"])
+    assert table() == [a, b, c] and store.read("t").columns == ["id", "date_key", "v"]
+    store.publish(moved)
+    assert table() == [(1, 20240301, "a"), b, c] and table(parts=["202402"]) == [b, c]
+    store.publish(store.write_parts("t", frame(a, (4, 20240220, "d")), month_part(), append=True))
+    assert table(parts=["202401", "202402"]) == [a, b, c, (4, 20240220, "d")] and store.count("t") == 5
+    late = store.update()
+    late.add(store.write("t", frame(a)))
+    store.publish(store.write("t", frame(b)))
+    with pytest.raises(ConflictError):
+        late.publish()
+    assert table() == [b] and store.count("t") == 1
+
+
+def test_tables_are_published_together(spark):
     from revlens.sources.store import TableStore
+
     store = TableStore(spark, tempfile.mkdtemp(prefix="revlens-store-"))
-    rows = spark.createDataFrame([(1, 20240105, "a"), (2, 20240210, "b"), (3, 20240215, "c")],
-                                 "id long, date_key int, v string")
-    store.publish(store.write_monthly("t", rows, whole=True))
-    overlay = spark.createDataFrame([(2, 20240210, "B")], "id long, date_key int, v string")
-    store.publish(store.write_monthly("t", overlay, whole=False))
-    got = sorted(tuple(r) for r in store.read("t").collect())
-    assert got == [(1, 20240105, "a"), (2, 20240210, "B")]
-    assert store.read("t").columns == ["id", "date_key", "v"]
-    unpublished = spark.createDataFrame([(9, 20240101, "z")], "id long, date_key int, v string")
-    store.write_monthly("t", unpublished, whole=False)
-    assert sorted(tuple(r) for r in store.read("t").collect()) == got
-    store.publish(store.write_monthly("t", rows.limit(1), whole=True))
-    assert [tuple(r) for r in store.read("t").collect()] == [(1, 20240105, "a")]
+    update = store.update()
+    for name in ("one", "two"):
+        seen = update.add(store.write(name, spark.range(3)))
+        assert seen.count() == 3 and store.read(name) is None
+    update.publish(pages=4)
+    assert store.read("one").count() == store.read("two").count() == 3 and store.update().applied("pages") == 4
+
+
+def test_staging_rewrites_only_runs_that_landed_again(spark):
+    import json
+
+    from revlens.plans.warehouse import stage_prs_job
+    from revlens.sources.store import TableStore
+
+    warehouse = tempfile.mkdtemp(prefix="revlens-wh-")
+    row = lambda seq, pid, run, title: pr(seq, pid, "o/r", pid, "open", ("a", 1), "2024-01-02T00:00:00Z", None, None, 1, run=run, title=title)
+    first = [row(1, 1, "run-1", "one"), row(2, 2, "run-2", "two"), row(3, 3, "run-3", "three")]
+    stage_prs_job(spark, write_landing(spark, first, []), warehouse)
+    parts = lambda: TableStore(spark, warehouse).update().state["tables"]["raw_pull_requests"]["parts"]
+    before = parts()
+    staged = stage_prs_job(spark, write_landing(spark, [*first, row(4, 2, "run-4", "two, again")], []), warehouse)
+    after = parts()
+    assert after["part=run-1"] == before["part=run-1"] and after["part=run-3"] == before["part=run-3"]
+    assert "part=run-2" not in after and "part=run-4" in after
+    landed = {r["pr_id"]: (r["title"], r["pipeline_run_id"], json.loads(r["raw_payload"])) for r in staged.collect()}
+    assert {k: v[:2] for k, v in landed.items()} == {1: ("one", "run-1"), 2: ("two, again", "run-4"), 3: ("three", "run-3")}
+    payload = landed[2][2]
+    assert (payload["seq"], payload["id"], payload["user"], payload["draft"], payload["state"]) == (4, 2, {"login": "a", "id": 1}, None, "open")
