@@ -6,13 +6,17 @@ least ``similarity``.  The join is exact and loses no link between groups:
 1. Documents with equal sets form one node, so thousands of copies cost no
    more than one.
 2. Each set is dealt by hash into more parts than two similar sets can differ
-   in, so similar sets have a part in common.  Nodes with a part in common
-   share a block.
-3. In a block every node is first compared with one of them.  What does not
-   link to it is searched for among all nodes of the block by T-occurrence
-   search: the short inverted lists of its shingles are merged, the long ones
-   are probed by binary search (DivideSkip), and nodes that reach the required
-   overlap are links.  Large blocks are searched in pieces.
+   in, so similar sets have a part in common.  Nodes with a part in common form
+   a group.
+3. Most groups only share a passage.  Parity marks of the sets (``MARKS`` bits)
+   bound from below in how many shingles two sets differ; pairs that must differ
+   too much are no links.  What remains of a group is written as a spanning
+   forest, at most one row for each node.
+4. Each node is compared with its best connected neighbour.  Where this leaves a
+   cluster in several trees, the nodes of all trees but the largest are searched
+   for among its nodes by T-occurrence search: the short inverted lists of their
+   shingles are merged, the long ones are probed by binary search (DivideSkip),
+   and nodes that reach the required overlap are links.
 
 No task gathers a whole group of copies and no step writes all pairs of one.
 Null, empty and blank texts have an empty set and link with nothing.
@@ -33,8 +37,10 @@ from revlens.llm.texts import LOWER, chunks, mix, shingles, span_hashes, words
 from revlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: Nodes of a block that one task searches at a time.
-PIECE_NODES = 2_000
+#: Nodes that one task compares at a time: of a group by their marks, of a cluster by their texts.
+GROUP_NODES, PIECE_NODES = 500, 2_000
+#: Bits of the parity marks of a set.
+MARKS = 512
 #: Up to this many document ids, their texts are picked by a broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -58,6 +64,16 @@ def set_names(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def parity_marks(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per set ``MARKS`` bits: whether an odd number of its shingles falls on each.
+
+    Sets differ in at least as many shingles as their marks in bits."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = owner * MARKS + (mix(found) >> np.uint64(20)).astype(np.int64) % MARKS
+    odd = np.bincount(place, minlength=(len(first) - 1) * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, MARKS), axis=1)
+
+
 def parts_of(found: np.ndarray, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which similar sets are sure to meet, and the set of each key.
 
@@ -107,8 +123,74 @@ def required_overlap(a: np.ndarray | int, b: np.ndarray | int, similarity: float
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
 
 
-def _blocks(sets: DataFrame, similarity: float, size: int, buckets: int) -> DataFrame:
-    """Links between nodes that have a part in common: each with the smallest that has it."""
+def spanning(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Numbers of edges that connect what all edges connect, none in a circle; those of well connected nodes first."""
+    degree = np.bincount(np.concatenate((a, b)), minlength=nodes)
+    rank = np.argsort(-np.maximum(degree[a], degree[b]), kind="stable")
+    a, b, label, kept = a[rank], b[rank], np.arange(nodes), []
+    while True:
+        apart = np.flatnonzero(label[a] != label[b])
+        if not len(apart):
+            return rank[np.unique(np.concatenate([*kept, np.zeros(0, np.int64)]))]
+        best = np.full(nodes, len(a))
+        for side in (a, b):
+            np.minimum.at(best, label[side[apart]], apart)
+        chosen = np.unique(best[best < len(a)])
+        kept.append(chosen)
+        x, y, before = label[a[chosen]], label[b[chosen]], None
+        merged = np.arange(nodes)
+        while before is None or (merged != before).any():
+            before = merged.copy()
+            least = np.minimum(merged[x], merged[y])
+            np.minimum.at(merged, x, least)
+            np.minimum.at(merged, y, least)
+            merged = merged[merged]
+        label = merged[label]
+
+
+def likely_links(group: np.ndarray, sizes: np.ndarray, marks: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning forest of the pairs in each group that may be similar; groups stand one after the other."""
+    first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+    end = np.repeat(np.append(first[1:], len(group)), np.diff(np.append(first, len(group))))
+    after = end - np.arange(len(group)) - 1
+    a = np.repeat(np.arange(len(group)), after)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+    most = sizes[a] + sizes[b] - 2 * required_overlap(sizes[a], sizes[b], similarity)
+    able = (np.abs(sizes[a] - sizes[b]) <= most)
+    a, b, most = a[able], b[able], most[able]
+    able = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1) <= most
+    a, b = a[able], b[able]
+    kept = spanning(a, b, len(group))
+    return a[kept], b[kept]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Sorted rows again, no group in two tables and few groups in one: ``most`` pairs or a single group."""
+    rest = None
+    for batch in _and_end(batches):
+        if batch is not None:
+            table = pa.Table.from_batches([batch])
+            rest = pa.concat_tables([rest, table]) if rest else table
+        if not rest:
+            continue
+        keys = rest["group"].to_numpy()
+        cuts = np.append(np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))), len(keys))
+        ready = len(cuts) - 1 if batch is None else len(cuts) - 2
+        pairs, low = np.concatenate(([0], np.cumsum(np.diff(cuts) ** 2))), 0
+        while low < ready:
+            high = min(ready, max(low + 1, int(np.searchsorted(pairs, pairs[low] + most, side="right")) - 1))
+            yield rest.slice(cuts[low], cuts[high] - cuts[low])
+            low = high
+        rest = rest.slice(cuts[ready])
+
+
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _groups(sets: DataFrame, similarity: float, size: int, buckets: int) -> DataFrame:
+    """``group, node``: nodes that have a part in common; groups of the same nodes count once."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -149,13 +231,40 @@ def _blocks(sets: DataFrame, similarity: float, size: int, buckets: int) -> Data
             key, node = np.concatenate(keys), np.concatenate(nodes)
             order = np.lexsort((node, key))
             key, node = key[order], node[order]
+            fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))
+            key, node = key[fresh], node[fresh]
             first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-            least = np.repeat(node[first], np.diff(np.append(first, len(key))))
-            pairs = np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            count = np.diff(np.append(first, len(key)))
+            name = np.add.reduceat(mix(node.view(np.uint64)), first)
+            _, one = np.unique(name, return_index=True)
+            chosen = np.zeros(len(first), bool)
+            chosen[one] = True
+            chosen = np.repeat(chosen & (count > 1), count)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, count)[chosen].view(np.int64)), pa.array(node[chosen])], names=["group", "node"])
 
     parcelled = sets.mapInArrow(dealt, "bucket int, keys binary, numbers binary, nodes binary")
-    return parcelled.repartition("bucket").mapInArrow(met, "a long, b long")
+    return parcelled.repartition("bucket").mapInArrow(met, "group long, node long").distinct().checkpoint()
+
+
+def _candidates(groups: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: pairs that connect all nodes that may be similar."""
+    # A large group is compared in pairs of its pieces.
+    pieces = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_NODES).cast("int").alias("pieces"))
+    own = F.pmod(F.xxhash64("node"), "pieces").cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.xxhash64("group", F.least("own", other), F.greatest("own", other)))
+    rows = groups.join(pieces.where("pieces > 1"), "group", "left").withColumn("own", own)
+    rows = rows.select("node", F.explode(F.when(F.col("pieces").isNull(), F.array("group")).otherwise(cells)).alias("group"))
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 2 * GROUP_NODES**2):
+            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64).reshape(-1, MARKS // 64)
+            node = table["node"].to_numpy()
+            a, b = likely_links(table["group"].to_numpy(), table["n_shingles"].to_numpy(), marks, similarity)
+            low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+
+    dealt = rows.join(nodes.select("node", "n_shingles", "marks"), "node").repartition("group").sortWithinPartitions("group")
+    return dealt.select("group", "node", "n_shingles", "marks").mapInArrow(paired, "a long, b long").distinct().checkpoint()
 
 
 def links_to(query: np.ndarray, index: Inverted, similarity: float) -> np.ndarray:
@@ -209,49 +318,63 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
         for batch in batches:
             for low, high, data, offsets in chunks(batch.column(1)):
                 found, first = shingle_sets(data, offsets, shingle_words)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(np.diff(first)), pa.array(set_names(found, first))], names=["doc_id", "n_shingles", "node"])
-
-    every = rows.mapInArrow(named, "doc_id long, n_shingles long, node long").checkpoint()
-    nodes = every.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    blocks = components(_blocks(rows.select("text"), similarity, shingle_words, buckets)).withColumnRenamed("component", "block")
-    members = blocks.join(nodes, "node").checkpoint()
-    chosen = members.select("doc_id", "node", "block")
+                marks = pa.array([m.tobytes() for m in parity_marks(found, first)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(np.diff(first)), pa.array(set_names(found, first)), marks], names=["doc_id", "n_shingles", "node", "marks"])
+
+    every = rows.mapInArrow(named, "doc_id long, n_shingles long, node long, marks binary").checkpoint()
+    nodes = every.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("marks").alias("marks")).checkpoint()
+    pairs = _candidates(_groups(rows.select("text"), similarity, shingle_words, buckets), nodes, similarity)
+    members = components(pairs).withColumnRenamed("component", "cluster").join(nodes.select("node", "doc_id"), "node").checkpoint()
+    chosen = members.select("doc_id", "node", "cluster")
     if members.count() <= BROADCAST_IDS:
         chosen = F.broadcast(chosen)
-    texts = rows.join(chosen, "doc_id").dropDuplicates(["node"]).select("block", "node", "text").checkpoint()
-    links = _links(texts, similarity, shingle_words)
-    found = components(links)
+    texts = rows.join(chosen, "doc_id").dropDuplicates(["node"]).select("cluster", "node", "text").checkpoint()
+    found = components(_links(texts, pairs, similarity, shingle_words))
     ids = found.join(nodes, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     smallest = nodes.join(found, "node", "left").join(ids, "component", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return every.join(smallest, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, similarity: float, size: int) -> DataFrame:
+def _best_neighbours(pairs: DataFrame) -> DataFrame:
+    """``node, best``: for each node the neighbour with most neighbours, if it has more than the node (or as many and a larger name)."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degrees = both.groupBy("a").agg(F.count("*").alias("degree"))
+    ranked = both.join(degrees.select(F.col("a").alias("b"), "degree"), "b").groupBy("a").agg(F.max(F.struct("degree", "b")).alias("best"))
+    ahead = F.col("best") > F.struct("degree", F.col("a").alias("b"))
+    return ranked.join(degrees, "a").where(ahead).select(F.col("a").alias("node"), F.col("best.b").alias("best"))
+
+
+def _links(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
     """Links that connect similar nodes; ``a`` and ``b`` are nodes."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [[], []]
-            for side, column in zip(sides, (2, 3)):
+            for side, column in zip(sides, (3, 4)):
                 for _, _, data, offsets in chunks(batch.column(column)):
                     found, first = shingle_sets(data, offsets, size)
                     side.extend(np.split(found, first[1:-1]))
-            near = [len(np.intersect1d(x, y, assume_unique=True)) >= required_overlap(len(x), len(y), similarity) for x, y in zip(*sides)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(4), pa.array(near, pa.bool_())], names=["block", "node", "hub", "near"])
-
-    # The block's name is its smallest node, which serves as the one all others are compared with.
-    hubs = texts.where("node = block").select("block", F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    pairs = texts.where("node <> block").join(hubs, "block").select("block", "node", "text", "hub_text", "hub")
-    tried = pairs.mapInArrow(compared, "block long, node long, hub long, near boolean").checkpoint()
-    direct = tried.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-
-    # Only blocks with a node apart need a search, and a block of two has been compared whole.
-    apart = tried.groupBy("block").agg(F.count("*").alias("n"), F.sum(F.when(F.col("near"), 0).otherwise(1)).alias("apart")).where("apart > 0 and n > 1")
-    pieces = apart.select("block", F.ceil(F.col("n") / PIECE_NODES).cast("int").alias("pieces"))
-    far = tried.where("not near").select("node", F.lit(True).alias("far"))
-    open_ = texts.join(pieces, "block").join(far, "node", "left").withColumn("far", F.coalesce("far", F.lit(False)))
-    held = open_.select("block", F.pmod(F.xxhash64("node"), "pieces").cast("int").alias("piece"), "node", "text", "far", F.lit(False).alias("asks"))
-    asking = open_.where("far").select("block", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "node", "text", "far", F.lit(True).alias("asks"))
+            near = np.array([len(np.intersect1d(x, y, assume_unique=True)) >= required_overlap(len(x), len(y), similarity) for x, y in zip(*sides)], bool)
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(near)) for c in batch.columns[:3]], names=["cluster", "a", "b"])
+
+    asked = texts.join(_best_neighbours(pairs), "node")
+    other = texts.select(F.col("node").alias("best"), F.col("text").alias("other"))
+    tried = asked.join(other, "best").select("cluster", "node", "best", "text", "other").mapInArrow(compared, "cluster long, a long, b long").checkpoint()
+    direct = tried.select("a", "b")
+
+    # Links found so far make trees; a cluster of one tree is done, and one of two nodes has been compared whole.
+    nodes = texts.select("cluster", "node")
+    linked = tried.groupBy("cluster").agg(F.count("*").alias("links"))
+    split = nodes.groupBy("cluster").agg(F.count("*").alias("n")).join(linked, "cluster", "left").where("n - coalesce(links, 0) > 1 and n > 2").select("cluster", "n").checkpoint()
+    trees = components(tried.join(split, "cluster").select("a", "b")).withColumnRenamed("component", "tree")
+    placed = nodes.join(split, "cluster").join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node")).checkpoint()
+    largest = placed.groupBy("cluster", "tree").count().groupBy("cluster").agg(F.max(F.struct("count", "tree")).getField("tree").alias("largest"))
+    pieces = F.ceil(F.col("n") / PIECE_NODES).cast("int")
+    open_ = texts.join(placed.join(largest, "cluster").select("node", "tree", "largest", pieces.alias("pieces")), "node").withColumn("own", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
+    # Every piece that asks meets every piece that is searched; no task holds more than one of each.
+    each = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    held = open_.select("cluster", F.col("own").alias("held"), each.alias("asking"), "node", "text", "tree", F.lit(False).alias("asks"))
+    asking = open_.where("tree <> largest").select("cluster", each.alias("held"), F.col("own").alias("asking"), "node", "text", "tree", F.lit(True).alias("asks"))
 
     def searched(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -259,17 +382,12 @@ def _links(texts: DataFrame, similarity: float, size: int) -> DataFrame:
         for _, _, data, offsets in chunks(table.column("text").chunk(0)):
             found, first = shingle_sets(data, offsets, size)
             sets.extend(np.split(found, first[1:-1]))
-        node, asks = table.column("node").to_numpy(), table.column("asks").to_numpy()
-        far = table.column("far").to_numpy()
+        node, asks, group = table.column("node").to_numpy(), table.column("asks").to_numpy(), table.column("tree").to_numpy().copy()
         held_at = np.flatnonzero(~asks)
         none = [np.zeros(0, np.uint64)]
         index = Inverted(np.concatenate([sets[i] for i in held_at] + none), np.concatenate(([0], np.cumsum([len(sets[i]) for i in held_at]))).astype(np.int64))
         a, b = [], []
-        # Links are written only where they join groups; those linked to the block's first node are one from the start.
-        _, group = np.unique(np.where(far, node, -1), return_inverse=True)
-        for i in np.flatnonzero(asks):
-            own = np.flatnonzero(node == node[i])
-            group[np.isin(group, group[own])] = group[i]
+        for i in np.flatnonzero(asks):  # links are written only where they join trees
             partners = held_at[links_to(sets[i], index, similarity)]
             joined, at = np.unique(group[partners], return_index=True)
             at = at[joined != group[i]]
@@ -279,5 +397,5 @@ def _links(texts: DataFrame, similarity: float, size: int) -> DataFrame:
         none = [np.zeros(0, np.int64)]
         return pa.table({"a": np.concatenate(a + none), "b": np.concatenate(b + none)})
 
-    indirect = held.unionAll(asking).groupBy("block", "piece").applyInArrow(searched, "a long, b long")
+    indirect = held.unionAll(asking).groupBy("cluster", "held", "asking").applyInArrow(searched, "a long, b long")
     return direct.unionAll(indirect)

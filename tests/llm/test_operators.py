@@ -259,3 +259,29 @@ def test_unseen_words_fall_back_to_their_longest_known_grams():
     many = [f"haus{i}" for i in range(3000)]  # more than the table first holds
     scores.learn(many)
     assert np.allclose(scores.table[scores["haus2999"]], evidence[[1, 2]].mean(axis=0) - evidence[[1, 2]].mean(axis=0).max())
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_a_large_group_of_edited_copies_matches_brute_force(spark, monkeypatch, similarity):
+    """Copies that were edited apart are about as similar to each other as the limit asks."""
+    monkeypatch.setattr(near_duplicates, "GROUP_NODES", 20)
+    monkeypatch.setattr(near_duplicates, "PIECE_NODES", 30)
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in rng.integers(0, 400, 200)]
+    texts = []
+    for _ in range(150):
+        copy = list(words)
+        for k in rng.integers(0, len(copy), rng.integers(1, 6)):
+            copy[k] = f"e{rng.integers(1 << 30)}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(words[:15]) + f" tail {k} of its own {k * k} words {k + 7}" for k in range(60)]  # they share a passage only
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    least = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= round(100 * similarity) * len(sets[i] | sets[j]):
+                a, b = least[i], least[j]
+                least = [min(a, b) if x in (a, b) else x for x in least]
+    found = near_duplicates.near_duplicates(frame(spark, texts), similarity, 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(least))
+    assert 1 < len(set(least)) < len(texts)
