@@ -17,10 +17,10 @@ sorted:
    others' strings by multikey quicksort, eight bytes at a time, and marks all
    but those of the smallest id.  A gram can be so frequent that splitters fall
    among its suffixes; what a bucket has kept of such grams is then compared
-   across the boundaries, one string for each bucket at most.
+   across the boundaries by packed hashes, one for each string and bucket at most.
 
 Neither a passage in every document nor a hot source gathers rows in one task:
-documents are dealt by their id and suffixes by their text, and a bucket gets at
+documents are dealt by a hash of their id and suffixes by their text, and a bucket gets at
 most one copy of a suffix from each group of documents, however many hold it.
 
 Null texts are empty.  Rows without an id are neither compared nor cut, and
@@ -33,12 +33,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from revlens.llm import parcels
-from revlens.llm.texts import chunks, span_hashes
+from revlens.llm.texts import chunks, mix, span_hashes
 from revlens.session import ensure_checkpoint_dir
 
 LENGTH = 50
@@ -209,12 +209,42 @@ def _repeated_marks(docs: DataFrame, groups: int, length: int) -> DataFrame:
             mark, doc_id = mark[shared], doc_id[shared]
             order = np.argsort(doc_id, kind="stable")
             mark, doc_id = mark[order], doc_id[order]
-            yield from parcels.pack("part", doc_id % groups, {"ids": doc_id, "marks": mark.astype(np.uint32)})
+            yield from parcels.pack("part", part_of(doc_id, groups), {"ids": doc_id, "marks": mark.astype(np.uint32)})
 
     rows = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(dealt, "bucket int, settled boolean, marks binary, runs binary, ids binary")
     return rows.repartition("bucket").mapInArrow(answered, "part int, ids binary, marks binary")
 
 
+def part_of(ids: np.ndarray, groups: int) -> np.ndarray:
+    """The group of documents that each id belongs to."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
+
+def _dealt(docs: DataFrame, id_col: str, groups: int) -> DataFrame:
+    """All rows by group of documents, each batch's share of a group compressed as one."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(id_col).cast(pa.int64())
+            part = np.where(ids.is_valid().to_numpy(zero_copy_only=False), part_of(ids.fill_null(0).to_numpy(), groups), np.arange(len(ids)) % groups)
+            order = np.argsort(part, kind="stable")
+            rows, part = pa.Table.from_batches([batch]).take(order), part[order]
+            cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))).tolist() if len(part) else []
+            found = []
+            for low, high in zip(cuts, cuts[1:] + [len(part)]):
+                with pa.BufferOutputStream() as sink:
+                    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1))) as stream:
+                        stream.write_table(rows.slice(low, high - low).combine_chunks())
+                    found.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(part[cuts].astype(np.int32)), pa.array(found, pa.binary())], names=["part", "rows"])
+
+    return docs.mapInArrow(packed, "part int, rows binary")
+
+
+def _undealt(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(rows).read_all() for rows in packed.column("rows").to_pylist()]).combine_chunks()
+
+
 def _leading(data: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The first bytes of the suffixes at ``at``, padded with zeros after ``ends``."""
     place = at[:, None] + np.arange(LEADING)
@@ -272,7 +302,7 @@ def moving_suffixes(texts: pa.Table, marked: pa.Table, splitters: np.ndarray, gr
         gone = _copies(own, whole)
         ids, low, high = _joined(own[gone], first[gone].astype(np.int64), first[gone] + strings[gone].astype(np.int64) + length - 1)
         columns = {"ids": ids, "first": low.astype(np.int32), "strings": (high - low).astype(np.int32), "gram": np.full(len(ids), SETTLED, np.int32)}
-        out.extend(parcels.pack("bucket", ids % (groups // 4), columns, ("bytes", data, low, np.zeros(len(ids), np.int64))))
+        out.extend(parcels.pack("bucket", part_of(ids, groups // 4), columns, ("bytes", data, low, np.zeros(len(ids), np.int64))))
         order = np.flatnonzero(~gone)
         order = order[np.argsort(leading[order], kind="stable")]  # neighbours look alike and pack well
         columns = {"ids": own[order], "first": first[order], "strings": strings[order], "gram": gram[order]}
@@ -290,17 +320,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     ensure_checkpoint_dir(spark)
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     own_ids = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    part = F.coalesce(F.pmod(F.col("doc_id"), F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
     splitters = _splitters(own_ids, groups // 4, length)
     boundary_grams = np.unique(np.array([x.ljust(LEADING, b"\0")[:GRAM] for x in splitters.tolist()], dtype=f"S{GRAM}"))
 
-    def taken(texts: pa.Table, marked: pa.Table) -> pa.Table:
-        return moving_suffixes(texts, marked, splitters, groups, length)
+    def taken(packed: pa.Table, marked: pa.Table) -> pa.Table:
+        return moving_suffixes(_undealt(packed), marked, splitters, groups, length)
 
     def sent(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
         doc_id, start, end = _joined(doc_id, start, end)
-        for batch in parcels.pack("part", doc_id % groups, {"ids": doc_id, "starts": start.astype(np.int32), "ends": end.astype(np.int32)}):
-            yield pa.RecordBatch.from_pydict({**{n: batch.column(n) for n in batch.schema.names}, "string": pa.nulls(batch.num_rows, pa.binary()), "doc_id": pa.nulls(batch.num_rows, pa.int64()), "start": pa.nulls(batch.num_rows, pa.int64())})
+        yield from labelled(part_of(doc_id, groups), False, doc_id, start, end.astype(np.int64))
+
+    def labelled(to: np.ndarray, across: bool, ids: np.ndarray, start: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for batch in parcels.pack("part", to, {"ids": ids, "starts": start.astype(np.int32), "ends": ends}):
+            yield batch.append_column("across", pa.array([across] * len(batch)))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans that repeat, by group of documents, and strings to compare across boundaries."""
@@ -343,6 +375,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         turn = many // SORTED_STRINGS
         fresh = np.flatnonzero(np.concatenate(([True], kind[order][1:] != kind[order][:-1])))[: len(order)]
         cuts = np.append(fresh[np.concatenate(([True], turn[fresh][1:] != turn[fresh][:-1]))[: len(fresh)]], len(order))
+        edges = []
         for low, high in zip(cuts[:-1], cuts[1:]):
             wanted = kept[order[low:high]]
             row = np.repeat(wanted, strings[wanted])
@@ -357,33 +390,40 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             out_start.append(first[row[found]].astype(np.int64) + within[found])
             out_end.append(out_start[-1] + length)
             edge = sorted_[np.isin(row[sorted_], kept[split]) & ~repeats]
-            for part_low in range(0, len(edge), 50_000):
-                own = edge[part_low : part_low + 50_000]
-                n = len(own)
-                text = pa.array([data[p : p + length].tobytes() for p in places[own]], pa.binary())
-                yield pa.RecordBatch.from_pydict({"part": pa.nulls(n, pa.int32()), **{c: pa.nulls(n, pa.binary()) for c in ("ids", "starts", "ends")},
-                                                  "string": text, "doc_id": pa.array(ids[row[own]]), "start": pa.array(first[row[own]].astype(np.int64) + within[own])})
+            for part_low in range(0, len(edge), 20_000):
+                own = edge[part_low : part_low + 20_000]
+                text, begins = data[places[own][:, None] + np.arange(length)].ravel(), np.arange(len(own)) * length
+                edges.append((ids[row[own]], first[row[own]] + within[own], span_hashes(text, begins, begins + length)))
+        if edges:
+            own, start, name = map(np.concatenate, zip(*edges))
+            yield from labelled((name % np.uint64(groups)).astype(np.int64), True, own, start, name)
         yield from sent(np.concatenate(out_ids), np.concatenate(out_start), np.concatenate(out_end))
 
-    texts = own_ids.withColumn("part", part)
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spans of strings that a smaller id has in another bucket."""
+        ids, start, name = parcels.unpack(batches, {"ids": np.int64, "starts": np.int32, "ends": np.uint64})
+        if len(ids):
+            order = np.lexsort((ids, name))
+            ids, start, name = ids[order], start[order].astype(np.int64), name[order]
+            head = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1])))
+            late = ids > np.repeat(ids[head], np.diff(np.append(head, len(ids))))
+            yield from sent(ids[late], start[late], start[late] + length)
+
+    record = "part int, ids binary, starts binary, ends binary, across boolean"
     marked = _repeated_marks(own_ids, groups, length)
-    moved = texts.groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(taken, parcels.ddl("bucket", _SUFFIX))
-    found = moved.repartition("bucket").mapInArrow(compared, "part int, ids binary, starts binary, ends binary, string binary, doc_id long, start long").checkpoint()
-    across = found.where("string is not null").withColumn("least", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > least")
-    late = across.select(F.pmod("doc_id", F.lit(groups)).cast("int").alias("part"), *(F.lit(None).cast("binary").alias(c) for c in ("ids", "starts", "ends")), "doc_id", "start")
-    spans = found.where("string is null").select("part", "ids", "starts", "ends", "doc_id", "start").unionAll(late)
+    moved = _dealt(own_ids, "doc_id", groups).groupBy("part").cogroup(marked.groupBy("part")).applyInArrow(taken, parcels.ddl("bucket", _SUFFIX))
+    found = moved.repartition("bucket").mapInArrow(compared, record).checkpoint()
+    spans = found.where("not across").unionAll(found.where("across").repartition("part").mapInArrow(met, record))
 
     schema = StructType(docs.drop("spans", "n_bytes", "kept").schema.fields)
     names = list(schema.names)
     schema = schema.add("n_bytes", LongType()).add("spans", ArrayType(StructType().add("start", LongType()).add("end", LongType()))).add("kept", BinaryType())
 
-    def cut(rows: pa.Table, gone: pa.Table) -> pa.Table:
-        ids, start, end = parcels.unpack([gone], {"ids": np.int64, "starts": np.int32, "ends": np.int32})
-        late_rows = gone.filter(gone.column("doc_id").is_valid())
-        late_start = late_rows.column("start").to_numpy()
-        ids, start, end = np.concatenate((ids, late_rows.column("doc_id").to_numpy())), np.concatenate((start, late_start)), np.concatenate((end, late_start + length))
+    def cut(packed: pa.Table, gone: pa.Table) -> pa.Table:
+        rows = _undealt(packed)
+        ids, start, end = parcels.unpack([gone], {"ids": np.int64, "starts": np.int32, "ends": np.int64})
         order = np.argsort(ids, kind="stable")
-        ids, start, end = ids[order], start[order].astype(np.int64), end[order].astype(np.int64)
+        ids, start, end = ids[order], start[order].astype(np.int64), end[order]
         n_bytes, spans_, kept = [], [], []
         texts_ = rows.column(text_col).cast(pa.binary()).to_pylist()
         for doc_id, text in zip(rows.column(id_col).to_pylist(), texts_):
@@ -403,6 +443,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({**{n: rows.column(n) for n in names}, "n_bytes": pa.array(n_bytes, pa.int64()), "spans": pa.array(spans_, kind), "kept": pa.array(kept, pa.binary())})
 
-    own_part = F.coalesce(F.pmod(F.col(id_col).cast("long"), F.lit(groups)), F.pmod(F.xxhash64(text_col), F.lit(groups))).cast("int")
-    rows = docs.select(*names, own_part.alias("__part"))
-    return rows.groupBy("__part").cogroup(spans.groupBy("part")).applyInArrow(cut, schema)
+    return _dealt(docs.select(*names), id_col, groups).groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, schema)
