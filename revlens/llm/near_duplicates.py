@@ -39,6 +39,8 @@ from revlens.session import ensure_checkpoint_dir
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Nodes that one task compares at a time: of a group by their marks, of a cluster by their texts.
 GROUP_NODES, PIECE_NODES = 500, 2_000
+#: Bytes of text that a piece of a cluster holds.
+PIECE_BYTES = 8 << 20
 #: Bits of the parity marks of a set.
 MARKS = 512
 #: Up to this many document ids, their texts are picked by a broadcast.
@@ -363,14 +365,14 @@ def _links(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) ->
     direct = tried.select("a", "b")
 
     # Links found so far make trees; a cluster of one tree is done, and one of two nodes has been compared whole.
-    nodes = texts.select("cluster", "node")
+    nodes = texts.select("cluster", "node", F.octet_length("text").alias("bytes"))
     linked = tried.groupBy("cluster").agg(F.count("*").alias("links"))
-    split = nodes.groupBy("cluster").agg(F.count("*").alias("n")).join(linked, "cluster", "left").where("n - coalesce(links, 0) > 1 and n > 2").select("cluster", "n").checkpoint()
+    pieces = F.ceil(F.greatest(F.col("n") / PIECE_NODES, F.col("bytes") / PIECE_BYTES)).cast("int").alias("pieces")
+    split = nodes.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).join(linked, "cluster", "left").where("n - coalesce(links, 0) > 1 and n > 2").select("cluster", pieces).checkpoint()
     trees = components(tried.join(split, "cluster").select("a", "b")).withColumnRenamed("component", "tree")
-    placed = nodes.join(split, "cluster").join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node")).checkpoint()
+    placed = nodes.drop("bytes").join(split, "cluster").join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node")).checkpoint()
     largest = placed.groupBy("cluster", "tree").count().groupBy("cluster").agg(F.max(F.struct("count", "tree")).getField("tree").alias("largest"))
-    pieces = F.ceil(F.col("n") / PIECE_NODES).cast("int")
-    open_ = texts.join(placed.join(largest, "cluster").select("node", "tree", "largest", pieces.alias("pieces")), "node").withColumn("own", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
+    open_ = texts.join(placed.join(largest, "cluster").select("node", "tree", "largest", "pieces"), "node").withColumn("own", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
     # Every piece that asks meets every piece that is searched; no task holds more than one of each.
     each = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     held = open_.select("cluster", F.col("own").alias("held"), each.alias("asking"), "node", "text", "tree", F.lit(False).alias("asks"))
