@@ -41,8 +41,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 GROUP_NODES, PIECE_NODES = 500, 2_000
 #: Bytes of text that a piece of a cluster holds.
 PIECE_BYTES = 8 << 20
-#: Bits of the parity marks of a set.
-MARKS = 512
+#: Bits of the parity marks of a set, and pairs whose marks are compared at a time.
+MARKS, MARK_PAIRS = 512, 50_000
 #: Up to this many document ids, their texts are picked by a broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -160,7 +160,10 @@ def likely_links(group: np.ndarray, sizes: np.ndarray, marks: np.ndarray, simila
     most = sizes[a] + sizes[b] - 2 * required_overlap(sizes[a], sizes[b], similarity)
     able = (np.abs(sizes[a] - sizes[b]) <= most)
     a, b, most = a[able], b[able], most[able]
-    able = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1) <= most
+    able = np.zeros(len(a), bool)
+    for low in range(0, len(a), MARK_PAIRS):
+        part = slice(low, low + MARK_PAIRS)
+        able[part] = np.bitwise_count(marks[a[part]] ^ marks[b[part]]).sum(axis=1) <= most[part]
     a, b = a[able], b[able]
     kept = spanning(a, b, len(group))
     return a[kept], b[kept]
@@ -298,9 +301,9 @@ class Inverted:
     """For each shingle the sorted numbers of the sets that hold it."""
 
     def __init__(self, found: np.ndarray, first: np.ndarray):
-        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        order = np.lexsort((owner, found))
-        self.keys, self.postings, self.sizes = found[order], owner[order], np.diff(first)
+        self.sizes = np.diff(first)
+        order = np.argsort(found, kind="stable")  # sets stand in order, so the postings of a shingle stay sorted
+        self.keys, self.postings = found[order], np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[order]
 
     def ranges(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         return zip(np.searchsorted(self.keys, query).tolist(), np.searchsorted(self.keys, query, side="right").tolist())
@@ -379,11 +382,11 @@ def _links(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) ->
     asking = open_.where("tree <> largest").select("cluster", each.alias("held"), F.col("own").alias("asking"), "node", "text", "tree", F.lit(True).alias("asks"))
 
     def searched(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         sets = []
-        for _, _, data, offsets in chunks(table.column("text").chunk(0)):
-            found, first = shingle_sets(data, offsets, size)
-            sets.extend(np.split(found, first[1:-1]))
+        for part in table.column("text").chunks:
+            for _, _, data, offsets in chunks(part):
+                found, first = shingle_sets(data, offsets, size)
+                sets.extend(np.split(found, first[1:-1]))
         node, asks, group = table.column("node").to_numpy(), table.column("asks").to_numpy(), table.column("tree").to_numpy().copy()
         held_at = np.flatnonzero(~asks)
         none = [np.zeros(0, np.uint64)]
