@@ -51,6 +51,8 @@ SORTED_STRINGS = 400_000
 #: Bytes of a mark that travel, besides what the bucket tells of it.
 MARK_BYTES = 5
 _PLACE_BITS = 24
+#: Strings that are marked at a time; a run is cut there, which costs nothing but one more run.
+MARKED_STRINGS = 1 << 17
 #: Stands for the gram's place where a record is a span that is known to repeat.
 SETTLED = -1
 _SUFFIX = {"ids": np.int64, "first": np.int32, "strings": np.int32, "gram": np.int32, "bytes": np.uint8}
@@ -60,9 +62,8 @@ def suffixes(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
     """Runs of neighbouring strings with one mark: the run's first string, its
     number of strings, where its marked gram stands, the mark and the document."""
     out = []
-    step = (1 << _PLACE_BITS) - 2 * length
-    for low in range(0, max(len(data) - length + 1, 0), step):
-        part = data[low : low + step + length - 1]
+    for low in range(0, max(len(data) - length + 1, 0), MARKED_STRINGS):
+        part = data[low : low + MARKED_STRINGS + length - 1]
         grams = np.arange(len(part) - GRAM + 1)
         marks = span_hashes(part, grams, grams + GRAM)
         least = (marks & ~np.uint64((1 << _PLACE_BITS) - 1)) | grams.astype(np.uint64)
