@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import filters, flow, kpis, quality
+from revlens.operators import filters, flow, history, kpis, quality
 from revlens.operators.clean import CLEAN_PR_COLUMNS, CLEAN_REVIEW_COLUMNS
 from revlens.operators.feeds import PR_FEED_COLUMNS, REVIEW_FEED_COLUMNS
 from revlens.operators.views import vw_daily_metrics, vw_pull_requests, vw_reviews
@@ -294,6 +294,11 @@ def cycle_time_by_pr_size(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.cycle_time_by_pr_size(Workspace(spark, folder).pr_values)
 
 
+def merge_odds_by_age(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per repository and age: the share of PRs merged, closed and still open."""
+    return history.merge_odds_by_age(Workspace(spark, folder).pr_feed, as_of)
+
+
 def monthly_repo_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly roll-up of the daily repository metrics."""
     return kpis.monthly_repo_metrics(Workspace(spark, folder).daily_values)

@@ -672,6 +672,57 @@ FROM days d JOIN prs p ON p.repo_full_name = d.repo_full_name AND p.opened_on <=
 GROUP BY ALL
 """
 
+# PRs at risk are counted age by age from the PRs themselves, not as a running total.
+MERGE_ODDS_BY_AGE_SQL = f"""
+WITH prs AS (
+    SELECT *, coalesce(merged_at, closed_at) AS ended, TIMESTAMP '2026-01-01' AS now
+    FROM ({_JUDGED_PRS}) WHERE created_at <= TIMESTAMP '2026-01-01'
+), aged AS (
+    SELECT repo_full_name, merged_at IS NOT NULL AS is_merged, coalesce(ended <= now, false) AS has_ended,
+           epoch(CASE WHEN ended <= now THEN greatest(ended, created_at) ELSE now END - created_at)::BIGINT // 86400 AS age_days
+    FROM prs
+), ends AS (
+    SELECT repo_full_name, age_days, count(*) FILTER (WHERE is_merged) AS merged, count(*) FILTER (WHERE NOT is_merged) AS closed
+    FROM aged WHERE has_ended GROUP BY ALL
+), risks AS (
+    SELECT e.*, (SELECT count(*) FROM aged a WHERE a.repo_full_name IS NOT DISTINCT FROM e.repo_full_name AND a.age_days >= e.age_days) AS at_risk
+    FROM ends e
+), open_ AS (
+    SELECT *, product(1 - (merged + closed) / at_risk) OVER w AS open_share FROM risks WINDOW w AS (PARTITION BY repo_full_name ORDER BY age_days)
+), steps AS (
+    SELECT *, lag(open_share, 1, 1.0) OVER (PARTITION BY repo_full_name ORDER BY age_days) AS before FROM open_
+)
+SELECT repo_full_name, age_days, at_risk, merged, closed, open_share,
+       sum(before * merged / at_risk) OVER w AS merged_share, sum(before * closed / at_risk) OVER w AS closed_share
+FROM steps WINDOW w AS (PARTITION BY repo_full_name ORDER BY age_days)
+"""
+
+# Every PR is spread over its twelve groups, which are then summed up as they are.
+KPI_ROLLUP_SQL = f"""
+WITH prs AS (
+    SELECT v.*, l.merged_at FROM ({VW_PULL_REQUESTS_SQL}) v JOIN ({_PR_FACT_LAST}) l USING (pr_id) WHERE l.merged_at IS NOT NULL
+), groups AS (
+    SELECT *, unnest(['all', strftime(merged_at, '%Y'), strftime(merged_at, '%Y') || '-Q' || quarter(merged_at), strftime(merged_at, '%Y-%m')]) AS period
+    FROM (
+        SELECT 'all' AS scope_level, 'all' AS scope, * FROM prs
+        UNION ALL SELECT 'organization', org_name, * FROM prs
+        UNION ALL SELECT 'repository', repo_full_name, * FROM prs
+    )
+), responses AS (
+    SELECT scope_level, scope, period, sum(response_time_hours::DECIMAL(18, 2)) AS hours, count(response_time_hours) AS n
+    FROM groups JOIN ({VW_REVIEWS_SQL}) r USING (pr_id) WHERE r.is_first_review GROUP BY ALL
+), measures AS (
+    SELECT scope_level, scope, period, count(*) AS merged_prs, count(DISTINCT author_login) AS authors,
+           sum(cycle_time_hours::DECIMAL(18, 2)) AS hours, count(cycle_time_hours) AS n,
+           quantile_disc(cycle_time_hours, 0.5) AS median_cycle_hours, count(*) FILTER (WHERE is_reviewed) / count(*) AS reviewed_share
+    FROM groups GROUP BY ALL
+)
+SELECT m.scope_level, m.scope, m.period, merged_prs, authors,
+       ((m.hours * 100)::HUGEINT * 2 + m.n) // (2 * m.n) / 100 AS avg_cycle_hours, median_cycle_hours, reviewed_share,
+       ((r.hours * 100)::HUGEINT * 2 + r.n) // (2 * r.n) / 100 AS avg_first_response_hours
+FROM measures m LEFT JOIN responses r ON r.scope_level = m.scope_level AND r.scope = m.scope AND r.period = m.period
+"""
+
 # Job name -> reference statement.
 REPORT_SQL = {
     "raw_pr_feed": RAW_PR_FEED_SQL,
@@ -719,4 +770,6 @@ REPORT_SQL = {
     "cycle_time_phases": CYCLE_TIME_PHASES_SQL,
     "unapproved_merges": UNAPPROVED_MERGES_SQL,
     "open_pr_backlog": OPEN_PR_BACKLOG_SQL,
+    "merge_odds_by_age": MERGE_ODDS_BY_AGE_SQL,
+    "kpi_rollup": KPI_ROLLUP_SQL,
 }

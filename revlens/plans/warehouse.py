@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import quality
+from revlens.operators import quality, rollup
 from revlens.operators.clean import clean_reviews as clean_review_rows
 from revlens.operators.dimensions import (
     DIM_REPOSITORY_COLUMNS,
@@ -340,6 +340,14 @@ def load_fact_daily_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return load.tables["fact_daily_repo_metrics"].select(*FACT_DAILY_COLUMNS)
 
 
+def kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the facts into a fresh warehouse and store the dashboard table beside them."""
+    root = new_run_dir(spark, "warehouse")
+    tables = full_load_job(spark, folder, root, only=["fact_reviews"]).tables
+    rows = rollup.kpi_rollup(tables["fact_pull_requests"], tables["fact_reviews"], tables["dim_repositories"])
+    return TableStore(spark, root).write_published("kpi_rollup", rows)
+
+
 def stage_raw_prs(spark: SparkSession, folder: str) -> DataFrame:
     """Stage landed PR records with payload, run id and derived repository id."""
     return stage_prs_job(spark, folder, new_run_dir(spark, "warehouse")).select(*STAGED_PR_COLUMNS)
