@@ -98,12 +98,8 @@ def build_dim_repositories(
     return merged.select(*DIM_REPOSITORY_COLUMNS, "loaded_at")
 
 
-def user_candidates(pr_records: DataFrame, review_records: DataFrame) -> DataFrame:
-    """Authors, then reviewers, in landing order; one row per login (exact).
-
-    An author record beats a reviewer record and the first record of a login
-    decides its id, even when that id is null.
-    """
+def user_landings(pr_records: DataFrame, review_records: DataFrame) -> DataFrame:
+    """Every landed login with its id; authors (rank 0) stand before reviewers."""
     authors = pr_records.select(
         F.col("user.login").alias("login"), F.col("user.id").alias("user_id"),
         F.lit(0).alias("source_rank"), F.col("seq").alias("_seq"),
@@ -112,8 +108,16 @@ def user_candidates(pr_records: DataFrame, review_records: DataFrame) -> DataFra
         F.col("user.login").alias("login"), F.col("user.id").alias("user_id"),
         F.lit(1).alias("source_rank"), F.col("seq").alias("_seq"),
     )
-    both = authors.unionByName(reviewers).where(F.col("login").isNotNull())
-    return keep_first(both, ["login"], [F.col("source_rank"), F.col("_seq")])
+    return authors.unionByName(reviewers).where(F.col("login").isNotNull())
+
+
+def user_candidates(pr_records: DataFrame, review_records: DataFrame) -> DataFrame:
+    """Authors, then reviewers, in landing order; one row per login (exact).
+
+    An author record beats a reviewer record and the first record of a login
+    decides its id, even when that id is null.
+    """
+    return keep_first(user_landings(pr_records, review_records), ["login"], [F.col("source_rank"), F.col("_seq")])
 
 
 def users_by_id(candidates: DataFrame) -> DataFrame:
@@ -123,6 +127,23 @@ def users_by_id(candidates: DataFrame) -> DataFrame:
     return keep_first(with_id, ["user_id"], [F.col("source_rank").desc(), F.col("_seq").desc()])
 
 
+def described_users(users: DataFrame, accounts: DataFrame, now: Column) -> DataFrame:
+    """Users with the type, name and avatar of their account."""
+    acc = accounts.select(
+        "login", F.col("type").alias("acc_type"), F.col("name").alias("acc_name"),
+        F.col("avatar_url").alias("acc_avatar"),
+    )
+    return users.join(acc, "login", "left").select(
+        "user_id",
+        "login",
+        F.col("acc_name").alias("display_name"),
+        F.col("acc_avatar").alias("avatar_url"),
+        F.coalesce(F.col("acc_type"), F.lit("User")).alias("user_type"),
+        now.alias("first_seen_at"),
+        now.alias("updated_at"),
+    )
+
+
 def build_dim_users(
     pr_records: DataFrame,
     review_records: DataFrame,
@@ -137,20 +158,7 @@ def build_dim_users(
     on insert only.  Returns the whole dimension with both audit times.
     """
     now = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
-    acc = accounts.select(
-        "login", F.col("type").alias("acc_type"), F.col("name").alias("acc_name"),
-        F.col("avatar_url").alias("acc_avatar"),
-    )
-    users = users_by_id(user_candidates(pr_records, review_records))
-    source = users.join(acc, "login", "left").select(
-        "user_id",
-        "login",
-        F.col("acc_name").alias("display_name"),
-        F.col("acc_avatar").alias("avatar_url"),
-        F.coalesce(F.col("acc_type"), F.lit("User")).alias("user_type"),
-        now.alias("first_seen_at"),
-        now.alias("updated_at"),
-    )
+    source = described_users(users_by_id(user_candidates(pr_records, review_records)), accounts, now)
     if existing is not None:
         taken = source.select("login", F.col("user_id").alias("__owner"))
         stale = F.col("__owner").isNotNull() & (F.col("__owner") != F.col("user_id"))
