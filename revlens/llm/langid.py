@@ -124,7 +124,8 @@ def decide(text: str | None, scores: WordScores) -> tuple[str, float]:
     """Language and confidence; the evidence is tempered by the square root of
     the number of words, since words of one text are not independent."""
     words = _LETTERS.findall((text or "").lower())
-    if not words or not scores.model.languages:
+    # Fractions and raised digits look like words to the pattern, but are no letters.
+    if not scores.model.languages or not any(c.isalpha() for word in words for c in word):
         return UNDETERMINED, 0.0
     if len(scores) > CACHED_WORDS:
         scores.clear()

@@ -150,8 +150,8 @@ def test_language_of_held_out_texts(spark):
     make = lambda lang: " ".join(rng.choice(PROSE[lang].split(), 12))
     langs = {i: ("en", "de")[i % 2] for i in range(40)}
     model = langid.fit(frame(spark, [make(langs[i]) for i in range(40)], langs))
-    asked = langid.identify(frame(spark, [make("en"), make("de"), None, "12 !", "Wohnungen durchfließt", make("de") * 500]), model).orderBy("doc_id").collect()
-    assert [r["lang_pred"] for r in asked] == ["en", "de", "und", "und", "de", "de"]
+    asked = langid.identify(frame(spark, [make("en"), make("de"), None, "12 !", "½ ²", "Wohnungen durchfließt", make("de") * 500]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in asked] == ["en", "de", "und", "und", "und", "de", "de"]
     assert all(0 <= r["score"] <= 1 for r in asked)
     empty = langid.fit(frame(spark, ["text"]))
     assert langid.identify(frame(spark, ["text"]), empty).first()["lang_pred"] == "und"
