@@ -16,7 +16,9 @@ are packed again, with sequence ids of their own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import string
 import zlib
 from array import array
@@ -26,8 +28,10 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 END_ID = 1
 MAX_TOKENS = 2048
@@ -35,6 +39,10 @@ MAX_TOKENS = 2048
 CACHED_WORDS = 400_000
 #: ASCII marks that never share a token with the letters before them.
 _MARKS = "".join(set(string.punctuation) - {"'", "_"})
+#: Whether a word has only small Latin letters, which no normaliser changes.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
+#: Stands for the end of a word while its letters are merged.
+_END = "\0"
 
 
 def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -43,16 +51,33 @@ def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in range(longest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+def letter_merges(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The tokenizer's merges alone, for words of ``_PLAIN`` letters that each end with ``_END``.
+
+    Only byte-level vocabularies that mark the ends of words and number their
+    tokens in the order of merging can be read this way; others give None."""
+    model = json.loads(tokenizer.to_str())["model"]
+    vocabulary, merges = model["vocab"], ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model.get("merges", ())]
+    first = len(vocabulary) - len(merges)
+    if model.get("end_of_word_suffix") != "</w>" or [vocabulary.get(m) for m in merges] != list(range(first, len(vocabulary))):
+        return None
+    # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(printable)))}
+    ranks = {bytes(map(byte.__getitem__, t.removesuffix("</w>"))) + _END.encode() * t.endswith("</w>"): i for t, i in vocabulary.items()}
+    return tiktoken.Encoding("letters", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={}) if len(ranks) == len(vocabulary) else None
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of words, encoded when first asked for."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
-        # Plain small letters pass normalising and splitting unchanged, so the model alone can encode them.
-        self.plain = Tokenizer(self.tokenizer.model)
+        # Plain small letters pass normalising and splitting unchanged, so the merges alone can encode them.
+        self.letters = letter_merges(self.tokenizer)
+        if self.letters:
+            self.last = np.array([t.endswith("</w>") for t, _ in sorted(self.tokenizer.get_vocab(False).items(), key=lambda entry: entry[1])])
         self[""] = b""
 
     def learn(self, texts: list[list[str]]) -> None:
@@ -60,21 +85,31 @@ class WordIds(dict):
             self.clear()
             self[""] = b""
         new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
+        plain = list(filter(_PLAIN, new)) if self.letters else []
         # Letters followed by ASCII marks are tokens apart, and plain capitals count as small letters.
         heads = {}
-        for word in new:
+        for word in new.difference(plain):
             letters = word.rstrip(_MARKS)
-            if letters.isalpha() and not (letters == word and letters.isascii() and letters.islower()):
+            if letters.isalpha() and not (letters == word and (not letters.isascii() or letters.islower())):
                 heads[word] = letters.lower() if letters.isascii() else letters
         marks = {word[len(letters) :] for word, letters in heads.items()}
-        missing = new.difference(heads).union(heads.values(), marks).difference(self)
-        plain = [word for word in missing if word.isascii() and word.isalpha() and word.islower()]
-        for tokenizer, words in ((self.plain, plain), (self.tokenizer, list(missing.difference(plain)))):
-            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
+        missing = new.difference(heads, plain).union(heads.values(), marks).difference(self, plain)
+        if self.letters:
+            more = list(filter(_PLAIN, missing))
+            missing.difference_update(more)
+            self._merge(plain + more)
+        words = list(missing)
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
         for word, letters in heads.items():
             self[word] = self[letters] + self[word[len(letters) :]]
 
+    def _merge(self, words: list[str]) -> None:
+        if words:
+            ids = self.letters.encode_to_numpy(_END.join(words) + _END)
+            data, ends = ids.astype("<u4").tobytes(), (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            self.update(zip(words, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
