@@ -1,16 +1,16 @@
 """License notices in whole texts, found by an exact set-similarity join.
 
-A text block carries a notice when it holds at least ``threshold`` of the
-notice's distinct words.  Blocks are lines and, as notices wrap, overlapping
-runs of words that cross lines: any place as long as the longest notice lies in
-one run.  Only texts that hold enough of a notice's words are cut into blocks.
-Words are put in one global order, rarest in the corpus first.  Then three
-filters leave few blocks to compare in full:
-
-* length: a block with fewer notice words than required cannot meet it;
-* prefix: a block that meets it holds one of the notice's rarest words,
+A text block is a run of as many words as the notice has, wherever it starts and
+whatever lines it crosses.  It carries the notice when it holds at least
+``threshold`` of the notice's distinct words, so words that are merely scattered
+over a text never make a notice.  Words are put in one global order, rarest in the
+corpus first.  Then three filters leave few blocks to compare in full:
+
+* length: a text with fewer of a notice's words than required cannot carry it;
+* prefix: a block that carries it holds one of the notice's rarest words,
   namely of the first ``words - required + 1``;
-* position: from the first shared word on, both sides must have enough left.
+* position: all blocks around such a word lie in one run, which must hold
+  enough of the notice's words itself.
 
 Well-known phrases are also located exactly, wherever they stand.  All of it
 is column expressions: documents are read twice (word counts, then the scan)
@@ -22,7 +22,6 @@ Null and empty texts have no words, places or labels and score 0.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -70,41 +69,38 @@ def word_order(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, te
 
 
 def notice_matches(text: Column, order: Sequence[str], notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> Column:
-    """For each block that carries a notice: an array of (label, containment)."""
+    """For each notice that a block carries: an array of (label, best containment)."""
     rank = {w: i for i, w in enumerate(order)}
-    ordered = [(sorted({rank[w] for w in text.split()}), label) for text, label in notices]
-    required = [ceil(threshold * len(own) - 1e-9) for own, _ in ordered]
-    all_words = _strings(order)
-    longest = max(len(text.split()) for text, _ in notices)
-    # A block as the notice words it holds, rarest first (array_intersect keeps the order of its first argument).
-    held = lambda words: F.array_intersect(all_words, words)
-
-    def carries(whole: Column) -> Column:
-        return reduce(Column.__or__, (F.size(F.array_intersect(_strings([order[i] for i in own]), whole["held"])) >= need for (own, _), need in zip(ordered, required)))
-
-    def cut(whole: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.floor(F.size(whole["words"]) / longest).cast("int"))
-        runs = F.transform(starts, lambda k: held(F.slice(whole["words"], k * longest + 1, F.lit(2 * longest))))
-        return F.concat(F.transform(F.split(text, "\n"), lambda line: held(_words(F.lower(line)))), runs)
-
-    # The text's words stand in an array of one, so that they are extracted once and not for every run.
-    wholes = F.transform(F.array(_words(F.lower(text))), lambda words: F.struct(words.alias("words"), held(words).alias("held")))
-    blocks = F.flatten(F.transform(F.filter(wholes, carries), cut))
-    blocks = F.filter(blocks, lambda block: F.size(block) >= min(required))
-
-    def found(block: Column) -> Column:
-        hits = []
-        for (own, label), need in zip(ordered, required):
-            words = [order[i] for i in own]
-            prefix = _strings(words[: len(words) - need + 1])
-            first = F.element_at(F.array_intersect(prefix, block), 1)
-            left = F.least(len(words) - F.array_position(prefix, first), F.size(block) - F.array_position(block, first)) + 1
-            share = F.size(F.array_intersect(_strings(words), block)) / len(words)
-            fits = (F.size(block) >= need) & F.arrays_overlap(prefix, block) & (left >= need) & (share >= threshold - 1e-9)
-            hits.append(F.when(fits, F.struct(F.lit(label).alias("label"), share.alias("share"))))
-        return F.filter(F.array(*hits), lambda hit: hit.isNotNull())
-
-    return F.flatten(F.transform(blocks, found))
+    ordered = [([order[i] for i in sorted({rank[w] for w in notice.split()})], len(notice.split()), label) for notice, label in notices]
+
+    def found(whole: Column) -> Column:
+        words, hits = whole["words"], []
+        for own, length, label in ordered:
+            need = ceil(threshold * len(own) - 1e-9)
+            prefix = _strings(own[: len(own) - need + 1])
+
+            def shared(start: Column, size: Column) -> Column:
+                return F.size(F.array_intersect(_strings(own), F.slice(words, start, size)))
+
+            def first_start(place: Column) -> Column:
+                return F.greatest(place - (length - 1), F.lit(1))
+
+            def best_around(place: Column) -> Column:
+                return F.array_max(F.transform(F.sequence(first_start(place), place), lambda start: shared(start, F.lit(length))))
+
+            rare = F.filter(F.sequence(F.lit(1), F.size(words)), lambda place: F.array_contains(prefix, F.element_at(words, place)))
+            # All blocks that hold the place lie in one run: where that has too few of the words, none is cut.
+            near = F.filter(rare, lambda place: shared(first_start(place), place - first_start(place) + length) >= need)
+            best = F.array_max(F.transform(near, best_around))
+            whole_has = F.size(F.array_intersect(_strings(own), whole["held"])) >= need
+            # The condition guards the search, so that few texts are searched at all.
+            best = F.when(whole_has, best)
+            hits.append(F.transform(F.filter(F.array(best), lambda n: n >= need), lambda n: F.struct(F.lit(label).alias("label"), (n / len(own)).alias("share"))))
+        return F.flatten(F.array(*hits))
+
+    # The text's words stand in an array of one, so that they are extracted once and not for every notice.
+    wholes = F.transform(F.array(_words(F.lower(text))), lambda words: F.struct(words.alias("words"), F.array_intersect(_strings(order), words).alias("held")))
+    return F.flatten(F.transform(wholes, found))
 
 
 def _count_words(text: Column) -> Column:

@@ -197,6 +197,29 @@ def test_wrapped_license_notices(spark):
     assert [found[i] for i in range(9)] == ["mit", "bsd", "bsd", *["mit"] * 5, ""]
 
 
+def test_scattered_words_are_no_notice(spark):
+    text = "The band released nine songs. Under the bridge, a student from MIT lost his driving license."
+    docs = frame(spark, [text])
+    assert licenses.scan(docs, licenses.word_order(docs)).first()["labels"] == ""
+
+
+def test_notices_match_brute_force(spark):
+    notices = [("a b c d e f g h i j", "ten"), ("a b a c", "four"), ("k l", "two"), ("a a", "one")]
+    rng = np.random.default_rng(5)
+    letters = [list(rng.choice(list("abcdefghijklmn"), rng.integers(0, 14))) for _ in range(150)]
+    docs = [x + n.split()[rng.integers(0, 2) :] + letters[-i] for i, x in enumerate(letters[:60]) for n in [notices[i % 4][0]]] + letters
+    expected = {}
+    for i, text in enumerate(docs):
+        for notice, label in notices:
+            own, length = set(notice.split()), len(notice.split())
+            best = max((len(own & set(text[k : k + length])) / len(own) for k in range(len(text))), default=0)
+            if best >= 0.9:
+                expected[i, label] = best
+    rows = frame(spark, ["\n".join(x) if i % 2 else ", ".join(x) for i, x in enumerate(docs)])
+    found = rows.select("doc_id", F.explode(licenses.notice_matches(F.col("text"), licenses.word_order(rows, notices), notices)).alias("m")).collect()
+    assert len(found) == len(expected) > 100 and {(r["doc_id"], r["m"]["label"]): r["m"]["share"] for r in found} == expected
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "If farmer Alice has 12 apples and gives 5 kg of them to Bob, how much fruit does Alice keep for the winter market?"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short one"), (4, "")], "item_id int, text string")
