@@ -5,9 +5,8 @@ never seen is scored by its longest character n-grams that the model knows,
 falling back to shorter ones.
 
 ``fit`` learns from about ``DOCS_PER_LANGUAGE`` labelled documents of each
-language (whole texts, chosen by a hash of their id) and keeps at most
-``WORDS_PER_LANGUAGE`` words of each, so the model stays a few megabytes
-whatever the corpus size.  ``identify`` reads every document in one pass
+language (whole texts, chosen by a hash of their id) and keeps all their words,
+so the model stays a few megabytes whatever the corpus size.  ``identify`` reads every document in one pass
 without a shuffle.
 
 Null texts and texts without a letter get ``und`` with score 0.  An unlabelled
@@ -24,12 +23,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 600
-WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 5
 CACHED_WORDS = 400_000
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -67,18 +65,16 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        docs_per_language: int = DOCS_PER_LANGUAGE, words_per_language: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+        docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn word and n-gram frequencies from a bounded sample of labelled rows."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("language"), F.col(text_col).alias("text")).where("language is not null and text is not null")
     sizes = rows.groupBy("language").agg(F.count("*").alias("docs"))  # one row for each language of the model
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32)
     texts = rows.join(F.broadcast(sizes), "language").where(place * F.col("docs") < docs_per_language)
     found = texts.select("language", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word")).groupBy("language", "word").count()
-    best = Window.partitionBy("language").orderBy(F.desc("count"), "word")
-    top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= words_per_language).drop("place").toPandas()
     words: dict[str, Counter] = defaultdict(Counter)
     grams = [defaultdict(Counter) for _ in range(LONGEST_GRAM)]
-    for language, word, count in top.itertuples(index=False):
+    for language, word, count in found.toPandas().itertuples(index=False):
         words[language][word] = count
         edged = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
