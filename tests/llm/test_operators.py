@@ -136,7 +136,7 @@ def test_packing_gives_back_every_token(spark, texts):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    own = [*texts, "Don't <|endoftext|> split here, 12 cafés\x1c!"]
+    own = [*texts, "Don't <|endoftext|> split here, 12 cafés\x1c!", "naïve ÀÉ ſtraße Straße STRASSE ñandú ÿ e\u0301 a_b x--y hello\0world ǆ İ Ωσς", "日本語 テキスト, Привет! мир"]
     pieces = packing.pack(frame(spark, own), path).orderBy("doc_id", "start").collect()
     assert all(p["length"] & (p["length"] - 1) == 0 and p["length"] <= 2048 for p in pieces)
     assert len({p["sequence_id"] for p in pieces}) == len(pieces)
