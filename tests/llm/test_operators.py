@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revlens.llm import decontaminate, fingerprints, langid, licenses, near_duplicates, ngram_trie, packing, parcels, suffix_dedup, toxicity, urls
 from revlens.llm.components import components
 from revlens.llm.texts import text_bytes
+from revlens.session import BATCH_BYTES, bound_batches
 
 SCHEMA = "doc_id long, text string, lang string, score string, spans string, n_words string, component_id string, length string"
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards brew a very strange potion tonight"
@@ -101,6 +102,26 @@ def test_search_equals_comparing_all_sets():
         assert near_duplicates.links_to(s, index, 0.8).tolist() == near
 
 
+def test_marks_tell_large_sets_apart():
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    base = draw(5000)
+    sets = [base, np.concatenate((base[:2500], draw(2500))), np.concatenate((base[:4000], draw(50))), np.concatenate((base[100:], draw(90))), draw(5000)]
+    marks = near_duplicates.parity_marks(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(x) for x in sets]))))
+    pairs = np.array([(i, j) for i in range(5) for j in range(i)])
+    least = near_duplicates.fewest_differences(marks, pairs[:, 0], pairs[:, 1])
+    assert all(n <= len(np.setxor1d(sets[i], sets[j])) for n, (i, j) in zip(least, pairs))
+    a, b = near_duplicates.likely_links(np.zeros(5, np.int64), np.array([len(x) for x in sets]), marks, 0.8)
+    assert {frozenset(x) for x in zip(a.tolist(), b.tolist())} <= {frozenset((0, 3)), frozenset((0, 2)), frozenset((2, 3))} and len(a)
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    bound_batches(spark)
+    rows = spark.range(0, 1500, 1, 1).select(F.repeat(F.lit("long text "), 2000).alias("text"))
+    sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert len(sizes) > 1 and max(r["n"] for r in sizes) < 2 * BATCH_BYTES
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 12)] + [(30, 20), (20, 25), (7, 7), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
