@@ -32,3 +32,14 @@ def test_payload_is_made_where_the_review_is_stored(spark):
     payload = json.loads(row["raw_payload"])
     assert payload["body"] == "better" and payload["owner"] == "o" and payload["user"] is None
     assert [r["review_id"] for r in quarantined.collect()] == [21]
+
+
+def test_records_travel_only_to_their_part(spark):
+    # Reviews and their PR, made up for the test; one landed record is there twice.
+    pr = {"seq": 1, "owner": "o", "repo": "r", "id": 10, "number": 3}
+    review = {"seq": 2, "run_id": "run", "owner": "o", "repo": "r", "pr_number": 3, "id": 20, "body": "fine"}
+    landed = spark.createDataFrame([review, review, review | {"seq": 1, "run_id": "earlier"}, review | {"id": None, "seq": 5}], REVIEW_RECORD_SCHEMA)
+    known, _ = latest_reviews(landed, spark.createDataFrame([pr], PR_RECORD_SCHEMA))
+    records = known.where("record is not null")
+    assert records.count() == 4 and "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["review_id"] or 0, r["_seq"], r["pipeline_run_id"]) for r in staged_reviews(known).collect()) == [(0, 5, "run"), (20, 2, "run")]
