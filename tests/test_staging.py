@@ -6,6 +6,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from revlens.operators.clean import clean_reviews
+from revlens.operators.facts import collapse_pr_rows
+from revlens.operators.feeds import raw_review_feed
 from revlens.operators.keep import keep_first, keep_first_of_rare
 from revlens.schemas import PR_RECORD_SCHEMA, REVIEW_RECORD_SCHEMA
 from revlens.sources.staging import latest_reviews, staged_reviews
@@ -43,3 +46,32 @@ def test_records_travel_only_to_their_part(spark):
     records = known.where("record is not null")
     assert records.count() == 4 and "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["review_id"] or 0, r["_seq"], r["pipeline_run_id"]) for r in staged_reviews(known).collect()) == [(0, 5, "run"), (20, 2, "run")]
+
+
+def test_reviews_are_shuffled_once_to_meet_their_pr(spark):
+    # Reviews made up for the test: one landed twice, one has no PR number.
+    row = {"run_id": "run", "owner": "o", "repo": "r", "submitted_at": "2024-01-02T00:00:00Z", "state": "APPROVED"}
+    rows = [row | {"seq": n, "id": i, "pr_number": p} for n, i, p in [(1, 20, 3), (2, 20, 3), (3, 21, None), (4, 22, 3)]]
+    feed = raw_review_feed(spark.createDataFrame(rows, REVIEW_RECORD_SCHEMA))
+    prs = spark.createDataFrame([("o/r", 3, "2024-01-01"), ("o/r", None, "2024-01-01")], "repo_full_name string, pr_number long, created_at string").withColumn("created_at", F.to_timestamp("created_at"))
+    stored = clean_reviews(feed, prs, at_once=True)
+    found = sorted(stored.collect(), key=str)
+    assert found == sorted(clean_reviews(feed, prs).collect(), key=str)
+    assert [(r["review_id"], r["response_time_hours"]) for r in sorted(found, key=lambda r: r["_seq"])] == [(20, 24.0), (21, None), (22, 24.0)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = clean_reviews(feed, prs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # To the joins: reviews, first marks and PRs; then by review id.
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_repeated_prs_collapse_alike(spark):
+    ints = "lines_added, lines_deleted, files_changed, commits_count, comments_count, review_comments_count"
+    rows = spark.range(6).selectExpr("id as _seq", "if(id = 5, null, id % 4) as pr_id", "'o/r' as repo_full_name", "id as pr_number", "string(id) as title", "'open' as state", "'a' as author_login",
+                                     "timestamp '2024-01-01' as created_at", "timestamp '2024-01-02' as merged_at", "timestamp '2024-01-02' as closed_at", "20240101 as date_key",
+                                     *(f"id as {c}" for c in ints.split(", ")), "double(id) as cycle_time_hours", "true as is_reviewed")
+    expected = sorted(collapse_pr_rows(rows).collect(), key=str)
+    assert sorted(collapse_pr_rows(rows, at_once=True).collect(), key=str) == expected and len(expected) == 5
