@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -329,3 +330,16 @@ def test_a_large_group_of_edited_copies_matches_brute_force(spark, monkeypatch,
     found = near_duplicates.near_duplicates(frame(spark, texts), similarity, 4).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(least))
     assert 1 < len(set(least)) < len(texts)
+
+
+def test_unpacked_texts_are_held_once():
+    piece = np.frombuffer(np.random.default_rng(5).bytes(1 << 20), np.uint8)
+    packed = [b for _ in range(16) for b in parcels.pack("to", np.zeros(1, np.int64), {"ids": np.ones(1, np.int64)}, ("bytes", piece, np.zeros(1, np.int64), np.array([len(piece)])))]
+    tracemalloc.start()
+    try:
+        ids, data = parcels.unpack(packed, {"ids": np.int64, "bytes": np.uint8}, text="bytes")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 16 and bytes(data) == piece.tobytes() * 16
+    assert peak < 1.6 * len(data)
