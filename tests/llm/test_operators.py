@@ -343,3 +343,29 @@ def test_unpacked_texts_are_held_once():
         tracemalloc.stop()
     assert len(ids) == 16 and bytes(data) == piece.tobytes() * 16
     assert peak < 1.6 * len(data)
+
+
+def test_marks_are_dealt_a_few_at_a_time():
+    dealt = []
+
+    class Documents:
+        """Takes the first function that rows would be handed to."""
+
+        def __getattr__(self, name):
+            return lambda *args: self
+
+        def mapInArrow(self, function, ddl):
+            dealt.append(function)
+            return self
+
+    suffix_dedup._repeated_marks(Documents(), 8, 50)
+    letters = np.random.default_rng(5).integers(97, 123, 24 << 20, dtype=np.uint8).tobytes().decode()  # made up: no string repeats
+    pieces = [pa.RecordBatch.from_pydict({"doc_id": [k], "text": [letters[k << 20 : (k + 1) << 20]]}) for k in range(24)]
+    tracemalloc.start()
+    try:
+        for _ in dealt[0](iter(pieces)):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20, f"{peak >> 20} MB"
