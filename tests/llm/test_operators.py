@@ -8,6 +8,7 @@ import os
 import re
 import tracemalloc
 from collections import Counter
+from time import perf_counter
 
 import numpy as np
 import pyarrow as pa
@@ -242,6 +243,30 @@ def test_notices_match_brute_force(spark):
     assert len(found) == len(expected) > 100 and {(r["doc_id"], r["m"]["label"]): r["m"]["share"] for r in found} == expected
 
 
+def test_phrases_are_whole_words_and_edges_count_no_word(spark):
+    docs = frame(spark, ["...", "xcc by, cc bye cc-by!", "(All rights\nreserved)", "écc by cc byé", "cc by cc by"])
+    found = licenses.scan(docs, licenses.word_order(docs)).orderBy("doc_id").collect()
+    assert [(r["n_words"], r["n_base"], r["first_word"], r["last_word"]) for r in found] == [
+        (0, 0, None, None), (6, 1, 4, 4), (3, 1, 0, 0), (4, 0, None, None), (4, 2, 0, 2)]
+
+
+def test_scan_costs_little_more_than_cutting_texts_into_words(spark, tmp_path):
+    texts = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", "id", F.repeat(F.lit(f"{PASSAGE}. "), 30)).alias("text"))
+    texts.write.parquet(str(tmp_path / "texts"))
+    docs = spark.read.parquet(str(tmp_path / "texts"))
+
+    def seconds(rows):
+        taken = []
+        for _ in range(4):
+            start = perf_counter()
+            rows.write.format("noop").mode("overwrite").save()
+            taken.append(perf_counter() - start)
+        return min(taken)
+
+    cut = seconds(docs.select(F.size(F.split("text", "[^a-z0-9]++"))))
+    assert seconds(licenses.scan(docs, licenses.word_order(docs))) < 7 * cut
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "If farmer Alice has 12 apples and gives 5 kg of them to Bob, how much fruit does Alice keep for the winter market?"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short one"), (4, "")], "item_id int, text string")
