@@ -13,7 +13,7 @@ from revlens.plans.landing import test_file_snapshot_job as snapshot_job
 from revlens.plans.warehouse import PublishError, full_load_job, gated_full_load, stage_reviews_job, table_checks
 from revlens.schemas import ACCOUNT_SCHEMA, TABLE_KEYS, WAREHOUSE_SCHEMAS
 from revlens.sources.store import TableStore, Update
-from revlens.streaming.incremental import run_incremental_load
+from revlens.streaming.incremental import PR_KEY, IncrementalLoader, run_incremental_load
 from tests.fixtures import GOLDEN_PRS, GOLDEN_REVIEWS, pr, write_landing
 from tests.test_streaming import item, pulls_page, reviews_page, write_pages
 
@@ -69,6 +69,25 @@ class Crash(Exception):
     pass
 
 
+def test_a_batch_picks_its_reviews_without_shuffling_all_that_landed(spark, monkeypatch):
+    folder, warehouse = fresh_warehouse(spark)
+    write_pages(spark, folder, early_review() + late_pr())
+    run_incremental_load(spark, folder, warehouse, os.path.join(warehouse, "_checkpoints"))
+    store, loader = TableStore(spark, warehouse), IncrementalLoader(spark, folder, warehouse)
+    prs = store.read("fact_pull_requests")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        few = loader._review_values(prs.select(*PR_KEY), store.read("landed_reviews"), prs)
+        plan = few._jdf.queryExecution().executedPlan().toString()
+        assert "LeftSemi" in plan and not [x for x in plan.splitlines() if "SortMergeJoin" in x and "LeftSemi" in x]
+        monkeypatch.setattr("revlens.operators.keep.BROADCAST_KEYS", 0)
+        many = loader._review_values(prs.select(*PR_KEY), store.read("landed_reviews"), prs)
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_a_batch_that_dies_anywhere_loses_nothing(spark, monkeypatch):
     folder, warehouse = fresh_warehouse(spark)
     store = TableStore(spark, warehouse)
